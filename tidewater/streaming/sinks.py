@@ -1,0 +1,42 @@
+"""Sinks for streaming aggregations whose rows are revised while their window is open.
+
+Update mode emits each changed window per micro-batch and evicts state once the watermark passes the
+window, so state stays bounded. The changelog sink appends every emitted version with its batch id
+(idempotently: a replayed batch overwrites its own folder), and :func:`read_latest` returns the last
+version per key, which is the final result once a window has closed.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+BATCH = "_batch"
+
+
+def changelog_writer(path: str):
+    """``foreachBatch`` body appending a micro-batch's updated rows under ``path/_batch=<id>``."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        (batch.withColumn(BATCH, F.lit(batch_id).cast("long"))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(BATCH).parquet(path))
+
+    return write
+
+
+def read_latest(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
+    """The last emitted version of each key from a changelog folder (NULL key values are a group)."""
+    log = spark.read.parquet(path)
+    cols = [c for c in log.columns if c != BATCH and c not in keys]
+    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*cols), F.col(BATCH)).alias("_v"))
+    return latest.select(*keys, "_v.*")
+
+
+def snapshot_writer(path: str):
+    """``foreachBatch`` body for complete mode: each micro-batch replaces the whole result."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(path)
+
+    return write

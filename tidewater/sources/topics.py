@@ -74,3 +74,27 @@ def write_topic(df: DataFrame, checkpoint: str, servers: str | None = None, path
         raise ValueError("give Kafka servers or a path for the file-backed topic")
     return (df.writeStream.format("parquet").outputMode("append")
             .option("path", path).option("checkpointLocation", checkpoint))
+
+
+def file_topic_writer(path: str, partitions: int = 12):
+    """``foreachBatch`` body appending a micro-batch of ``key, value, topic, timestamp`` messages to a
+    file-backed topic, the way a broker would: a partition from the key's hash and offsets that rise with
+    each batch. Each batch goes to its own folder and a replayed batch overwrites it."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        messages = batch.select(
+            "key", "value", "topic",
+            F.pmod(F.xxhash64("key"), F.lit(partitions)).cast("int").alias("partition"),
+            (F.lit(batch_id).cast("long") * F.lit(1 << 50) + F.monotonically_increasing_id()).alias("offset"),
+            "timestamp", F.lit(0).alias("timestampType"))
+        messages.write.mode("overwrite").parquet(f"{path}/batch-{batch_id:08d}")
+
+    return write
+
+
+def read_file_topic_dir(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream a file-backed topic written by :func:`file_topic_writer`."""
+    reader = spark.readStream.schema(TOPIC_SCHEMA)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(f"{path}/*")

@@ -23,27 +23,27 @@ from tidewater.streaming.runner import run_available
 MESSAGE_COLUMNS = ["key", "topic", "partition", "offset", "timestamp"]
 
 
-def parse_documents(messages: DataFrame) -> DataFrame:
+def parse_documents(messages: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """Messages -> one row per message with ``payload`` (decoded text), ``_msg_error`` and ``doc`` (the
     parsed document; ``_msg_error`` also covers broken documents and documents without records)."""
     payload = payload_text(F.col("value"))
-    staged = messages.select(*MESSAGE_COLUMNS, payload.alias("payload"))
+    staged = messages.select(*MESSAGE_COLUMNS, *extra, payload.alias("payload"))
     xml, env_error = decode_envelope(F.col("payload"))
     staged = staged.select("*", xml.alias("xml_data"), env_error.alias("_msg_error"))
     staged = staged.withColumn("doc", parse_document(F.col("xml_data"))).drop("xml_data")
     return staged.withColumn("_msg_error", F.coalesce(F.col("_msg_error"), document_error(F.col("doc"))))
 
 
-def parse_messages(messages: DataFrame) -> DataFrame:
+def parse_messages(messages: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """Messages -> one row per record (or per failed message) with the record's raw text leaves.
 
     Output columns: the message columns, ``payload`` (decoded text), ``_msg_error``, ``record_pos`` and
     ``rec`` (the record with string leaves).
     """
-    return explode_records(parse_documents(messages)).drop("doc")
+    return explode_records(parse_documents(messages, extra)).drop("doc")
 
 
-def raw_rows(parsed: DataFrame, ingest_date: Column | None = None) -> DataFrame:
+def raw_rows(parsed: DataFrame, ingest_date: Column | None = None, extra: tuple[str, ...] = ()) -> DataFrame:
     """Parsed records -> RAW zone columns, in RAW's order."""
     typed = typed_record_columns(F.col("rec"))
     is_msg_error = F.col("_msg_error").isNotNull()
@@ -59,13 +59,16 @@ def raw_rows(parsed: DataFrame, ingest_date: Column | None = None) -> DataFrame:
         record_error(F.col("_msg_error"), typed["_bad"]).alias("_error"),
         F.when(is_msg_error, F.col("payload")).alias("_payload"),
         (ingest_date if ingest_date is not None else F.current_date()).alias("ingest_date"),
+        *extra,
     )
-    return out.select(*RAW_COLUMNS)
+    return out.select(*RAW_COLUMNS, *extra)
 
 
-def ingest_frame(messages: DataFrame, ingest_date: Column | None = None) -> DataFrame:
-    """The whole per-message transform, on a batch or a stream of topic messages."""
-    return raw_rows(parse_messages(messages), ingest_date)
+def ingest_frame(messages: DataFrame, ingest_date: Column | None = None,
+                 extra: tuple[str, ...] = ()) -> DataFrame:
+    """The whole per-message transform, on a batch or a stream of topic messages; ``extra`` message
+    columns are carried through to the end."""
+    return raw_rows(parse_messages(messages, extra), ingest_date, extra)
 
 
 def drop_message_copies(messages: DataFrame, window: str = "1 hour") -> DataFrame:

@@ -206,3 +206,116 @@ def approx_payload_size_quantiles(spark: SparkSession, data_dir: str, accuracy:
         F.max(size).alias("max_bytes"))
     return q.select("topic", "partition", "messages", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p99"),
                     "max_bytes")
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names) stating what each report returns.
+
+DISTINCT_MESSAGES_SQL = """
+    SELECT DISTINCT ON (topic, "partition", "offset") * FROM topic_messages
+"""
+
+TOPIC_PARTITION_STATS_SQL = f"""
+WITH m AS ({DISTINCT_MESSAGES_SQL}),
+w AS (
+    SELECT *, max("timestamp") OVER (PARTITION BY topic, "partition" ORDER BY "offset"
+                                     ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior_max
+    FROM m)
+SELECT topic, "partition", count(*) AS messages, min("offset") AS first_offset, max("offset") AS last_offset,
+       min("timestamp") AS min_time, max("timestamp") AS max_time,
+       count(*) FILTER (WHERE key IS NULL) AS null_keys, count(*) FILTER (WHERE value IS NULL) AS null_values,
+       CAST(sum(coalesce(octet_length(value), 0)) AS BIGINT) AS bytes,
+       count(*) FILTER (WHERE "timestamp" < prior_max) AS late
+FROM w GROUP BY topic, "partition"
+"""
+
+DROP_LATE_MESSAGES_SQL = f"""
+WITH m AS ({DISTINCT_MESSAGES_SQL}),
+w AS (
+    SELECT *, max("timestamp") OVER (PARTITION BY topic, "partition" ORDER BY "offset"
+                                     ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior_max
+    FROM m)
+SELECT key, value, topic, "partition", "offset", "timestamp", "timestampType" FROM w
+WHERE prior_max IS NULL OR "timestamp" > prior_max - INTERVAL 1 HOUR
+"""
+
+OFFSET_GAP_REPORT_SQL = """
+WITH o AS (SELECT DISTINCT topic, "partition", "offset" FROM topic_messages),
+w AS (SELECT *, lag("offset") OVER (PARTITION BY topic, "partition" ORDER BY "offset") AS prev FROM o)
+SELECT topic, "partition", prev + 1 AS gap_start, "offset" - 1 AS gap_end, "offset" - prev - 1 AS missing
+FROM w WHERE "offset" > prev + 1
+"""
+
+KEY_PARTITION_SPREAD_SQL = f"""
+WITH m AS ({DISTINCT_MESSAGES_SQL})
+SELECT key, CAST(count(DISTINCT (topic, "partition")) AS INTEGER) AS partitions, count(*) AS messages
+FROM m WHERE key IS NOT NULL GROUP BY key HAVING count(DISTINCT (topic, "partition")) >= 2
+"""
+
+TOP_MESSAGE_KEYS_SQL = f"""
+WITH m AS ({DISTINCT_MESSAGES_SQL}),
+c AS (SELECT key, count(*) AS messages FROM m WHERE key IS NOT NULL GROUP BY key),
+r AS (SELECT *, row_number() OVER (ORDER BY messages DESC, key ASC) AS rank FROM c)
+SELECT CAST(rank AS INTEGER) AS rank, key, messages, messages / (SELECT count(*) FROM m) AS share
+FROM r WHERE rank <= 10
+"""
+
+MESSAGES_PER_KEY_DAILY_SQL = f"""
+WITH m AS ({DISTINCT_MESSAGES_SQL})
+SELECT CAST("timestamp" AS DATE) AS day, key, count(*) AS messages,
+       CAST(sum(coalesce(octet_length(value), 0)) AS BIGINT) AS bytes
+FROM m GROUP BY 1, 2
+"""
+
+REDELIVERED_MESSAGES_SQL = f"""
+WITH m AS ({DISTINCT_MESSAGES_SQL})
+SELECT min({{'p': "partition", 'o': "offset"}})['p'] AS first_partition,
+       min({{'p': "partition", 'o': "offset"}})['o'] AS first_offset,
+       key, "timestamp", CAST(count(*) AS INTEGER) AS copies
+FROM m GROUP BY key, value, "timestamp" HAVING count(*) >= 2
+"""
+
+_RESUME_POINTS_SQL = f"""
+m AS ({DISTINCT_MESSAGES_SQL}),
+c AS (SELECT topic, "partition", arg_max(next_offset, (committed_at, commit_id)) AS committed
+      FROM offset_commits WHERE query_name = 'raw-ingest' GROUP BY topic, "partition"),
+e AS (SELECT topic, "partition", min("offset") AS first, max("offset") + 1 AS end_offset FROM m GROUP BY 1, 2),
+p AS (SELECT e.*, c.committed, coalesce(c.committed, e.first) AS resume_at
+      FROM e LEFT JOIN c USING (topic, "partition"))
+"""
+
+RESUME_INGEST_FROM_COMMITS_SQL = f"""
+WITH {_RESUME_POINTS_SQL}
+SELECT m.key, m.value, m.topic, m."partition", m."offset", m."timestamp", m."timestampType"
+FROM m JOIN p USING (topic, "partition") WHERE m."offset" >= p.resume_at
+"""
+
+CONSUMER_LAG_SQL = f"""
+WITH {_RESUME_POINTS_SQL}
+SELECT p.topic, p."partition", p.end_offset, p.committed, p.end_offset - p.resume_at AS lag,
+       (SELECT count(*) FROM m WHERE m.topic = p.topic AND m."partition" = p."partition"
+                                 AND m."offset" >= p.resume_at) AS pending
+FROM p
+"""
+
+COMMIT_RESETS_SQL = """
+WITH w AS (SELECT *, lag(next_offset) OVER (PARTITION BY query_name, topic, "partition"
+                                            ORDER BY committed_at, commit_id) AS previous_offset
+           FROM offset_commits)
+SELECT commit_id, query_name, topic, "partition", previous_offset, next_offset, committed_at,
+       previous_offset - next_offset AS replayed
+FROM w WHERE next_offset < previous_offset
+"""
+
+REPLAY_FROM_TIME_SQL = f"""
+WITH m AS ({DISTINCT_MESSAGES_SQL}),
+s AS (SELECT topic, "partition", min("offset") AS start FROM m
+      WHERE "timestamp" >= TIMESTAMPTZ '2026-04-28 00:00:00+00' GROUP BY 1, 2)
+SELECT m.key, m.value, m.topic, m."partition", m."offset", m."timestamp", m."timestampType"
+FROM m JOIN s USING (topic, "partition") WHERE m."offset" >= s.start
+"""
+
+APPROX_HEAVY_KEYS_SQL = f"""
+WITH m AS ({DISTINCT_MESSAGES_SQL})
+SELECT key, CAST(count(*) AS DOUBLE) AS messages_estimate FROM m WHERE key IS NOT NULL GROUP BY key
+HAVING count(*) >= 0.05 * (SELECT count(*) FROM m)
+"""

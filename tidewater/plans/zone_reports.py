@@ -198,3 +198,114 @@ def reconcile_raw_processed(spark: SparkSession, data_dir: str) -> DataFrame:
     out = raw_rows.join(per_day, "ingest_date", "left").fillna(0, ["promotable_ids", "loaded_ids", "extra"])
     return out.select("ingest_date", "raw_rows", "promotable_ids", "loaded_ids",
                       (F.col("promotable_ids") - F.col("loaded_ids")).alias("missing"), "extra")
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names) stating what each report returns.
+
+_ROW_ID_SQL = 'topic, "partition", "offset", record_pos'
+
+RAW_ZONE_PARTITION_STATS_SQL = """
+SELECT ingest_date, count(*) AS rows,
+       count(*) FILTER (WHERE _error IS NOT NULL) AS error_rows,
+       count(*) FILTER (WHERE _error IS NOT NULL AND _error <> 'bad_type') AS message_errors,
+       count(*) FILTER (WHERE event_time < CAST(ingest_date AS TIMESTAMPTZ) - INTERVAL 1 HOUR) AS late_rows,
+       min(event_time) AS min_event, max(event_time) AS max_event
+FROM raw_records GROUP BY ingest_date
+"""
+
+FIRST_SEEN_PEOPLE_SQL = f"""
+WITH r AS (SELECT DISTINCT ON ({_ROW_ID_SQL}) * FROM raw_records
+           WHERE ID IS NOT NULL AND (_error IS NULL OR _error = 'bad_type'))
+SELECT ID, min(event_time) AS first_seen, max(event_time) AS last_seen,
+       CAST(min(event_time) AS DATE) AS first_day, count(*) AS records,
+       count(DISTINCT CAST(event_time AS DATE)) AS days
+FROM r GROUP BY ID
+"""
+
+TOP_PEOPLE_BY_RECORDS_SQL = f"""
+WITH r AS (SELECT DISTINCT ON ({_ROW_ID_SQL}) * FROM raw_records WHERE ID IS NOT NULL),
+c AS (SELECT ID, count(*) AS records FROM r GROUP BY ID),
+k AS (SELECT *, row_number() OVER (ORDER BY records DESC, ID ASC) AS rank FROM c)
+SELECT CAST(rank AS INTEGER) AS rank, ID, records, records / (SELECT count(*) FROM r) AS share
+FROM k WHERE rank <= 20
+"""
+
+DAILY_ARRIVALS_BY_STATE_SQL = f"""
+WITH p AS (SELECT DISTINCT ON ({_ROW_ID_SQL}) * FROM processed_records)
+SELECT ProcessingDate, State, count(*) AS records, count(DISTINCT ID) AS people,
+       count(*) FILTER (WHERE _error = 'bad_type') AS bad_rows
+FROM p GROUP BY ProcessingDate, State
+"""
+
+TOP_CITIES_PER_STATE_SQL = """
+WITH c AS (SELECT State, City, count(DISTINCT ID) AS people FROM processed_records
+           WHERE ID IS NOT NULL AND City IS NOT NULL AND State IS NOT NULL GROUP BY State, City),
+k AS (SELECT *, row_number() OVER (PARTITION BY State ORDER BY people DESC, City ASC) AS rank FROM c)
+SELECT State, CAST(rank AS INTEGER) AS rank, City, people FROM k WHERE rank <= 3
+"""
+
+_LATEST_SQL = """
+SELECT ID, arg_max((Name, Age, City, State, event_time),
+                   (event_time, ingest_date, "partition", "offset", record_pos)) AS s
+       {extra}
+FROM processed_records WHERE ID IS NOT NULL AND _error IS NULL {where} GROUP BY ID
+"""
+
+LATEST_PERSON_STATE_SQL = f"""
+WITH l AS ({_LATEST_SQL.format(extra=f', count(DISTINCT ({_ROW_ID_SQL})) AS records', where='')})
+SELECT ID, s[1] AS Name, s[2] AS Age, s[3] AS City, s[4] AS State, s[5] AS event_time, records FROM l
+"""
+
+PERSON_STATE_AS_OF_SQL = f"""
+WITH l AS ({_LATEST_SQL.format(extra='', where="AND event_time <= TIMESTAMPTZ '2026-03-15 00:00:00+00'")})
+SELECT ID, s[1] AS Name, s[2] AS Age, s[3] AS City, s[4] AS State, s[5] AS event_time FROM l
+"""
+
+PERSON_ADDRESS_CHANGES_SQL = f"""
+WITH p AS (SELECT DISTINCT ON ({_ROW_ID_SQL}) * FROM processed_records WHERE ID IS NOT NULL AND _error IS NULL),
+w AS (SELECT *, lag(City) OVER o AS old_city, lag(State) OVER o AS old_state,
+             row_number() OVER o AS n
+      FROM p WINDOW o AS (PARTITION BY ID ORDER BY event_time, ingest_date, "partition", "offset", record_pos))
+SELECT ID, topic, "partition", "offset", record_pos, event_time, old_city, old_state,
+       City AS new_city, State AS new_state
+FROM w WHERE n > 1 AND (old_city IS DISTINCT FROM City OR old_state IS DISTINCT FROM State)
+"""
+
+PROCESSED_DUPLICATE_REPORT_SQL = f"""
+SELECT {_ROW_ID_SQL}, CAST(count(*) AS INTEGER) AS copies, list_sort(list(DISTINCT batch_id)) AS batch_ids
+FROM processed_records GROUP BY ALL HAVING count(*) > 1
+"""
+
+RECONCILE_RAW_PROCESSED_SQL = f"""
+WITH ids AS (SELECT DISTINCT ingest_date, {_ROW_ID_SQL} FROM raw_records
+             WHERE _error IS NULL OR _error = 'bad_type'),
+runs AS (SELECT {_ROW_ID_SQL}, count(DISTINCT batch_id) AS n FROM processed_records GROUP BY ALL),
+j AS (SELECT ids.ingest_date, runs.n FROM ids LEFT JOIN runs
+      ON ids.topic IS NOT DISTINCT FROM runs.topic AND ids."partition" IS NOT DISTINCT FROM runs."partition"
+     AND ids."offset" IS NOT DISTINCT FROM runs."offset" AND ids.record_pos IS NOT DISTINCT FROM runs.record_pos),
+d AS (SELECT ingest_date, count(*) AS promotable_ids, count(n) AS loaded_ids,
+             CAST(coalesce(sum(n - 1), 0) AS BIGINT) AS extra FROM j GROUP BY ingest_date),
+r AS (SELECT ingest_date, count(*) AS raw_rows FROM raw_records GROUP BY ingest_date)
+SELECT r.ingest_date, r.raw_rows, coalesce(d.promotable_ids, 0) AS promotable_ids,
+       coalesce(d.loaded_ids, 0) AS loaded_ids,
+       coalesce(d.promotable_ids, 0) - coalesce(d.loaded_ids, 0) AS missing, coalesce(d.extra, 0) AS extra
+FROM r LEFT JOIN d USING (ingest_date)
+"""
+
+NULL_FIELD_PROFILE_SQL = """
+WITH f AS (
+    SELECT 'ID' AS field, NULL::VARCHAR AS s, ID IS NULL AS is_null, FALSE AS is_text FROM raw_records
+    UNION ALL SELECT 'Name', Name, Name IS NULL, TRUE FROM raw_records
+    UNION ALL SELECT 'Age', NULL, Age IS NULL, FALSE FROM raw_records
+    UNION ALL SELECT 'City', City, City IS NULL, TRUE FROM raw_records
+    UNION ALL SELECT 'State', State, State IS NULL, TRUE FROM raw_records
+    UNION ALL SELECT 'Details.Address.City', Details.Address.City, Details.Address.City IS NULL, TRUE
+              FROM raw_records
+    UNION ALL SELECT 'Details.Address.State', Details.Address.State, Details.Address.State IS NULL, TRUE
+              FROM raw_records)
+SELECT field, count(*) AS rows, count(*) FILTER (WHERE is_null) AS nulls,
+       count(*) FILTER (WHERE is_text AND regexp_full_match(s, '[\\s\\x{85}\\x{a0}\\x{1680}\\x{2000}-\\x{200a}\\x{2028}\\x{2029}\\x{202f}\\x{205f}\\x{3000}\\x{0b}]*')) AS blanks,
+       count(*) FILTER (WHERE is_text AND regexp_matches(s, '^[ \\t\\n\\r]|[ \\t\\n\\r]$')) AS padded,
+       CAST(max(length(s)) AS INTEGER) AS max_chars
+FROM f GROUP BY field
+"""

@@ -151,3 +151,47 @@ def stream_dedupe_within_watermark(spark: SparkSession, data_dir: str) -> DataFr
     """The topic stream without redelivered messages (same key, value and timestamp)."""
     return _run_append(spark, drop_redeliveries(read_file_topic(spark, data_dir)).select(*TOPIC_COLUMNS),
                        "dedupe")
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names): the final result of each stream.
+
+READ_RATE_TICKS_SQL = 'SELECT "timestamp", value FROM rate_ticks'
+
+FAN_OUT_TICKS_SQL = """
+SELECT value, "timestamp", CAST(copy AS INTEGER) AS copy, '1' AS payload
+FROM rate_ticks, unnest(range(CAST(CASE WHEN value % 10 > 0 THEN value % 10 ELSE 0 END AS BIGINT))) AS t(copy)
+"""
+
+TUMBLING_MESSAGE_COUNTS_SQL = """
+WITH m AS (SELECT DISTINCT ON (topic, "partition", "offset") * FROM topic_messages),
+b AS (SELECT to_timestamp(floor(epoch("timestamp") / 600) * 600) AS window_start, key, value FROM m)
+SELECT window_start, window_start + INTERVAL 10 MINUTE AS window_end, count(*) AS messages,
+       count(DISTINCT key) AS keys, count(*) FILTER (WHERE value IS NULL) AS null_values
+FROM b GROUP BY window_start
+"""
+
+SLIDING_KEY_COUNTS_SQL = """
+WITH m AS (SELECT DISTINCT ON (topic, "partition", "offset") * FROM topic_messages),
+b AS (SELECT to_timestamp(floor(epoch("timestamp") / 900) * 900 - 900 * k) AS window_start, key
+      FROM m, unnest(range(4)) AS t(k))
+SELECT window_start, window_start + INTERVAL 1 HOUR AS window_end, key, count(*) AS messages
+FROM b GROUP BY window_start, key
+"""
+
+SOURCE_SESSIONS_SQL = """
+WITH m AS (SELECT DISTINCT ON (topic, "partition", "offset") * FROM topic_messages WHERE key IS NOT NULL),
+g AS (SELECT key, "timestamp",
+             CASE WHEN lag("timestamp") OVER w IS NULL
+                       OR "timestamp" >= lag("timestamp") OVER w + INTERVAL 30 MINUTE THEN 1 ELSE 0 END AS new
+      FROM m WINDOW w AS (PARTITION BY key ORDER BY "timestamp")),
+s AS (SELECT *, sum(new) OVER (PARTITION BY key ORDER BY "timestamp" ROWS UNBOUNDED PRECEDING) AS sid FROM g)
+SELECT key, min("timestamp") AS session_start, max("timestamp") + INTERVAL 30 MINUTE AS session_end,
+       count(*) AS messages
+FROM s GROUP BY key, sid
+"""
+
+STREAMING_ERROR_COUNTS_SQL = """
+WITH b AS (SELECT to_timestamp(floor(epoch(event_time) / 3600) * 3600) AS window_start, _error FROM raw_records)
+SELECT window_start, window_start + INTERVAL 1 HOUR AS window_end, _error, count(*) AS rows
+FROM b GROUP BY window_start, _error
+"""

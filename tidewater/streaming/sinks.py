@@ -30,7 +30,8 @@ def read_latest(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
     log = spark.read.parquet(path)
     cols = [c for c in log.columns if c != BATCH and c not in keys]
     latest = log.groupBy(*keys).agg(F.max_by(F.struct(*cols), F.col(BATCH)).alias("_v"))
-    return latest.select(*keys, "_v.*")
+    order = [c for c in log.columns if c != BATCH]
+    return latest.select(*keys, "_v.*").select(*order)
 
 
 def snapshot_writer(path: str):

@@ -113,8 +113,9 @@ def ingest_topic_to_raw(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def distinct_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The topic table with exact copies of a message collapsed."""
-    return read_table(spark, data_dir, "topic_messages").dropDuplicates(MESSAGE_ID)
+    """The topic table with exact copies of a message collapsed (rows with one message id are copies, so
+    a hash ``distinct`` is enough)."""
+    return read_table(spark, data_dir, "topic_messages").distinct()
 
 
 def decode_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,8 +19,15 @@ TOPIC_COLUMNS = [f.name for f in TOPIC_SCHEMA.fields]
 INGEST_QUERY = "raw-ingest"
 
 
-def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "topic_messages").dropDuplicates(MESSAGE_ID)
+def _messages(spark: SparkSession, data_dir: str, *columns: Column | str) -> DataFrame:
+    """Distinct messages with only ``columns`` (plus the message id). Derived columns such as payload
+    sizes are computed before copies are collapsed, so the large ``value`` bytes are shuffled only by
+    reports that return them. Rows with one message id are exact copies, so ``distinct`` collapses them
+    with a hash aggregation (no sort)."""
+    m = read_table(spark, data_dir, "topic_messages")
+    if columns:
+        m = m.select(*MESSAGE_ID, *columns)
+    return m.distinct()
 
 
 def value_bytes(value: Column) -> Column:
@@ -37,10 +44,9 @@ def with_prior_max_time(messages: DataFrame, out: str = "prior_max") -> DataFram
 def topic_partition_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per topic partition: messages, offset and time range, NULL keys and values, bytes, and messages
     that arrived behind a newer timestamp at a lower offset."""
-    m = _messages(spark, data_dir)
-    m = with_prior_max_time(m.select(*[c for c in TOPIC_COLUMNS if c != "value"],
-                                     value_bytes(F.col("value")).alias("_bytes"),
-                                     F.col("value").isNull().alias("_null_value")))
+    m = with_prior_max_time(_messages(spark, data_dir, "key", "timestamp",
+                                      value_bytes(F.col("value")).alias("_bytes"),
+                                      F.col("value").isNull().alias("_null_value")))
     return m.groupBy("topic", "partition").agg(
         F.count(F.lit(1)).alias("messages"),
         F.min("offset").alias("first_offset"),
@@ -57,9 +63,12 @@ def topic_partition_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def drop_late_messages(spark: SparkSession, data_dir: str, lateness: str = "1 hour") -> DataFrame:
     """Messages that are not late: a message is late when its timestamp is at or before the newest
     timestamp among lower offsets of its partition minus ``lateness``."""
-    m = with_prior_max_time(_messages(spark, data_dir))
+    times = with_prior_max_time(_messages(spark, data_dir, "timestamp"))
     late = F.col("timestamp") <= F.col("prior_max") - F.expr(f"INTERVAL {lateness}")
-    return m.where(F.col("prior_max").isNull() | ~late).select(*TOPIC_COLUMNS)
+    kept = times.where(F.col("prior_max").isNull() | ~late).select(*MESSAGE_ID)
+    # Lateness is worked out on the small columns; the full messages are shuffled once, by message id,
+    # and the join reuses that partitioning.
+    return _messages(spark, data_dir).join(kept, MESSAGE_ID, "left_semi").select(*TOPIC_COLUMNS)
 
 
 def offset_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,7 +84,7 @@ def offset_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def key_partition_spread(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keys found in more than one (topic, partition), which breaks per-key ordering."""
-    m = _messages(spark, data_dir).where(F.col("key").isNotNull())
+    m = _messages(spark, data_dir, "key").where(F.col("key").isNotNull())
     per_key = m.groupBy("key").agg(F.count_distinct("topic", "partition").cast("int").alias("partitions"),
                                    F.count(F.lit(1)).alias("messages"))
     return per_key.where(F.col("partitions") >= 2)
@@ -83,7 +92,7 @@ def key_partition_spread(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_message_keys(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` keys with most messages (ties by key bytes), with their share of all messages."""
-    m = _messages(spark, data_dir).select("key")
+    m = _messages(spark, data_dir, "key")
     total = m.agg(F.count(F.lit(1))).scalar()
     counts = m.where(F.col("key").isNotNull()).groupBy("key").agg(F.count(F.lit(1)).alias("messages"))
     top = counts.orderBy(F.col("messages").desc(), F.col("key").asc()).limit(k)
@@ -94,15 +103,17 @@ def top_message_keys(spark: SparkSession, data_dir: str, k: int = 10) -> DataFra
 
 def messages_per_key_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages and payload bytes per key (NULL its own group) and UTC day of message time."""
-    m = _messages(spark, data_dir)
+    m = _messages(spark, data_dir, "key", "timestamp", value_bytes(F.col("value")).alias("_bytes"))
     return m.groupBy(F.to_date("timestamp").alias("day"), "key").agg(
-        F.count(F.lit(1)).alias("messages"), F.sum(value_bytes(F.col("value"))).alias("bytes"))
+        F.count(F.lit(1)).alias("messages"), F.sum("_bytes").alias("bytes"))
 
 
 def redelivered_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Messages sent more than once: equal key, value and timestamp at different offsets."""
-    m = _messages(spark, data_dir)
-    groups = m.groupBy("key", "value", "timestamp").agg(
+    """Messages sent more than once: equal key, value and timestamp at different offsets. Values are
+    compared by length and SHA-256 digest, so only fixed-size columns are shuffled."""
+    m = _messages(spark, data_dir, "key", "timestamp", F.octet_length("value").alias("_len"),
+                  F.sha2("value", 256).alias("_digest"))
+    groups = m.groupBy("key", "_len", "_digest", "timestamp").agg(
         F.count(F.lit(1)).cast("int").alias("copies"),
         F.min(F.struct("partition", "offset")).alias("first"))
     return groups.where(F.col("copies") >= 2).select(
@@ -130,17 +141,19 @@ def resume_points(messages: DataFrame, commits: DataFrame) -> DataFrame:
 def resume_ingest_from_commits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages a restarted ingest must read: per partition, those at or after its resume point."""
     m = _messages(spark, data_dir)
-    points = resume_points(m, read_table(spark, data_dir, "offset_commits"))
-    return (m.join(points.select("topic", "partition", "resume_at"), ["topic", "partition"])
+    offsets = read_table(spark, data_dir, "topic_messages").select(*MESSAGE_ID)
+    points = resume_points(offsets, read_table(spark, data_dir, "offset_commits"))
+    # One row per topic partition: bounded by the topic's partition count, so it is broadcast.
+    return (m.join(F.broadcast(points.select("topic", "partition", "resume_at")), ["topic", "partition"])
             .where(F.col("offset") >= F.col("resume_at")).select(*TOPIC_COLUMNS))
 
 
 def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per topic partition: end of log, committed position, lag and messages still to read."""
-    m = _messages(spark, data_dir)
+    m = read_table(spark, data_dir, "topic_messages").select(*MESSAGE_ID).distinct()
     points = resume_points(m, read_table(spark, data_dir, "offset_commits"))
-    pending = (m.select("topic", "partition", "offset")
-               .join(points.select("topic", "partition", "resume_at"), ["topic", "partition"])
+    pending = (m
+               .join(F.broadcast(points.select("topic", "partition", "resume_at")), ["topic", "partition"])
                .groupBy("topic", "partition")
                .agg(F.count_if(F.col("offset") >= F.col("resume_at")).alias("pending")))
     return points.join(pending, ["topic", "partition"]).select(
@@ -162,9 +175,9 @@ def replay_from_time(spark: SparkSession, data_dir: str,
                      since: datetime = datetime(2026, 4, 28, tzinfo=timezone.utc)) -> DataFrame:
     """Every message from, per partition, the first offset whose timestamp reaches ``since``."""
     m = _messages(spark, data_dir)
-    starts = (m.where(F.col("timestamp") >= F.lit(since)).groupBy("topic", "partition")
-              .agg(F.min("offset").alias("_start")))
-    return (m.join(starts, ["topic", "partition"]).where(F.col("offset") >= F.col("_start"))
+    starts = (read_table(spark, data_dir, "topic_messages").where(F.col("timestamp") >= F.lit(since))
+              .groupBy("topic", "partition").agg(F.min("offset").alias("_start")))
+    return (m.join(F.broadcast(starts), ["topic", "partition"]).where(F.col("offset") >= F.col("_start"))
             .select(*TOPIC_COLUMNS))
 
 
@@ -178,7 +191,7 @@ def sample_messages(spark: SparkSession, data_dir: str, fraction: float = 0.01,
     m = read_table(spark, data_dir, "topic_messages")
     u = (F.pmod(F.xxhash64(F.lit(seed), "topic", "partition", "offset"), F.lit(1 << 53)).cast("double")
          / float(1 << 53))
-    return m.where(u < F.lit(fraction)).dropDuplicates(MESSAGE_ID)
+    return m.where(u < F.lit(fraction)).distinct()
 
 
 def approx_heavy_keys(spark: SparkSession, data_dir: str, support: float = 0.05) -> DataFrame:
@@ -188,7 +201,7 @@ def approx_heavy_keys(spark: SparkSession, data_dir: str, support: float = 0.05)
     task is bounded by the number of keys it sees; the counts returned are exact, well inside the
     tolerance an estimate would need.
     """
-    m = _messages(spark, data_dir).select("key")
+    m = _messages(spark, data_dir, "key")
     total = m.agg(F.count(F.lit(1))).scalar()
     counts = m.where(F.col("key").isNotNull()).groupBy("key").agg(
         F.count(F.lit(1)).cast("double").alias("messages_estimate"))
@@ -198,8 +211,9 @@ def approx_heavy_keys(spark: SparkSession, data_dir: str, support: float = 0.05)
 def approx_payload_size_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 1000) -> DataFrame:
     """Median and 99th percentile of payload bytes per partition from a mergeable quantile sketch with
     rank error about 1/``accuracy``; message count and largest size are exact."""
-    m = _messages(spark, data_dir).where(F.col("value").isNotNull())
-    size = F.octet_length("value").cast("long")
+    m = _messages(spark, data_dir, F.octet_length("value").cast("long").alias("_size")).where(
+        F.col("_size").isNotNull())
+    size = F.col("_size")
     q = m.groupBy("topic", "partition").agg(
         F.count(F.lit(1)).alias("messages"),
         F.percentile_approx(size, [0.5, 0.99], accuracy).alias("_q"),

@@ -1,7 +1,8 @@
 """Reports over the RAW and Processed zones: daily health, field profiles, people and their history.
 
 A row id is (topic, partition, offset, record_pos). Zone rows equal in it are copies of one record, so
-reports that count records collapse them first.
+reports that count records collapse them first: in RAW copies are exact and a hash ``distinct`` of the
+needed columns does it; in Processed a replayed copy differs in batch_id, so ``dropDuplicates`` by row id.
 """
 
 from __future__ import annotations
@@ -73,7 +74,7 @@ def null_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def first_seen_people(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per person in RAW: first and last seen, first UTC day, records and distinct days."""
     r = (_raw(spark, data_dir).where(F.col("ID").isNotNull() & promotable())
-         .select("ID", "event_time", *ROW_ID).dropDuplicates(ROW_ID))
+         .select("ID", "event_time", *ROW_ID).distinct())
     return r.groupBy("ID").agg(
         F.min("event_time").alias("first_seen"),
         F.max("event_time").alias("last_seen"),
@@ -85,7 +86,7 @@ def first_seen_people(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_people_by_records(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
     """The ``k`` people with most RAW records (ties by ID) and their share of all counted records."""
-    r = _raw(spark, data_dir).where(F.col("ID").isNotNull()).select("ID", *ROW_ID).dropDuplicates(ROW_ID)
+    r = _raw(spark, data_dir).where(F.col("ID").isNotNull()).select("ID", *ROW_ID).distinct()
     total = r.agg(F.count(F.lit(1))).scalar()
     counts = r.groupBy("ID").agg(F.count(F.lit(1)).alias("records"))
     order = [F.col("records").desc(), F.col("ID").asc()]

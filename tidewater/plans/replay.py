@@ -7,6 +7,8 @@ offset-ordered batching for a topic held as files.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -29,22 +31,48 @@ def rank_in_partition(messages: DataFrame) -> DataFrame:
 
 
 def bounded_batch_numbers(messages: DataFrame, max_messages: int) -> DataFrame:
-    """Number distinct messages into batches of at most ``max_messages``: each partition contributes an
-    equal share per batch, in offset order, so batch numbers never fall as offsets rise."""
-    partitions = messages.select("topic", "partition").distinct().count()
-    quota = max(1, max_messages // max(1, partitions))
+    """Number distinct messages into batches of at most ``max_messages``, in offset order within each
+    partition (batch numbers never fall as offsets rise).
+
+    Each partition advances by the same fraction of its own length per batch, the way a rate limit is
+    spread over partitions by their backlog: with B batches, message r of a partition of n messages goes
+    to batch floor((r + 1/2) / n * B). A partition then gives a batch at most n/B + 1 messages, so
+    B = ceil(total / (max_messages - partitions)) keeps every batch within the bound. With fewer messages
+    per batch than partitions, partitions take turns instead.
+    """
+    group = ["topic", "partition"]
+    sizes = messages.groupBy(*group).agg(F.count(F.lit(1)).alias("_n"))
+    stats = sizes.agg(F.count(F.lit(1)).alias("parts"), F.sum("_n").alias("total")).first()
+    parts, total = int(stats["parts"]), int(stats["total"] or 0)
     ranked = rank_in_partition(messages)
-    return ranked.withColumn("batch", F.floor(F.col("_rank") / F.lit(quota)).cast("long")).drop("_rank")
+    if max_messages > parts:
+        batches = max(1, math.ceil(total / (max_messages - parts)))
+        # One row per topic partition: bounded by the partition count, so it is broadcast.
+        ranked = ranked.join(F.broadcast(sizes), group)
+        batch = F.floor((F.col("_rank") + F.lit(0.5)) / F.col("_n") * F.lit(batches))
+        return ranked.withColumn("batch", batch.cast("long")).drop("_rank", "_n")
+    order = sizes.select(*group, (F.row_number().over(Window.orderBy(*group)) - 1).alias("_p"))
+    ranked = ranked.join(F.broadcast(order), group)
+    position = F.col("_rank") * F.lit(parts) + F.col("_p")
+    return ranked.withColumn("batch", F.floor(position / F.lit(max_messages)).cast("long")).drop("_rank", "_p")
 
 
-def backfill_writer(raw_path: str, batch_col: str | None = None):
+def backfill_writer(raw_path: str, batch_col: str | None = None, drop_copies: bool = True):
     """``foreachBatch`` body ingesting one bounded batch into RAW (partitioned by ingest_date) with its
     batch number: the message's ``batch_col`` when given, else the micro-batch id. A replayed micro-batch
-    overwrites only its own batch partition."""
+    overwrites only its own batch partition. ``drop_copies`` collapses repeated deliveries within the
+    batch; a source that cannot repeat a message (Kafka) can skip that shuffle."""
 
     def write(batch: DataFrame, epoch: int) -> None:
         msgs = batch if batch_col else batch.withColumn("batch", F.lit(epoch).cast("long"))
-        rows = ingest_frame(msgs.dropDuplicates(["topic", "partition", "offset"]), extra=("batch",))
+        if drop_copies:
+            msgs = msgs.distinct()
+        else:
+            # Parsing is the costly step: a batch read from few files is spread over the cores first.
+            cores = msgs.sparkSession.sparkContext.defaultParallelism
+            if msgs.rdd.getNumPartitions() < cores:
+                msgs = msgs.repartition(cores)
+        rows = ingest_frame(msgs, extra=("batch",))
         (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch", "ingest_date").parquet(raw_path))
 

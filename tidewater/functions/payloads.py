@@ -5,7 +5,7 @@ Every function returns Columns, so it runs inside whole-stage code generation on
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.schemas import BAD_JSON, NO_PAYLOAD
@@ -18,14 +18,13 @@ def payload_text(value: Column | str) -> Column:
     return F.make_valid_utf8(F.col(value).cast("string") if isinstance(value, str) else value.cast("string"))
 
 
-def decode_envelope(payload: Column, field: str = ENVELOPE_FIELD) -> tuple[Column, Column]:
-    """Pull the string ``field`` out of a JSON object.
+def envelope_columns(payload: Column, doc: Column, field: str = ENVELOPE_FIELD) -> tuple[Column, Column]:
+    """Pull the string ``field`` out of a JSON object, given the payload and its parsed VARIANT ``doc``.
 
     Returns ``(text, error)``: error is ``no_payload`` for a NULL payload or an object without a string
     ``field``, ``bad_json`` when the text is not a JSON object, else NULL (and then text is not NULL).
-    The JSON is parsed once into a VARIANT, whose type tags tell objects and strings from the rest.
+    The variant's type tags tell objects and strings from the rest.
     """
-    doc = F.try_parse_json(payload)
     is_object = F.coalesce(F.startswith(F.schema_of_variant(doc), F.lit("OBJECT")), F.lit(False))
     inner = F.variant_get(doc, f"$.{field}", "variant")
     is_string = F.coalesce(F.schema_of_variant(inner) == F.lit("STRING"), F.lit(False))
@@ -36,6 +35,15 @@ def decode_envelope(payload: Column, field: str = ENVELOPE_FIELD) -> tuple[Colum
     return text, error
 
 
+def with_envelope(df: DataFrame, payload: str = "payload", text: str = "xml_data", error: str = "_msg_error",
+                  field: str = ENVELOPE_FIELD) -> DataFrame:
+    """Add the envelope's text and error columns. The JSON is parsed once into its own column first;
+    the optimizer keeps that projection separate because the parse is costly and read several times."""
+    parsed = df.withColumn("_json", F.try_parse_json(F.col(payload)))
+    t, e = envelope_columns(F.col(payload), F.col("_json"), field)
+    return parsed.select("*", t.alias(text), e.alias(error)).drop("_json")
+
+
 def encode_envelope(text: Column, field: str = ENVELOPE_FIELD) -> Column:
     """Wrap a string in a one-field JSON object, e.g. ``{"xml_data": "<Root>...</Root>"}``."""
     return F.to_json(F.struct(text.alias(field)))

@@ -10,13 +10,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.functions.payloads import decode_envelope, payload_text
+from tidewater.functions.payloads import payload_text, with_envelope
 from tidewater.functions.records import (document_error, explode_records, parse_document, record_error,
                                          typed_record_columns)
 from tidewater.operators.validation import assert_schema
 from tidewater.schemas import MESSAGE_ID, RAW_COLUMNS, RAW_SCHEMA, RECORD_SCHEMA
 from tidewater.session import run_dir
-from tidewater.sources.tables import read_table
+from tidewater.sources.tables import read_table, spread
 from tidewater.sources.topics import read_file_topic
 from tidewater.streaming.runner import run_available
 
@@ -27,9 +27,7 @@ def parse_documents(messages: DataFrame, extra: tuple[str, ...] = ()) -> DataFra
     """Messages -> one row per message with ``payload`` (decoded text), ``_msg_error`` and ``doc`` (the
     parsed document; ``_msg_error`` also covers broken documents and documents without records)."""
     payload = payload_text(F.col("value"))
-    staged = messages.select(*MESSAGE_COLUMNS, *extra, payload.alias("payload"))
-    xml, env_error = decode_envelope(F.col("payload"))
-    staged = staged.select("*", xml.alias("xml_data"), env_error.alias("_msg_error"))
+    staged = with_envelope(messages.select(*MESSAGE_COLUMNS, *extra, payload.alias("payload")))
     staged = staged.withColumn("doc", parse_document(F.col("xml_data"))).drop("xml_data")
     return staged.withColumn("_msg_error", F.coalesce(F.col("_msg_error"), document_error(F.col("doc"))))
 
@@ -123,9 +121,7 @@ def decode_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
     m = distinct_messages(spark, data_dir)
     payload = payload_text(F.col("value"))
     staged = m.select("topic", "partition", "offset", payload.alias("payload"))
-    xml, err = decode_envelope(F.col("payload"))
-    return staged.select("topic", "partition", "offset", "payload", xml.alias("xml_data"),
-                         err.alias("_error"))
+    return with_envelope(staged, error="_error")
 
 
 def quarantine_frame(documents: DataFrame) -> DataFrame:
@@ -138,25 +134,37 @@ def quarantine_frame(documents: DataFrame) -> DataFrame:
                          F.size(F.filter(F.col("doc.Record"), is_bad))).otherwise(F.lit(0)).cast("int")
     flagged = documents.select("topic", "partition", "offset", "key", "timestamp", "payload", "_msg_error",
                                bad_records.alias("bad_records"))
-    bad = flagged.where(F.col("_msg_error").isNotNull() | (F.col("bad_records") > 0))
-    return bad.select("topic", "partition", "offset", "key", "timestamp",
-                      F.coalesce("_msg_error", F.lit("bad_type")).alias("_error"),
-                      "bad_records", "payload")
+    row = F.struct("topic", "partition", "offset", "key", "timestamp",
+                   F.coalesce("_msg_error", F.lit("bad_type")).alias("_error"), "bad_records", "payload")
+    # Keep the flagged messages through a generator rather than a filter: a filter would be pushed below
+    # the projections and evaluate the document parse a second time.
+    keep = F.col("_msg_error").isNotNull() | (F.col("bad_records") > 0)
+    return flagged.select(F.inline(F.when(keep, F.array(row)))).select(
+        "topic", "partition", "offset", "key", "timestamp", "_error", "bad_records", "payload")
+
+
+def all_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The topic table as stored, copies included. Reports parse every row and collapse copies on their
+    small result columns afterwards, so no message payload goes through a shuffle."""
+    return spread(read_table(spark, data_dir, "topic_messages"))
 
 
 def quarantine_bad_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the quarantine table (messages with their payload and reason) and return it. Good records of
-    the same messages still go to RAW through the ingest job."""
-    documents = parse_documents(distinct_messages(spark, data_dir))
+    the same messages still go to RAW through the ingest job. Copies of a message give equal rows, and
+    only the (few) quarantined rows are shuffled to collapse them."""
+    documents = parse_documents(all_messages(spark, data_dir))
     out = f"{run_dir(spark, 'quarantine')}/quarantine"
-    quarantine_frame(documents).write.mode("errorifexists").parquet(out)
+    quarantine_frame(documents).distinct().write.mode("errorifexists").parquet(out)
     return spark.read.parquet(out)
 
 
 def error_counts_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest outcomes per UTC hour of message time and error kind."""
-    rows = ingest_frame(distinct_messages(spark, data_dir))
-    return (rows.groupBy(F.date_trunc("hour", "event_time").alias("hour"), "_error")
+    """Ingest outcomes per UTC hour of message time and error kind, each message's rows counted once."""
+    rows = ingest_frame(all_messages(spark, data_dir)).select(
+        F.date_trunc("hour", "event_time").alias("hour"), "_error", "topic", "partition", "offset",
+        "record_pos").distinct()
+    return (rows.groupBy("hour", "_error")
             .agg(F.count(F.lit(1)).alias("rows"),
                  F.count_distinct("topic", "partition", "offset").alias("messages")))
 
@@ -165,13 +173,14 @@ def bad_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw ID and Age texts that fail the integer cast, with how many records, messages and keys hold them."""
     from tidewater.functions.records import int_or_flag, strip_xml_space
 
-    parsed = parse_messages(distinct_messages(spark, data_dir)).where(F.col("rec").isNotNull())
+    parsed = parse_messages(all_messages(spark, data_dir)).where(F.col("rec").isNotNull())
     fields = []
     for name, text in (("ID", F.col("rec.ID")), ("Age", F.col("rec.Details.Age"))):
         _, bad = int_or_flag(text)
         fields.append(F.when(bad, F.struct(F.lit(name).alias("field"), strip_xml_space(text).alias("text"))))
-    bad_texts = parsed.select("topic", "partition", "offset", "key",
+    bad_texts = parsed.select("topic", "partition", "offset", "record_pos", "key",
                               F.explode(F.filter(F.array(*fields), lambda x: x.isNotNull())).alias("b"))
+    bad_texts = bad_texts.distinct()
     return (bad_texts.groupBy(F.col("b.field").alias("field"), F.col("b.text").alias("text"))
             .agg(F.count(F.lit(1)).alias("records"),
                  F.count_distinct("topic", "partition", "offset").alias("messages"),

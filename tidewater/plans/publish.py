@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.functions.payloads import decode_envelope, encode_envelope, encode_person_xml, payload_text, to_bytes
+from tidewater.functions.payloads import (encode_envelope, encode_person_xml, payload_text, to_bytes,
+                                          with_envelope)
 from tidewater.functions.records import explode_records, int_or_flag, parse_document
 from tidewater.schemas import PERSON_FEED_SCHEMA, TOPIC
 from tidewater.session import run_dir
@@ -45,8 +46,8 @@ def publish_person_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decode_person_messages(messages: DataFrame, keep: list[str]) -> DataFrame:
     """Decode enveloped person XML back to flat values, keeping white space (no trimming)."""
-    xml, err = decode_envelope(payload_text(F.col("value")))
-    staged = messages.select(*keep, parse_document(xml).alias("doc"), err.alias("_msg_error"))
+    staged = with_envelope(messages.select(*keep, payload_text(F.col("value")).alias("payload")))
+    staged = staged.select(*keep, parse_document(F.col("xml_data")).alias("doc"), "_msg_error")
     rows = explode_records(staged)
     id_value, _ = int_or_flag(F.col("rec.ID"))
     age_value, _ = int_or_flag(F.col("rec.Details.Age"))

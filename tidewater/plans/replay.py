@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tidewater.operators.ordered import BLOCK, offset_block
 from tidewater.plans.ingest import ingest_frame
+from tidewater.sources.tables import spread
 
 
 def rank_in_partition(messages: DataFrame) -> DataFrame:
@@ -68,10 +69,7 @@ def backfill_writer(raw_path: str, batch_col: str | None = None, drop_copies: bo
         if drop_copies:
             msgs = msgs.distinct()
         else:
-            # Parsing is the costly step: a batch read from few files is spread over the cores first.
-            cores = msgs.sparkSession.sparkContext.defaultParallelism
-            if msgs.rdd.getNumPartitions() < cores:
-                msgs = msgs.repartition(cores)
+            msgs = spread(msgs)
         rows = ingest_frame(msgs, extra=("batch",))
         (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch", "ingest_date").parquet(raw_path))

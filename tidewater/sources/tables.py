@@ -27,3 +27,13 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, schema: StructTy
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(data_dir.rstrip("/"))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a batch over the cluster's cores before CPU-heavy per-row work (XML parsing) when it was
+    read into fewer partitions than that, e.g. a small file with a single row group. Large inputs are
+    already split by the scan and are left alone."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df

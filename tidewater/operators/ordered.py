@@ -25,13 +25,19 @@ def time_block(ts: Column, seconds: int = 3600) -> Column:
 
 
 def running_max_before(df: DataFrame, group: list[str], order: list[str], value: str, block: Column,
-                       out: str) -> DataFrame:
+                       out: str, summary_from: DataFrame | None = None) -> DataFrame:
     """Add ``out``: the largest ``value`` among rows of the same group that come strictly earlier in
-    ``order`` (NULL for the first row). ``block`` must not decrease along ``order`` within a group."""
+    ``order`` (NULL for the first row). ``block`` must not decrease along ``order`` within a group.
+
+    ``summary_from`` may give the rows the per-block maxima are taken from when that is cheaper than
+    ``df`` itself: e.g. the table before exact copies were collapsed, whose maxima are the same but which
+    aggregates map-side without another shuffle of the rows.
+    """
     staged = df.withColumn(BLOCK, block)
     inner = Window.partitionBy(*group, BLOCK).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     staged = staged.withColumn("_in_block", F.max(value).over(inner))
-    per_block = staged.groupBy(*group, BLOCK).agg(F.max(value).alias("_block_max"))
+    source = staged if summary_from is None else summary_from.withColumn(BLOCK, block)
+    per_block = source.groupBy(*group, BLOCK).agg(F.max(value).alias("_block_max"))
     earlier = Window.partitionBy(*group).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
     carry = per_block.select(*group, BLOCK, F.max("_block_max").over(earlier).alias("_carry"))
     joined = staged.join(carry, on=[*group, BLOCK], how="left")
@@ -39,16 +45,19 @@ def running_max_before(df: DataFrame, group: list[str], order: list[str], value:
 
 
 def previous_value(df: DataFrame, group: list[str], order: list[str], value: Column, block: Column,
-                   out: str) -> DataFrame:
+                   out: str, summary_from: DataFrame | None = None) -> DataFrame:
     """Add ``out``: ``value`` of the row just before in ``order`` within the group (NULL for the first).
 
     ``value`` is wrapped in a struct, so NULL values are carried as values; the order must be strict.
+    ``summary_from`` works as in :func:`running_max_before`.
     """
     staged = df.withColumn(BLOCK, block).withColumn("_v", F.struct(value.alias("v")))
     order_key = F.struct(*[F.col(c) for c in order])
     inner = Window.partitionBy(*group, BLOCK).orderBy(*order)
     staged = staged.withColumn("_in_block", F.lag("_v").over(inner))
-    per_block = staged.groupBy(*group, BLOCK).agg(F.max_by("_v", order_key).alias("_block_last"))
+    source = staged if summary_from is None else (
+        summary_from.withColumn(BLOCK, block).withColumn("_v", F.struct(value.alias("v"))))
+    per_block = source.groupBy(*group, BLOCK).agg(F.max_by("_v", order_key).alias("_block_last"))
     earlier = Window.partitionBy(*group).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
     carry = per_block.select(*group, BLOCK, F.last("_block_last", ignorenulls=True).over(earlier)
                              .alias("_carry"))

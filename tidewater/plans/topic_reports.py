@@ -35,10 +35,12 @@ def value_bytes(value: Column) -> Column:
     return F.coalesce(F.octet_length(value), F.lit(0)).cast("long")
 
 
-def with_prior_max_time(messages: DataFrame, out: str = "prior_max") -> DataFrame:
-    """Add the largest timestamp among lower offsets of the same partition."""
+def with_prior_max_time(messages: DataFrame, out: str = "prior_max",
+                        summary_from: DataFrame | None = None) -> DataFrame:
+    """Add the largest timestamp among lower offsets of the same partition (per-block maxima may come
+    from ``summary_from``, the table before copies were collapsed)."""
     return running_max_before(messages, ["topic", "partition"], ["offset"], "timestamp",
-                              offset_block(F.col("offset")), out)
+                              offset_block(F.col("offset")), out, summary_from)
 
 
 def topic_partition_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +48,8 @@ def topic_partition_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     that arrived behind a newer timestamp at a lower offset."""
     m = with_prior_max_time(_messages(spark, data_dir, "key", "timestamp",
                                       value_bytes(F.col("value")).alias("_bytes"),
-                                      F.col("value").isNull().alias("_null_value")))
+                                      F.col("value").isNull().alias("_null_value")),
+                            summary_from=read_table(spark, data_dir, "topic_messages"))
     return m.groupBy("topic", "partition").agg(
         F.count(F.lit(1)).alias("messages"),
         F.min("offset").alias("first_offset"),
@@ -63,7 +66,8 @@ def topic_partition_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def drop_late_messages(spark: SparkSession, data_dir: str, lateness: str = "1 hour") -> DataFrame:
     """Messages that are not late: a message is late when its timestamp is at or before the newest
     timestamp among lower offsets of its partition minus ``lateness``."""
-    times = with_prior_max_time(_messages(spark, data_dir, "timestamp"))
+    times = with_prior_max_time(_messages(spark, data_dir, "timestamp"),
+                                summary_from=read_table(spark, data_dir, "topic_messages"))
     late = F.col("timestamp") <= F.col("prior_max") - F.expr(f"INTERVAL {lateness}")
     kept = times.where(F.col("prior_max").isNull() | ~late).select(*MESSAGE_ID)
     # Lateness is worked out on the small columns; the full messages are shuffled once, by message id,
@@ -73,9 +77,10 @@ def drop_late_messages(spark: SparkSession, data_dir: str, lateness: str = "1 ho
 
 def offset_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ranges of offsets missing between consecutive retained offsets of each partition."""
-    offsets = read_table(spark, data_dir, "topic_messages").select("topic", "partition", "offset").distinct()
+    table = read_table(spark, data_dir, "topic_messages")
+    offsets = table.select("topic", "partition", "offset").distinct()
     m = running_max_before(offsets, ["topic", "partition"], ["offset"], "offset",
-                           offset_block(F.col("offset")), "prev")
+                           offset_block(F.col("offset")), "prev", summary_from=table)
     gaps = m.where(F.col("offset") > F.col("prev") + 1)
     return gaps.select("topic", "partition", (F.col("prev") + 1).alias("gap_start"),
                        (F.col("offset") - 1).alias("gap_end"),

@@ -2,7 +2,7 @@
 
 A row id is (topic, partition, offset, record_pos). Zone rows equal in it are copies of one record, so
 reports that count records collapse them first: in RAW copies are exact and a hash ``distinct`` of the
-needed columns does it; in Processed a replayed copy differs in batch_id, so ``dropDuplicates`` by row id.
+needed columns does it; in Processed the row of the earliest batch (the first load) is kept.
 """
 
 from __future__ import annotations
@@ -29,6 +29,14 @@ def _processed(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "processed_records")
 
 
+def first_load(processed: DataFrame, columns: list[str]) -> DataFrame:
+    """One Processed row per row id: the one of the earliest batch_id (its first load). Rows of one
+    batch with one row id are copies; a later batch may hold a replayed copy."""
+    rest = [c for c in columns if c not in ROW_ID]
+    once = processed.groupBy(*ROW_ID).agg(F.min_by(F.struct(*rest), F.col("batch_id")).alias("_r"))
+    return once.select(*ROW_ID, "_r.*")
+
+
 def promotable(error: str = "_error") -> Column:
     """Rows that promotion loads: no error, or only a failed cast."""
     return F.col(error).isNull() | (F.col(error) == F.lit(BAD_TYPE))
@@ -97,8 +105,7 @@ def top_people_by_records(spark: SparkSession, data_dir: str, k: int = 20) -> Da
 
 def daily_arrivals_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records, distinct people and bad rows per processing date and State, replayed copies once."""
-    p = _processed(spark, data_dir).select("ProcessingDate", "State", "ID", "_error", *ROW_ID) \
-        .dropDuplicates(ROW_ID)
+    p = first_load(_processed(spark, data_dir), ["ProcessingDate", "State", "ID", "_error"])
     return p.groupBy("ProcessingDate", "State").agg(
         F.count(F.lit(1)).alias("records"),
         F.count_distinct("ID").alias("people"),
@@ -127,8 +134,8 @@ def approx_distinct_people_daily(spark: SparkSession, data_dir: str, rsd: float
 
 def approx_age_quantiles_by_state(spark: SparkSession, data_dir: str, accuracy: int = 1000) -> DataFrame:
     """Age quartiles per State from a quantile sketch with rank error about 1/``accuracy``."""
-    p = (_processed(spark, data_dir).where(F.col("State").isNotNull() & F.col("Age").isNotNull())
-         .select("State", "Age", *ROW_ID).dropDuplicates(ROW_ID))
+    p = first_load(_processed(spark, data_dir).where(F.col("State").isNotNull() & F.col("Age").isNotNull()),
+                   ["State", "Age"])
     q = p.groupBy("State").agg(F.count(F.lit(1)).alias("rows"),
                                F.percentile_approx("Age", [0.25, 0.5, 0.75], accuracy).alias("_q"))
     return q.select("State", "rows", *[F.col("_q")[i].cast("int").alias(n)
@@ -165,8 +172,7 @@ def person_state_as_of(spark: SparkSession, data_dir: str,
 
 def person_address_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each time a person's (City, State) differs from their previous Processed record."""
-    rows = _current_rows(_processed(spark, data_dir)).select(
-        "ID", "City", "State", *HISTORY_ORDER, "topic").dropDuplicates(ROW_ID)
+    rows = first_load(_current_rows(_processed(spark, data_dir)), ["ID", "City", "State", *HISTORY_ORDER])
     place = F.struct("City", "State")
     prev = previous_value(rows, ["ID"], HISTORY_ORDER, place, time_block(F.col("event_time"), 86400), "prev")
     changed = prev.where(F.col("prev_exists") & ~F.col("prev").eqNullSafe(place))
@@ -232,7 +238,7 @@ FROM k WHERE rank <= 20
 """
 
 DAILY_ARRIVALS_BY_STATE_SQL = f"""
-WITH p AS (SELECT DISTINCT ON ({_ROW_ID_SQL}) * FROM processed_records)
+WITH p AS (SELECT DISTINCT ON ({_ROW_ID_SQL}) * FROM processed_records ORDER BY {_ROW_ID_SQL}, batch_id)
 SELECT ProcessingDate, State, count(*) AS records, count(DISTINCT ID) AS people,
        count(*) FILTER (WHERE _error = 'bad_type') AS bad_rows
 FROM p GROUP BY ProcessingDate, State
@@ -263,7 +269,8 @@ SELECT ID, s[1] AS Name, s[2] AS Age, s[3] AS City, s[4] AS State, s[5] AS event
 """
 
 PERSON_ADDRESS_CHANGES_SQL = f"""
-WITH p AS (SELECT DISTINCT ON ({_ROW_ID_SQL}) * FROM processed_records WHERE ID IS NOT NULL AND _error IS NULL),
+WITH p AS (SELECT DISTINCT ON ({_ROW_ID_SQL}) * FROM processed_records WHERE ID IS NOT NULL AND _error IS NULL
+           ORDER BY {_ROW_ID_SQL}, batch_id),
 w AS (SELECT *, lag(City) OVER o AS old_city, lag(State) OVER o AS old_state,
              row_number() OVER o AS n
       FROM p WINDOW o AS (PARTITION BY ID ORDER BY event_time, ingest_date, "partition", "offset", record_pos))

@@ -18,7 +18,7 @@ from tidewater.schemas import XML_FILES_SCHEMA
 
 def _brute_file_rows(content: bytes):
     text = content.decode("utf-8", "replace")
-    if text.startswith("﻿"):
+    if text.startswith("\ufeff"):
         text = text[1:]
     err, recs = parse_xml(text)
     if err:
@@ -78,7 +78,7 @@ def test_inventory_and_landing_report_aggregate_the_walk(spark, odd_dir):
     files_per_path, occurrences = collections.Counter(), collections.Counter()
     report = collections.defaultdict(lambda: [0, 0, 0, 0, 0])
     for p, t, n, c in zip(pdf.path, pdf.modificationTime, pdf.length, pdf.content):
-        text = c.decode("utf-8", "replace").removeprefix("﻿")
+        text = c.decode("utf-8", "replace").removeprefix("\ufeff")
         ok, records, paths = walk(text)
         key = (pd.Timestamp(t).tz_convert("UTC").date(), p.split("/")[3])
         agg = report[key]
@@ -130,3 +130,17 @@ def test_publish_then_end_to_end(spark, odd_dir):
                                    F.col("event_time")), ["ID", "event_time"])
     assert details.where(F.col("Details.Address.City").isNotNull()
                          & (F.col("Details.Address.City") != F.col("c"))).count() == 0
+
+
+def test_strict_validation_report_matches_brute_force(spark, odd_dir):
+    from tests.brute_ingest import decode_envelope
+
+    got = sorted(tuple(r) for r in files.strict_validation_report(spark, odd_dir).collect())
+    tm = pd.read_parquet(os.path.join(odd_dir, "topic_messages.parquet")).drop_duplicates(
+        ["topic", "partition", "offset"])
+    want = []
+    for r in tm.itertuples():
+        _, xml, err = decode_envelope(r.value)
+        if err is None:
+            want += [(r.topic, r.partition, r.offset, p, k, n) for p, k, n in layout_violations(xml) or []]
+    assert got == sorted(want)

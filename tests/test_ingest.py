@@ -214,3 +214,24 @@ def test_parse_runs_once_in_the_plan_and_stays_in_the_jvm(spark, sf0001):
     physical = buf.getvalue().split("== Physical Plan ==")[1]
     assert "BatchEvalPython" not in physical and "ArrowEvalPython" not in physical
     assert df.columns == RAW_COLUMNS
+
+
+def test_flatten_records_keeps_raw_text(spark, odd_dir):
+    from tests.brute_ingest import parse_xml
+
+    tm = pd.read_parquet(os.path.join(odd_dir, "topic_messages.parquet"))
+    tm = tm.drop_duplicates(["topic", "partition", "offset"])
+    want = []
+    for r in tm.itertuples():
+        _, xml, err = decode_envelope(r.value)
+        recs = []
+        if err is None:
+            err, recs = parse_xml(xml)
+        if err is not None:
+            want.append((r.topic, r.partition, r.offset, None, None, None, None, None, None, err))
+        for pos, rec in enumerate(recs):
+            id_text = rec["_attr_id"] if rec.get("_attr_id") is not None else rec.get("ID")
+            want.append((r.topic, r.partition, r.offset, pos, id_text, rec.get("Name"), rec.get("Details/Age"),
+                         rec.get("Details/Address/City"), rec.get("Details/Address/State"), None))
+    got = [tuple(r) for r in ingest.flatten_records(spark, odd_dir).collect()]
+    assert sorted(got, key=repr) == sorted(want, key=repr)

@@ -124,6 +124,19 @@ def decode_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_envelope(staged, error="_error")
 
 
+def flatten_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every Record of every distinct message as received: its position and the raw text of each field
+    (ID from the attribute when present), before casting and trimming, with the message-level error for
+    messages without records. Shows exactly what producers sent when a cast or trim looks wrong."""
+    parsed = parse_messages(all_messages(spark, data_dir))
+    out = parsed.select(
+        "topic", "partition", "offset", "record_pos",
+        F.col("rec.ID").alias("ID"), F.col("rec.Name").alias("Name"),
+        F.col("rec.Details.Age").alias("Age"), F.col("rec.Details.Address.City").alias("City"),
+        F.col("rec.Details.Address.State").alias("State"), F.col("_msg_error").alias("_error"))
+    return out.distinct()
+
+
 def quarantine_frame(documents: DataFrame) -> DataFrame:
     """Messages that cannot be fully ingested: a message-level error, or at least one bad_type record.
     Bad records are counted on each message's record array, so no shuffle is needed."""

@@ -33,12 +33,13 @@ def promotable_rows(raw: DataFrame, strict: bool = False) -> DataFrame:
 
 
 def not_yet_loaded(rows: DataFrame, processed: DataFrame | None) -> DataFrame:
-    """Rows whose row id is nowhere in ``processed``. The join includes ProcessingDate (equal for equal row
-    ids), so a partitioned Processed zone is pruned to the dates present."""
+    """Rows whose row id is nowhere in ``processed``. The join also matches ProcessingDate and ingest_date,
+    which equal row ids share, so a Processed zone partitioned by date is pruned to the dates present and
+    Parquet statistics skip row groups of other ingest days."""
     if processed is None:
         return rows
-    loaded = processed.select("ProcessingDate", *ROW_ID)
-    return rows.join(loaded, ["ProcessingDate", *ROW_ID], "left_anti")
+    keys = ["ProcessingDate", "ingest_date", *ROW_ID]
+    return rows.join(processed.select(*keys), keys, "left_anti")
 
 
 def new_raw_rows(raw: DataFrame, processed: DataFrame | None, strict: bool = False) -> DataFrame:
@@ -61,14 +62,17 @@ def append_batch(rows: DataFrame, zone: str, batch_id: int) -> None:
 
 
 def promote_once(spark: SparkSession, raw: DataFrame, zone: str, batch_id: int, strict: bool = False) -> None:
-    """One promotion run over a batch of RAW rows. The Processed side is limited to the run's dates
-    (a bounded list of days) so only those partitions are scanned."""
+    """One promotion run over a batch of RAW rows. The Processed side is limited to the run's processing
+    and ingest dates (bounded lists of days), so only those partitions and row groups are read."""
     raw = raw.persist()
     try:
-        days = [r[0] for r in raw.select(F.to_date("event_time")).distinct().collect()]
+        seen = raw.select(F.to_date("event_time").alias("d"), "ingest_date").distinct().collect()
+        days = sorted({r["d"] for r in seen if r["d"] is not None})
+        ingest_days = sorted({r["ingest_date"] for r in seen if r["ingest_date"] is not None})
         processed = read_processed(spark, zone)
         if processed is not None:
-            processed = processed.where(F.col("ProcessingDate").isin(days))
+            processed = processed.where(F.col("ProcessingDate").isin(days)
+                                        & F.col("ingest_date").isin(ingest_days))
         append_batch(new_raw_rows(raw, processed, strict), zone, batch_id)
     finally:
         raw.unpersist()

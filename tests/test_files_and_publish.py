@@ -144,3 +144,24 @@ def test_strict_validation_report_matches_brute_force(spark, odd_dir):
         if err is None:
             want += [(r.topic, r.partition, r.offset, p, k, n) for p, k, n in layout_violations(xml) or []]
     assert got == sorted(want)
+
+
+def test_schema_drift_report_aggregates_the_layout_walk(spark, odd_dir):
+    from tests.brute_ingest import decode_envelope
+
+    tm = pd.read_parquet(os.path.join(odd_dir, "topic_messages.parquet")).drop_duplicates(
+        ["topic", "partition", "offset"])
+    agg = {}
+    for r in tm.itertuples():
+        _, xml, err = decode_envelope(r.value)
+        if err is not None:
+            continue
+        ts = pd.Timestamp(r.timestamp).tz_convert("UTC").tz_localize(None)
+        for path, kind, n in layout_violations(xml) or []:
+            k = (ts.date(), path, kind)
+            m, occ, lo, hi = agg.get(k, (0, 0, ts, ts))
+            agg[k] = (m + 1, occ + n, min(lo, ts), max(hi, ts))
+    got = {(r["day"], r["path"], r["kind"]): (r["messages"], r["occurrences"], pd.Timestamp(r["first_seen"]),
+                                             pd.Timestamp(r["last_seen"]))
+           for r in files.schema_drift_report(spark, odd_dir).collect()}
+    assert got == agg

@@ -1,4 +1,4 @@
-"""Reports checked row for row against reference SQL run by DuckDB on the same tables."""
+"""Reports checked row for row against expected-result SQL run by DuckDB on the same tables."""
 
 from __future__ import annotations
 

@@ -227,7 +227,7 @@ def approx_payload_size_quantiles(spark: SparkSession, data_dir: str, accuracy:
                     "max_bytes")
 
 
-# Reference SQL (DuckDB dialect, tables as views under their names) stating what each report returns.
+# Expected-result SQL (DuckDB dialect, tables as views under their names) stating what each report returns.
 
 DISTINCT_MESSAGES_SQL = """
     SELECT DISTINCT ON (topic, "partition", "offset") * FROM topic_messages

@@ -207,7 +207,7 @@ def reconcile_raw_processed(spark: SparkSession, data_dir: str) -> DataFrame:
                       (F.col("promotable_ids") - F.col("loaded_ids")).alias("missing"), "extra")
 
 
-# Reference SQL (DuckDB dialect, tables as views under their names) stating what each report returns.
+# Expected-result SQL (DuckDB dialect, tables as views under their names) stating what each report returns.
 
 _ROW_ID_SQL = 'topic, "partition", "offset", record_pos'
 

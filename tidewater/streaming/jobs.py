@@ -153,7 +153,7 @@ def stream_dedupe_within_watermark(spark: SparkSession, data_dir: str) -> DataFr
                        "dedupe")
 
 
-# Reference SQL (DuckDB dialect, tables as views under their names): the final result of each stream.
+# Expected-result SQL (DuckDB dialect, tables as views under their names): the final result of each stream.
 
 READ_RATE_TICKS_SQL = 'SELECT "timestamp", value FROM rate_ticks'
 

@@ -38,11 +38,11 @@ def parse_document(xml: Column, schema: str = XML_PARSE_SCHEMA) -> Column:
     return F.from_xml(xml, schema, XML_OPTIONS)
 
 
-def document_error(doc: Column) -> Column:
-    """``bad_xml`` for documents that are not well-formed, ``no_records`` for ones without a Record."""
+def document_error(doc: Column, records: str = "Record") -> Column:
+    """``bad_xml`` for documents that are not well-formed, ``no_records`` for ones without a record."""
     return (F.when(doc.isNull(), F.lit(None).cast("string"))
             .when(doc["_corrupt_record"].isNotNull(), F.lit(BAD_XML))
-            .when(F.coalesce(F.size(doc["Record"]), F.lit(-1)) < 1, F.lit(NO_RECORDS)))
+            .when(F.coalesce(F.size(doc[records]), F.lit(-1)) < 1, F.lit(NO_RECORDS)))
 
 
 def strip_xml_space(text: Column) -> Column:
@@ -65,7 +65,8 @@ def trim_spaces(text: Column) -> Column:
     return F.btrim(text, F.lit(" "))
 
 
-def explode_records(df: DataFrame, doc_col: str = "doc", error_col: str = "_msg_error") -> DataFrame:
+def explode_records(df: DataFrame, doc_col: str = "doc", error_col: str = "_msg_error",
+                    records: str = "Record") -> DataFrame:
     """One row per Record of the parsed document, ``record_pos`` its 0-based position.
 
     A message with an error (``error_col``), a broken document or no records keeps one row, with
@@ -73,10 +74,10 @@ def explode_records(df: DataFrame, doc_col: str = "doc", error_col: str = "_msg_
     evaluation in the plan.
     """
     doc = F.col(doc_col)
-    msg_error = F.coalesce(F.col(error_col), document_error(doc))
+    msg_error = F.coalesce(F.col(error_col), document_error(doc, records))
     staged = df.withColumn(error_col, msg_error)
-    records = F.when(F.col(error_col).isNull(), doc["Record"])
-    return (staged.select("*", F.posexplode_outer(records).alias("record_pos", "rec"))
+    items = F.when(F.col(error_col).isNull(), doc[records])
+    return (staged.select("*", F.posexplode_outer(items).alias("record_pos", "rec"))
             .withColumn("record_pos", F.col("record_pos").cast("int")))
 
 

@@ -41,15 +41,24 @@ def distinct_stream_messages(messages: DataFrame, delay: str = "1 hour") -> Data
     return messages.withWatermark("timestamp", delay).dropDuplicatesWithinWatermark(MESSAGE_ID)
 
 
-def tumbling_counts(messages: DataFrame, size: str = "10 minutes", delay: str = "1 hour") -> DataFrame:
-    """Messages, distinct keys and NULL values per tumbling event-time window."""
+def tumbling_key_counts(messages: DataFrame, size: str = "10 minutes", delay: str = "1 hour") -> DataFrame:
+    """Messages and NULL values per tumbling event-time window and key (NULL key its own group).
+
+    Counting per (window, key) keeps every aggregation group small however many keys a window holds;
+    :func:`window_totals` rolls the rows up to one per window."""
     m = distinct_stream_messages(messages, delay)
-    return m.groupBy(F.window("timestamp", size).alias("w")).agg(
+    return m.groupBy(F.window("timestamp", size).alias("w"), "key").agg(
         F.count(F.lit(1)).alias("messages"),
-        F.size(F.collect_set("key")).cast("long").alias("keys"),
         F.count_if(F.col("value").isNull()).alias("null_values"),
-    ).select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-             "messages", "keys", "null_values")
+    ).select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "key",
+             "messages", "null_values")
+
+
+def window_totals(per_key: DataFrame) -> DataFrame:
+    """Per window: messages, distinct non-NULL keys and NULL values, from per-(window, key) rows."""
+    return per_key.groupBy("window_start", "window_end").agg(
+        F.sum("messages").alias("messages"), F.count("key").alias("keys"),
+        F.sum("null_values").alias("null_values"))
 
 
 def sliding_key_counts_stream(messages: DataFrame, size: str = "1 hour", slide: str = "15 minutes",
@@ -113,8 +122,9 @@ def fan_out_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tumbling_message_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten-minute message counts over the topic stream with a one-hour watermark."""
-    return _run_changelog(spark, tumbling_counts(read_file_topic(spark, data_dir)), "tumbling",
-                          ["window_start"])
+    per_key = _run_changelog(spark, tumbling_key_counts(read_file_topic(spark, data_dir)), "tumbling",
+                             ["window_start", "key"])
+    return window_totals(per_key)
 
 
 def sliding_key_counts(spark: SparkSession, data_dir: str) -> DataFrame:

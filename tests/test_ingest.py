@@ -181,7 +181,6 @@ def test_bad_value_counts_match_brute_force(spark, odd_dir):
 
 def test_restart_reads_each_message_once(spark, sf0001):
     """Half the topic, then the rest, then nothing new, all on one checkpoint."""
-    from tidewater.sources.topics import read_file_topic
     from tidewater.streaming.runner import run_available
 
     topic = spark.read.parquet(os.path.join(sf0001, "topic_messages.parquet"))

@@ -5,7 +5,6 @@ restarted on its checkpoint without losing or repeating rows, and failures raise
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tidewater.plans.ingest import start_ingest
 from tidewater.plans.promote import start_promotion

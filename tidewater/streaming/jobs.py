@@ -1,7 +1,8 @@
 """Streaming jobs over the topic, the RAW zone and the rate source.
 
-Each job is a streaming plan plus a checkpointed sink. The registered functions run the plan once with
-``availableNow`` over a file-backed copy of the input and return the sink's final contents.
+Each job is a streaming plan plus a checkpointed sink. The registered functions run the plan with
+``availableNow`` over a file-backed copy of the input and return the sink's final contents; aggregations
+run in append mode, so state is dropped as soon as the watermark passes a window or session.
 """
 
 from __future__ import annotations
@@ -13,10 +14,11 @@ from tidewater.schemas import MESSAGE_ID, RATE_SCHEMA, RAW_SCHEMA, TOPIC_SCHEMA
 from tidewater.session import run_dir
 from tidewater.sources.tables import stream_table
 from tidewater.sources.topics import read_file_topic
-from tidewater.streaming.runner import run_available
-from tidewater.streaming.sinks import changelog_writer, read_latest, snapshot_writer
+from tidewater.streaming.runner import END_OF_INPUT, run_append_to_end, run_available
 
 TOPIC_COLUMNS = [f.name for f in TOPIC_SCHEMA.fields]
+# Key of the end-of-input marker message; its own window never closes, so it is never in the output.
+END_KEY = b"\x00end-of-input"
 
 
 def read_rate(spark: SparkSession, rows_per_second: int = 1, micro_batch: bool = False) -> DataFrame:
@@ -94,14 +96,6 @@ def drop_redeliveries(messages: DataFrame, delay: str = "1 hour") -> DataFrame:
             .dropDuplicatesWithinWatermark(["key", "_digest", "timestamp"]).drop("_digest"))
 
 
-def _run_changelog(spark: SparkSession, plan: DataFrame, purpose: str, keys: list[str]) -> DataFrame:
-    base = run_dir(spark, purpose)
-    writer = (plan.writeStream.outputMode("update").foreachBatch(changelog_writer(f"{base}/out"))
-              .option("checkpointLocation", f"{base}/_checkpoint"))
-    run_available(writer, purpose)
-    return read_latest(spark, f"{base}/out", keys)
-
-
 def _run_append(spark: SparkSession, plan: DataFrame, purpose: str) -> DataFrame:
     base = run_dir(spark, purpose)
     writer = (plan.writeStream.outputMode("append").format("parquet").option("path", f"{base}/out")
@@ -110,6 +104,14 @@ def _run_append(spark: SparkSession, plan: DataFrame, purpose: str) -> DataFrame
     return spark.read.schema(plan.schema).parquet(f"{base}/out")
 
 
+def _topic_to_end(spark: SparkSession, data_dir: str, build, purpose: str) -> DataFrame:
+    """Run ``build`` over the topic stream in append mode until every window is final."""
+    marker = {"key": END_KEY, "value": None, "topic": None, "partition": None, "offset": None,
+              "timestamp": END_OF_INPUT, "timestampType": None}
+    return run_append_to_end(spark, read_file_topic(spark, data_dir), TOPIC_SCHEMA, marker, build,
+                             run_dir(spark, purpose), purpose)
+
+
 def read_rate_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rate-source tick table, read as a counter stream into a checkpointed sink."""
     return _run_append(spark, stream_table(spark, data_dir, "rate_ticks", RATE_SCHEMA), "rate-ticks")
@@ -121,40 +123,27 @@ def fan_out_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tumbling_message_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ten-minute message counts over the topic stream with a one-hour watermark."""
-    per_key = _run_changelog(spark, tumbling_key_counts(read_file_topic(spark, data_dir)), "tumbling",
-                             ["window_start", "key"])
-    return window_totals(per_key)
+    """Ten-minute message counts over the topic stream with a one-hour watermark, in append mode."""
+    return window_totals(_topic_to_end(spark, data_dir, tumbling_key_counts, "tumbling"))
 
 
 def sliding_key_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per-key message counts in one-hour windows sliding every fifteen minutes."""
-    return _run_changelog(spark, sliding_key_counts_stream(read_file_topic(spark, data_dir)), "sliding",
-                          ["window_start", "key"])
-
-
-def _run_complete(spark: SparkSession, plan: DataFrame, purpose: str) -> DataFrame:
-    base = run_dir(spark, purpose)
-    writer = (plan.writeStream.outputMode("complete").foreachBatch(snapshot_writer(f"{base}/out"))
-              .option("checkpointLocation", f"{base}/_checkpoint"))
-    run_available(writer, purpose)
-    return spark.read.schema(plan.schema).parquet(f"{base}/out")
+    """Per-key message counts in one-hour windows sliding every fifteen minutes, in append mode."""
+    return _topic_to_end(spark, data_dir, sliding_key_counts_stream, "sliding")
 
 
 def source_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Activity sessions per producer key, split by thirty minutes of silence.
-
-    Session windows cannot run in update mode. This bounded run uses complete mode so sessions still
-    open at the end of the input are reported too; an open-ended job should write
-    :func:`key_sessions` in append mode, which emits each session once it closes and evicts its state.
-    """
-    return _run_complete(spark, key_sessions(read_file_topic(spark, data_dir)), "sessions")
+    """Activity sessions per producer key, split by thirty minutes of silence, in append mode: each
+    session is written once it closes and its state is dropped."""
+    return _topic_to_end(spark, data_dir, key_sessions, "sessions")
 
 
 def streaming_error_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly RAW row counts per error kind, reading the RAW zone as a file stream."""
+    """Hourly RAW row counts per error kind, reading the RAW zone as a file stream, in append mode."""
     raw = stream_table(spark, data_dir, "raw_records", RAW_SCHEMA)
-    return _run_changelog(spark, hourly_error_counts(raw), "raw-errors", ["window_start", "_error"])
+    marker = {f.name: None for f in RAW_SCHEMA.fields} | {"event_time": END_OF_INPUT}
+    return run_append_to_end(spark, raw, RAW_SCHEMA, marker, hourly_error_counts,
+                             run_dir(spark, "raw-errors"), "raw-errors")
 
 
 def stream_dedupe_within_watermark(spark: SparkSession, data_dir: str) -> DataFrame:

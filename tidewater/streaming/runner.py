@@ -7,7 +7,12 @@ one stopped. Failures raise instead of ending quietly.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from datetime import datetime, timezone
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
 
 def run_available(writer: DataStreamWriter, name: str | None = None) -> StreamingQuery:
@@ -23,3 +28,32 @@ def progress_offsets(query: StreamingQuery) -> list[dict]:
     """End offsets each source reached in the query's recent micro-batches, oldest first."""
     return [{"batchId": p["batchId"], "sources": [s.get("endOffset") for s in p["sources"]]}
             for p in query.recentProgress]
+
+
+# Far-future event time of the end-of-input marker: past every real event, inside Spark's timestamp range.
+END_OF_INPUT = datetime(9000, 1, 1, tzinfo=timezone.utc)
+
+
+def run_append_to_end(spark: SparkSession, source: DataFrame, schema: StructType, marker: dict,
+                      build: Callable[[DataFrame], DataFrame], base: str, name: str | None = None) -> DataFrame:
+    """Run an event-time aggregation over a bounded stream in append mode and return every final row.
+
+    Append mode emits a window or session once the watermark passes it and then drops its state, so
+    state stays bounded; but the last windows of a bounded input would wait for later data forever. After
+    the input is consumed, one marker row (``marker``, with a far-future event time) is fed through a
+    second file source on the same checkpoint: the watermark moves past every real window, which are all
+    emitted, while the marker's own window stays open and never appears in the output.
+    """
+    marker_dir = f"{base}/_end_marker"
+    spark.createDataFrame([], schema).write.parquet(f"{marker_dir}/empty")
+    stream = source.unionByName(spark.readStream.schema(schema).parquet(f"{marker_dir}/*"))
+    plan = build(stream)
+
+    def writer() -> DataStreamWriter:
+        return (plan.writeStream.outputMode("append").format("parquet").option("path", f"{base}/out")
+                .option("checkpointLocation", f"{base}/_checkpoint"))
+
+    run_available(writer(), name)
+    spark.createDataFrame([marker], schema).write.parquet(f"{marker_dir}/end")
+    run_available(writer(), name)
+    return spark.read.schema(plan.schema).parquet(f"{base}/out")

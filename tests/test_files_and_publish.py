@@ -51,7 +51,9 @@ def test_load_new_files_is_incremental_and_repeatable(spark, odd_dir, tmp_path):
 
 def test_bom_and_empty_files(spark):
     # Made-up landed files: one with a byte-order mark, one empty, one truncated.
-    rows = [("landing/people/2026-04-24/a/1.xml", dt.datetime(2026, 4, 24), 0, b"\xef\xbb\xbf<Root><Record><ID>1</ID></Record></Root>"),
+    bom = b"\xef\xbb\xbf"
+    day = dt.datetime(2026, 4, 24)
+    rows = [("landing/people/2026-04-24/a/1.xml", day, 0, bom + b"<Root><Record><ID>1</ID></Record></Root>"),
             ("landing/people/2026-04-24/a/2.xml", dt.datetime(2026, 4, 24), 0, b""),
             ("landing/people/2026-04-24/a/3.xml", dt.datetime(2026, 4, 24), 0, b"<Root><Record>")]
     df = spark.createDataFrame(rows, XML_FILES_SCHEMA)

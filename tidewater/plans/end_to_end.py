@@ -19,12 +19,12 @@ from tidewater.streaming.runner import run_available
 def run_pipeline(spark: SparkSession, feed: DataFrame, base: str) -> str:
     """Run publish -> ingest -> promote once over everything available; returns the Processed zone."""
     topic, raw, processed = f"{base}/topic", f"{base}/raw", f"{base}/processed"
-    run_available(start_publish(feed, f"{base}/_checkpoints/publish", topic_path=topic), "publish")
+    run_available(start_publish(feed, f"{base}/_checkpoints/publish", topic_path=topic), "publish", spark=spark)
     run_available(start_ingest(read_file_topic_dir(spark, topic), raw, f"{base}/_checkpoints/ingest"),
-                  "ingest")
+                  "ingest", spark=spark)
     raw_stream = spark.readStream.schema(RAW_SCHEMA).parquet(raw)
     writer, _ = start_promotion(spark, raw_stream, processed, f"{base}/_checkpoints/promote")
-    run_available(writer, "promote")
+    run_available(writer, "promote", spark=spark)
     return processed
 
 

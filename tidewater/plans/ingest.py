@@ -106,7 +106,7 @@ def ingest_topic_to_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the file-backed topic from its earliest message into a new RAW zone and return the zone."""
     base = run_dir(spark, "ingest")
     writer = start_ingest(read_file_topic(spark, data_dir), f"{base}/raw", f"{base}/_checkpoints/ingest")
-    run_available(writer, "raw-ingest")
+    run_available(writer, "raw-ingest", spark=spark)
     return read_raw(spark, f"{base}/raw")
 
 

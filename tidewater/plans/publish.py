@@ -40,7 +40,7 @@ def publish_person_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the person feed as a stream onto a new file-backed topic and return the messages."""
     base = run_dir(spark, "publish")
     feed = stream_table(spark, data_dir, "person_feed", PERSON_FEED_SCHEMA)
-    run_available(start_publish(feed, f"{base}/_checkpoint", topic_path=f"{base}/topic"), "publish")
+    run_available(start_publish(feed, f"{base}/_checkpoint", topic_path=f"{base}/topic"), "publish", spark=spark)
     return spark.read.parquet(f"{base}/topic/*").select(*PUBLISHED_COLUMNS)
 
 

@@ -300,7 +300,10 @@ SELECT r.ingest_date, r.raw_rows, coalesce(d.promotable_ids, 0) AS promotable_id
 FROM r LEFT JOIN d USING (ingest_date)
 """
 
-NULL_FIELD_PROFILE_SQL = """
+# Unicode white space (the characters with the White_Space property), as a regular-expression class.
+_UNICODE_SPACE = "[\\s\\x{0b}\\x{85}\\x{a0}\\x{1680}\\x{2000}-\\x{200a}\\x{2028}\\x{2029}\\x{202f}\\x{205f}\\x{3000}]"
+
+NULL_FIELD_PROFILE_SQL = f"""
 WITH f AS (
     SELECT 'ID' AS field, NULL::VARCHAR AS s, ID IS NULL AS is_null, FALSE AS is_text FROM raw_records
     UNION ALL SELECT 'Name', Name, Name IS NULL, TRUE FROM raw_records
@@ -312,7 +315,7 @@ WITH f AS (
     UNION ALL SELECT 'Details.Address.State', Details.Address.State, Details.Address.State IS NULL, TRUE
               FROM raw_records)
 SELECT field, count(*) AS rows, count(*) FILTER (WHERE is_null) AS nulls,
-       count(*) FILTER (WHERE is_text AND regexp_full_match(s, '[\\s\\x{85}\\x{a0}\\x{1680}\\x{2000}-\\x{200a}\\x{2028}\\x{2029}\\x{202f}\\x{205f}\\x{3000}\\x{0b}]*')) AS blanks,
+       count(*) FILTER (WHERE is_text AND regexp_full_match(s, '{_UNICODE_SPACE}*')) AS blanks,
        count(*) FILTER (WHERE is_text AND regexp_matches(s, '^[ \\t\\n\\r]|[ \\t\\n\\r]$')) AS padded,
        CAST(max(length(s)) AS INTEGER) AS max_chars
 FROM f GROUP BY field

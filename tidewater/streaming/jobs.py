@@ -100,7 +100,7 @@ def _run_append(spark: SparkSession, plan: DataFrame, purpose: str) -> DataFrame
     base = run_dir(spark, purpose)
     writer = (plan.writeStream.outputMode("append").format("parquet").option("path", f"{base}/out")
               .option("checkpointLocation", f"{base}/_checkpoint"))
-    run_available(writer, purpose)
+    run_available(writer, purpose, spark=spark)
     return spark.read.schema(plan.schema).parquet(f"{base}/out")
 
 

@@ -15,11 +15,34 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 
-def run_available(writer: DataStreamWriter, name: str | None = None) -> StreamingQuery:
+def state_partitions(spark: SparkSession) -> int:
+    """Partitions for a new stream's shuffles and state: one per core of the cluster."""
+    return max(1, spark.sparkContext.defaultParallelism)
+
+
+def start_stream(writer: DataStreamWriter, spark: SparkSession | None = None,
+                 partitions: int | None = None) -> StreamingQuery:
+    """Start ``writer``. A stream fixes its shuffle and state partitioning when its checkpoint is created,
+    from the session it starts in; with ``spark`` given, it starts with ``partitions`` (default: the
+    cluster's cores) and the session's own setting is restored afterwards. A checkpoint that already
+    exists keeps the partitioning it was created with."""
+    if spark is None:
+        return writer.start()
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(partitions or state_partitions(spark)))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(key, before)
+
+
+def run_available(writer: DataStreamWriter, name: str | None = None, spark: SparkSession | None = None,
+                  partitions: int | None = None) -> StreamingQuery:
     """Start ``writer`` with an availableNow trigger and block until it has caught up."""
     if name:
         writer = writer.queryName(name)
-    query = writer.trigger(availableNow=True).start()
+    query = start_stream(writer.trigger(availableNow=True), spark, partitions)
     query.awaitTermination()
     return query
 
@@ -53,7 +76,7 @@ def run_append_to_end(spark: SparkSession, source: DataFrame, schema: StructType
         return (plan.writeStream.outputMode("append").format("parquet").option("path", f"{base}/out")
                 .option("checkpointLocation", f"{base}/_checkpoint"))
 
-    run_available(writer(), name)
+    run_available(writer(), name, spark)
     spark.createDataFrame([marker], schema).write.parquet(f"{marker_dir}/end")
-    run_available(writer(), name)
+    run_available(writer(), name, spark)
     return spark.read.schema(plan.schema).parquet(f"{base}/out")

@@ -158,3 +158,21 @@ def test_block_scans_match_plain_windows(spark):
         assert {r["o"]: r["m"] for r in blocked if r["g"] == g} == want_max
         assert {r["o"]: (r["p"], r["p_exists"]) for r in prev if r["g"] == g} == want_prev
     assert time_block(F.lit(dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)), 3600) is not None
+
+
+def test_zone_schema_check_raises_with_every_path(spark, odd_dir, tmp_path):
+    from tidewater.plans.maintenance import check_zone_schema
+
+    raw = spark.read.parquet(os.path.join(odd_dir, "raw_records.parquet"))
+    broken = raw.withColumn("ID", F.col("ID").cast("string")).drop("State").withColumn(
+        "Details", F.struct(F.col("Details.Age").alias("Age")))
+    broken.write.parquet(str(tmp_path / "raw_records.parquet"))
+    spark.read.parquet(os.path.join(odd_dir, "processed_records.parquet")).write.parquet(
+        str(tmp_path / "processed_records.parquet"))
+    with pytest.raises(SchemaMismatch) as err:
+        check_zone_schema(spark, str(tmp_path))
+    text = str(err.value)
+    for path in ("raw_records: ID", "raw_records: State", "raw_records: Details.Address.City"):
+        assert path in text
+    assert "processed_records" not in text
+    assert check_zone_schema(spark, odd_dir).count() == 0

@@ -71,9 +71,3 @@ def assert_schema(df: DataFrame, expected: T.StructType) -> DataFrame:
 def empty_like(df: DataFrame) -> DataFrame:
     """No rows and exactly ``df``'s schema; the optimizer folds it to an empty relation without a scan."""
     return df.where(F.lit(False))
-
-
-def mismatch_frame(spark, zone: str, df: DataFrame, expected: T.StructType) -> DataFrame:
-    """The mismatches of one zone's frame as rows (zone, path, expected, found)."""
-    rows = [(zone, p, e, f) for p, e, f in schema_mismatches(df.schema, expected)]
-    return spark.createDataFrame(rows, "zone string, path string, expected string, found string")

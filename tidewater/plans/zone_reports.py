@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tidewater.operators.ordered import previous_value, time_block
 from tidewater.schemas import BAD_TYPE, ROW_ID
+from tidewater.session import run_dir
 from tidewater.sources.tables import read_table
 
 UNICODE_BLANK = r"(?U)^\s*$"
@@ -172,7 +173,12 @@ def person_state_as_of(spark: SparkSession, data_dir: str,
 
 def person_address_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each time a person's (City, State) differs from their previous Processed record."""
-    rows = first_load(_current_rows(_processed(spark, data_dir)), ["ID", "City", "State", *HISTORY_ORDER])
+    history = first_load(_current_rows(_processed(spark, data_dir)), ["ID", "City", "State", *HISTORY_ORDER])
+    # The block scan reads its input twice (rows and per-block summary): the de-duplicated history is
+    # written once to the run folder and both read it, which also cuts the lineage.
+    path = f"{run_dir(spark, 'address-history')}/rows"
+    history.write.parquet(path)
+    rows = spark.read.parquet(path)
     place = F.struct("City", "State")
     prev = previous_value(rows, ["ID"], HISTORY_ORDER, place, time_block(F.col("event_time"), 86400), "prev")
     changed = prev.where(F.col("prev_exists") & ~F.col("prev").eqNullSafe(place))

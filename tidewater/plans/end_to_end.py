@@ -7,9 +7,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidewater.plans.ingest import start_ingest
+from tidewater.plans.maintenance import read_raw_zone
 from tidewater.plans.promote import start_promotion
 from tidewater.plans.publish import start_publish
-from tidewater.schemas import PERSON_FEED_SCHEMA, PROCESSED_SCHEMA, PROMOTED_COLUMNS, RAW_SCHEMA
+from tidewater.schemas import PERSON_FEED_SCHEMA, PROCESSED_SCHEMA, PROMOTED_COLUMNS
 from tidewater.session import run_dir
 from tidewater.sources.tables import stream_table
 from tidewater.sources.topics import read_file_topic_dir
@@ -22,7 +23,7 @@ def run_pipeline(spark: SparkSession, feed: DataFrame, base: str) -> str:
     run_available(start_publish(feed, f"{base}/_checkpoints/publish", topic_path=topic), "publish", spark=spark)
     run_available(start_ingest(read_file_topic_dir(spark, topic), raw, f"{base}/_checkpoints/ingest"),
                   "ingest", spark=spark)
-    raw_stream = spark.readStream.schema(RAW_SCHEMA).parquet(raw)
+    raw_stream = read_raw_zone(spark, raw, stream=True)
     writer, _ = start_promotion(spark, raw_stream, processed, f"{base}/_checkpoints/promote")
     run_available(writer, "promote", spark=spark)
     return processed

@@ -40,13 +40,17 @@ def test_load_xml_files_matches_brute_force(spark, odd_dir):
 def test_load_new_files_is_incremental_and_repeatable(spark, odd_dir, tmp_path):
     table = spark.read.parquet(os.path.join(odd_dir, "xml_files.parquet"))
     t = dt.datetime(2026, 4, 28, tzinfo=dt.timezone.utc)
-    log = str(tmp_path / "log")
-    first = files.load_new_files(spark, table, str(tmp_path / "r1"), log, t)
-    again = files.load_new_files(spark, table, str(tmp_path / "r2"), log, t)
-    assert again.count() == 0
+    out = str(tmp_path / "records")
+    first = files.load_new_files(spark, table, out, t)
+    assert first.count() > 0
+    assert files.load_new_files(spark, table, out, t).count() == 0
     older = files.file_records(table.where(F.col("modificationTime") <= F.lit(t)))
-    assert first.unionByName(older).exceptAll(files.load_xml_files(spark, odd_dir)).count() == 0
-    assert first.count() + older.count() == files.load_xml_files(spark, odd_dir).count()
+    everything = files.load_xml_files(spark, odd_dir)
+    assert first.unionByName(older).exceptAll(everything).count() == 0
+    assert everything.exceptAll(first.unionByName(older)).count() == 0
+    # An earlier cut-off afterwards loads exactly the files not loaded yet.
+    rest = files.load_new_files(spark, table, out, dt.datetime(2000, 1, 1, tzinfo=dt.timezone.utc))
+    assert rest.exceptAll(older).count() == 0 and older.exceptAll(rest).count() == 0
 
 
 def test_bom_and_empty_files(spark):

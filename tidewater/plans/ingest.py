@@ -73,14 +73,14 @@ def drop_message_copies(messages: DataFrame, window: str = "1 hour") -> DataFram
     """Drop repeated deliveries of one message (same topic, partition, offset).
 
     On a stream the de-duplication state is kept for ``window`` of processing time, so it stays bounded
-    and no message is ever dropped as late; on a batch it is a plain ``dropDuplicates``.
+    and no message is ever dropped as late; on a batch, where copies are exact, a hash ``distinct``.
     """
     if messages.isStreaming:
         return (messages.withColumn("_seen_at", F.current_timestamp())
                 .withWatermark("_seen_at", window)
                 .dropDuplicatesWithinWatermark(MESSAGE_ID)
                 .drop("_seen_at"))
-    return messages.dropDuplicates(MESSAGE_ID)
+    return messages.distinct()
 
 
 def start_ingest(messages: DataFrame, raw_path: str, checkpoint: str, drop_copies: bool = True):

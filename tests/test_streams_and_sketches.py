@@ -176,3 +176,20 @@ def test_zone_schema_check_raises_with_every_path(spark, odd_dir, tmp_path):
         assert path in text
     assert "processed_records" not in text
     assert check_zone_schema(spark, odd_dir).count() == 0
+
+
+def test_streams_start_with_core_sized_state_and_restore_the_session(spark, tmp_path):
+    import json as _json
+
+    schema = T.StructType([T.StructField("k", T.IntegerType()), T.StructField("ts", T.TimestampType())])
+    spark.createDataFrame([(1, _at(10)), (1, _at(10))], schema).write.parquet(str(tmp_path / "in" / "a"))
+    stream = spark.readStream.schema(schema).parquet(str(tmp_path / "in" / "*"))
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    out = stream.withWatermark("ts", "1 hour").dropDuplicatesWithinWatermark(["k"])
+    run_available(out.writeStream.format("parquet").option("path", str(tmp_path / "out"))
+                  .option("checkpointLocation", str(tmp_path / "ck")), spark=spark, partitions=3)
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+    lines = (tmp_path / "ck" / "offsets" / "0").read_text().splitlines()
+    conf = _json.loads(lines[1])["conf"]
+    assert conf["spark.sql.shuffle.partitions"] == "3"
+    assert spark.read.parquet(str(tmp_path / "out")).count() == 1

@@ -171,3 +171,9 @@ def test_schema_drift_report_aggregates_the_layout_walk(spark, odd_dir):
                                              pd.Timestamp(r["last_seen"]))
            for r in files.schema_drift_report(spark, odd_dir).collect()}
     assert got == agg
+
+
+def test_landed_files_stream_equals_batch_load(spark, odd_dir):
+    streamed = files.ingest_landed_files(spark, odd_dir).drop("ingest_date")
+    batch = files.load_xml_files(spark, odd_dir)
+    assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0

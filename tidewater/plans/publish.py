@@ -10,7 +10,7 @@ from tidewater.functions.payloads import (encode_envelope, encode_person_xml, pa
 from tidewater.functions.records import explode_records, int_or_flag, parse_document
 from tidewater.schemas import PERSON_FEED_SCHEMA, TOPIC
 from tidewater.session import run_dir
-from tidewater.sources.tables import read_table, stream_table
+from tidewater.sources.tables import read_table, spread, stream_table
 from tidewater.sources.topics import file_topic_writer, write_topic
 from tidewater.streaming.runner import run_available
 
@@ -40,7 +40,8 @@ def publish_person_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the person feed as a stream onto a new file-backed topic and return the messages."""
     base = run_dir(spark, "publish")
     feed = stream_table(spark, data_dir, "person_feed", PERSON_FEED_SCHEMA)
-    run_available(start_publish(feed, f"{base}/_checkpoint", topic_path=f"{base}/topic"), "publish", spark=spark)
+    writer = start_publish(feed, f"{base}/_checkpoint", topic_path=f"{base}/topic")
+    run_available(writer, "publish", spark=spark)
     return spark.read.parquet(f"{base}/topic/*").select(*PUBLISHED_COLUMNS)
 
 
@@ -58,7 +59,7 @@ def decode_person_messages(messages: DataFrame, keep: list[str]) -> DataFrame:
 
 def round_trip_person_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode each person row as a message and decode it again; the result equals the feed."""
-    feed = read_table(spark, data_dir, "person_feed")
+    feed = spread(read_table(spark, data_dir, "person_feed"))
     messages = publish_frame(feed).select(
         "value", F.col("timestamp").alias("event_time"), F.decode("key", "UTF-8").alias("source"))
     return decode_person_messages(messages, ["event_time", "source"]).select(

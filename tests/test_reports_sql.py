@@ -14,6 +14,7 @@ CASES = [
     (t.offset_gap_report, t.OFFSET_GAP_REPORT_SQL),
     (t.key_partition_spread, t.KEY_PARTITION_SPREAD_SQL),
     (t.top_message_keys, t.TOP_MESSAGE_KEYS_SQL),
+    (t.key_share_by_hour, t.KEY_SHARE_BY_HOUR_SQL),
     (t.messages_per_key_daily, t.MESSAGES_PER_KEY_DAILY_SQL),
     (t.redelivered_messages, t.REDELIVERED_MESSAGES_SQL),
     (t.resume_ingest_from_commits, t.RESUME_INGEST_FROM_COMMITS_SQL),

@@ -227,6 +227,18 @@ def approx_payload_size_quantiles(spark: SparkSession, data_dir: str, accuracy:
                     "max_bytes")
 
 
+def key_share_by_hour(spark: SparkSession, data_dir: str, hot_share: float = 0.05) -> DataFrame:
+    """Per UTC hour of message time and producer key: messages and their share of the hour's messages
+    (NULL keys count in the total), with ``hot`` set at ``hot_share`` or more: the keys that need salting
+    in stages partitioned by key. The per-hour totals have one row per hour and are broadcast."""
+    m = _messages(spark, data_dir, "key", F.date_trunc("hour", "timestamp").alias("hour"))
+    totals = m.groupBy("hour").agg(F.count(F.lit(1)).alias("_total"))
+    per_key = m.where(F.col("key").isNotNull()).groupBy("hour", "key").agg(F.count(F.lit(1)).alias("messages"))
+    share = F.col("messages") / F.col("_total")
+    return per_key.join(F.broadcast(totals), "hour").select(
+        "hour", "key", "messages", share.alias("share"), (share >= F.lit(hot_share)).alias("hot"))
+
+
 # Expected-result SQL (DuckDB dialect, tables as views under their names) stating what each report returns.
 
 DISTINCT_MESSAGES_SQL = """
@@ -338,3 +350,12 @@ WITH m AS ({DISTINCT_MESSAGES_SQL})
 SELECT key, CAST(count(*) AS DOUBLE) AS messages_estimate FROM m WHERE key IS NOT NULL GROUP BY key
 HAVING count(*) >= 0.05 * (SELECT count(*) FROM m)
 """
+
+KEY_SHARE_BY_HOUR_SQL = f"""
+WITH m AS ({DISTINCT_MESSAGES_SQL}),
+h AS (SELECT date_trunc('hour', "timestamp") AS hour, key FROM m),
+t AS (SELECT hour, count(*) AS total FROM h GROUP BY hour),
+k AS (SELECT hour, key, count(*) AS messages FROM h WHERE key IS NOT NULL GROUP BY hour, key)
+SELECT k.hour, k.key, k.messages, k.messages / t.total AS share, k.messages / t.total >= 0.05 AS hot
+FROM k JOIN t USING (hour)
+"""

@@ -80,3 +80,25 @@ def test_generated_documents_match_brute_force(spark, docs):
             want[(i, row["record_pos"])] = (row["ID"], row["Name"], row["Details"], row["Age"], row["City"],
                                            row["State"], row["_error"], row["_payload"])
     assert got == want
+
+
+PERSON = st.tuples(st.one_of(st.none(), st.integers(-(2 ** 31), 2 ** 31 - 1)), st.one_of(st.none(), TEXT),
+                   st.one_of(st.none(), st.integers(-(2 ** 31), 2 ** 31 - 1)), st.one_of(st.none(), TEXT),
+                   st.one_of(st.none(), TEXT))
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture,
+                                                                 HealthCheck.too_slow])
+@given(people=st.lists(PERSON, min_size=1, max_size=40))
+def test_generated_people_round_trip(spark, people):
+    from tidewater.plans.publish import decode_person_messages, publish_frame
+    from tidewater.schemas import PERSON_FEED_SCHEMA
+
+    t0 = dt.datetime(2026, 4, 24, tzinfo=dt.timezone.utc)
+    # Carriage returns are normalised to line feeds by any XML parser unless escaped; the encoder escapes
+    # them, so they are kept in the generated values.
+    feed = spark.createDataFrame([(*p, t0, f"src-{i}") for i, p in enumerate(people)], PERSON_FEED_SCHEMA)
+    messages = publish_frame(feed).selectExpr("value", "timestamp AS event_time",
+                                              "CAST(key AS STRING) AS source")
+    back = decode_person_messages(messages, ["event_time", "source"]).select(*feed.columns)
+    assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, feed.collect()), key=repr)

@@ -64,3 +64,7 @@ def round_trip_person_feed(spark: SparkSession, data_dir: str) -> DataFrame:
         "value", F.col("timestamp").alias("event_time"), F.decode("key", "UTF-8").alias("source"))
     return decode_person_messages(messages, ["event_time", "source"]).select(
         "ID", "Name", "Age", "City", "State", "event_time", "source")
+
+
+# Expected-result SQL (DuckDB dialect, tables as views under their names): the round trip gives the feed.
+ROUND_TRIP_PERSON_FEED_SQL = "SELECT ID, Name, Age, City, State, event_time, source FROM person_feed"

@@ -193,3 +193,16 @@ def test_streams_start_with_core_sized_state_and_restore_the_session(spark, tmp_
     conf = _json.loads(lines[1])["conf"]
     assert conf["spark.sql.shuffle.partitions"] == "3"
     assert spark.read.parquet(str(tmp_path / "out")).count() == 1
+
+
+def test_starting_offsets_follow_the_latest_commits(spark, odd_dir):
+    import json as _json
+
+    commits = spark.read.parquet(os.path.join(odd_dir, "offset_commits.parquet"))
+    got = _json.loads(t.starting_offsets_json(commits))
+    pdf = pd.read_parquet(os.path.join(odd_dir, "offset_commits.parquet"))
+    pdf = pdf[pdf.query_name == "raw-ingest"].sort_values(["committed_at", "commit_id"])
+    want = {}
+    for r in pdf.itertuples():
+        want.setdefault(r.topic, {})[str(r.partition)] = int(r.next_offset)
+    assert got == want

@@ -25,7 +25,7 @@ def _ingest(spark, a):
     from tidewater.sources.topics import read_file_topic_dir, read_topic
 
     if a.servers:
-        messages = read_topic(spark, a.servers, a.topic, max_offsets_per_trigger=a.max_messages)
+        messages = read_topic(spark, a.servers, a.topic, a.starting_offsets, a.max_messages)
     else:
         messages = read_file_topic_dir(spark, a.topic_path)
     run_available(start_ingest(messages, a.raw, a.checkpoint, drop_copies=not a.servers), "raw-ingest", spark)
@@ -80,6 +80,9 @@ def parser() -> argparse.ArgumentParser:
     s.add_argument("--topic", default="people-xml")
     s.add_argument("--topic-path")
     s.add_argument("--max-messages", type=int, help="messages per micro-batch (Kafka)")
+    s.add_argument("--starting-offsets", default="earliest",
+                   help="earliest, latest or per-partition JSON (see topic_reports.starting_offsets_json); "
+                        "used only when the checkpoint is new")
     s.set_defaults(run=_ingest)
 
     s = jobs.add_parser("promote", help="load new RAW rows into the Processed zone")

@@ -143,8 +143,22 @@ def resume_points(messages: DataFrame, commits: DataFrame) -> DataFrame:
     return joined.withColumn("resume_at", F.coalesce("committed", "_first"))
 
 
+def starting_offsets_json(commits: DataFrame, query_name: str = INGEST_QUERY) -> str:
+    """Kafka ``startingOffsets`` JSON that resumes a query where its latest commits left each partition,
+    e.g. ``{"people-xml": {"0": 4769441, "3": 4770102}}``. Partitions without a commit are left out, so
+    the source starts them at their earliest offset. One entry per topic partition (bounded), so the
+    commits are collected to the driver."""
+    import json
+
+    points: dict[str, dict[str, int]] = {}
+    for r in latest_commits(commits, query_name).collect():
+        points.setdefault(r["topic"], {})[str(r["partition"])] = int(r["committed"])
+    return json.dumps(points, sort_keys=True)
+
+
 def resume_ingest_from_commits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Messages a restarted ingest must read: per partition, those at or after its resume point."""
+    """Messages a restarted ingest must read: per partition, those at or after its resume point. A Kafka
+    subscription resumes at the same points with ``startingOffsets=starting_offsets_json(commits)``."""
     m = _messages(spark, data_dir)
     offsets = read_table(spark, data_dir, "topic_messages").select(*MESSAGE_ID)
     points = resume_points(offsets, read_table(spark, data_dir, "offset_commits"))

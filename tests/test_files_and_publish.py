@@ -177,3 +177,13 @@ def test_landed_files_stream_equals_batch_load(spark, odd_dir):
     streamed = files.ingest_landed_files(spark, odd_dir).drop("ingest_date")
     batch = files.load_xml_files(spark, odd_dir)
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
+
+
+def test_file_layout_report_matches_the_walker(spark, odd_dir):
+    pdf = pd.read_parquet(os.path.join(odd_dir, "xml_files.parquet"))
+    want = []
+    for p, c in zip(pdf.path, pdf.content):
+        text = c.decode("utf-8", "replace").removeprefix("\ufeff")
+        want += [(p, path, kind, n) for path, kind, n in layout_violations(text) or []]
+    got = [tuple(r) for r in files.file_layout_report(spark, odd_dir).collect()]
+    assert sorted(got) == sorted(want)

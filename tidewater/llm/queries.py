@@ -2,12 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm import exact_dedup, simhash, substring_dedup
+from tidewater.llm import decontamination, exact_dedup, language, mixing, personal_data, quality, simhash, substring_dedup, token_counts
 from tidewater.sources.tables import read_table
 
+#: Documents that score less are of low quality.
+GOOD_SCORE = 0.7
+#: Shares of the languages in a mix, by tokens.
+LANGUAGE_TARGETS = {"en": 0.5, "de": 0.2, "fr": 0.15, "es": 0.15}
+
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of near-duplicate documents by SimHash fingerprint."""
@@ -23,3 +30,59 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def exact_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents with the same text; of each, the one with the largest id stays."""
     return exact_dedup.exact_duplicates(read_table(spark, data_dir, "documents"), keep="largest")
+
+
+def _held_out() -> Column:
+    """Rows that no model learns from: a fixed quarter of the ids."""
+    return F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+
+
+def token_counts_by_document(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bytes and byte-level BPE tokens of every document."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return token_counts.count_tokens(read_table(spark, data_dir, "documents"), tokenizer, limit=512)
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, by a model of the labelled ones that aren't held out."""
+    docs = read_table(spark, data_dir, "documents")
+    model = language.fit_languages(docs.where(~_held_out()).select(F.col("doc_id").alias("id"), "text", "lang"))
+    return (language.identify_languages(docs, model)
+            .select("doc_id", F.coalesce(_held_out(), F.lit(False)).alias("held_out"), "lang_pred", "score", "spans"))
+
+
+def quality_model(docs: DataFrame, labels: DataFrame) -> quality.QualityModel:
+    """A quality model of the labelled documents that aren't held out. Only their ids are sampled from ``labels``, so the texts
+    needn't be shuffled to meet them."""
+    known = labels.where(~_held_out()).where("quality in (0, 1)").select("doc_id", F.col("quality").alias("label"))
+    return quality.fit_quality(docs.select("doc_id", "text"), known)
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The probability that each document is of good quality."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    model = quality_model(docs, read_table(spark, data_dir, "labels"))
+    return (quality.with_quality(docs, model)
+            .select("doc_id", F.coalesce(_held_out(), F.lit(False)).alias("held_out"), "score",
+                    F.when(F.col("score") >= GOOD_SCORE, 1).otherwise(0).alias("predicted")))
+
+
+def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document stands in the benchmark, and in which items."""
+    found = decontamination.find_passages(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+    ids = F.array_join(F.array_sort(F.transform("items", lambda i: i.cast("string"))), ",")
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                        F.sha2(ids, 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def mixing_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often a mix of given language shares takes each document of each source."""
+    docs = read_table(spark, data_dir, "documents")
+    labelled = docs.select(F.col("doc_id").alias("id"), "text", F.col("lang").alias("domain"))
+    return mixing.mix_documents(docs, labelled, LANGUAGE_TARGETS)
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in every document."""
+    docs = read_table(spark, data_dir, "documents")
+    return personal_data.find_personal_data(docs, personal_data.fit_tagger(docs))

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from tidewater.llm.columns import unused_name
 from tidewater.llm.components import connected_components
 
 SEGMENTS = 8
@@ -166,22 +167,38 @@ def fingerprint_links(prints: DataFrame, max_distance: int) -> DataFrame:
 
 
 def fingerprint_groups(prints: DataFrame, max_distance: int) -> DataFrame:
-    """``(fingerprint, component_id, group_size)`` for ``prints`` (fingerprint, doc_id), several documents to a fingerprint: the
-    smallest id and the number of documents reachable over links."""
-    nodes = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"))
+    """``(fingerprint, first, group_size)`` for ``prints`` (fingerprint, doc_id, text_hash), several documents to a fingerprint: the document
+    with the smallest id among those reachable over links (a struct of ``doc_id`` and ``text_hash``), and their
+    number."""
+    first = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash")
+    nodes = prints.groupBy("fingerprint").agg(F.min(first).alias("first"), F.count("*").alias("copies"))
     links = fingerprint_links(nodes.select("fingerprint"), max_distance)
     parts = connected_components(links).withColumnRenamed("node", "fingerprint")
     joined = nodes.join(parts, "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint"))
-    groups = joined.groupBy("component").agg(F.min("first_id").alias("component_id"),
-                                             F.sum("copies").alias("group_size"))
-    return joined.join(groups, "component").select("fingerprint", "component_id", "group_size")
+    groups = joined.groupBy("component").agg(F.min("first").alias("first"), F.sum("copies").alias("group_size"))
+    return joined.select("fingerprint", "component").join(groups, "component").drop("component")
+
+
+def _prints(docs: DataFrame, shingle_words: int) -> DataFrame:
+    texts = docs.select("doc_id", F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_hash"), "text")
+    return with_fingerprint(texts, "fingerprint", shingle_words).drop("text")
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
-    """One row per document: its id, its fingerprint in hexadecimal, and the smallest id and size of its group of
-    near duplicates."""
-    prints = with_fingerprint(docs.select("doc_id", "text"), "fingerprint", shingle_words).drop("text")
+    """One row per row of ``docs`` (doc_id, text): its id, its fingerprint in hexadecimal, and the smallest id and size of its group
+    of near duplicates."""
+    prints = _prints(docs, shingle_words)
     groups = fingerprint_groups(prints, max_distance)
     return (prints.join(groups, "fingerprint")
-            .select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id",
-                    "group_size"))
+            .select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
+                    F.col("first.doc_id").alias("component_id"), "group_size"))
+
+
+def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
+    """``docs`` with one row of each group of near duplicates, the one with the smallest id."""
+    first = fingerprint_groups(_prints(docs, shingle_words), max_distance).select("first.*").distinct()
+    key = unused_name(docs, "text_hash")
+    kept = first.select(F.col("text_hash").alias(key), F.col("doc_id").alias(unused_name(docs, "first_id")))
+    # A text is in one group only, so its hash finds the row; rows repeated with the same id are one document.
+    return (docs.withColumn(key, F.xxhash64(F.coalesce("text", F.lit("")))).join(kept, key)
+            .where(F.col("doc_id").eqNullSafe(F.col(kept.columns[1]))).dropDuplicates([key]).select(*docs.columns))

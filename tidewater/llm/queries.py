@@ -24,7 +24,7 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without passages of 35 or more words that occur elsewhere."""
     kept = substring_dedup.remove_repeated_passages(read_table(spark, data_dir, "documents"), window=35)
-    return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+    return kept.select("doc_id", "n_words", "n_removed", "kept_sha256")
 
 
 def exact_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:

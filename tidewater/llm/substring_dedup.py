@@ -141,7 +141,7 @@ def _repeated(found: DataFrame) -> DataFrame:
 
 def remove_repeated_passages(docs: DataFrame, window: int = 35) -> DataFrame:
     """One row per row of ``docs`` (doc_id, text): its id, number of words, number of words removed, and ``kept_text``, the rest
-    joined by single spaces."""
+    joined by single spaces, with its ``kept_sha256``. Only the columns that are used are shuffled."""
     source = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     identity = [F.xxhash64("text").alias("hash"), F.octet_length("text").alias("size")]
     # Equal texts are one from here on; first() keeps one copy per task before the shuffle.
@@ -169,13 +169,15 @@ def remove_repeated_passages(docs: DataFrame, window: int = 35) -> DataFrame:
                         edges[:len(hit)] += hit
                         edges[window:] -= hit
                         covered = np.cumsum(edges[:-1]) > 0
-                rows.append((len(words), int(covered.sum()), b" ".join(w for w, c in zip(words, covered) if not c).decode()))
-            counts = [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int64(), pa.string()))]
+                kept = b" ".join(w for w, c in zip(words, covered) if not c)
+                rows.append((len(words), int(covered.sum()), kept.decode(), hashlib.sha256(kept).hexdigest()))
+            counts = [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int64(), pa.string(), pa.string()))]
             if rows:
                 yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), *counts],
-                                                 names=["hash", "size", "n_words", "n_removed", "kept_text"])
+                                                 names=["hash", "size", "n_words", "n_removed", "kept_text",
+                                                        "kept_sha256"])
 
     cleaned = (texts.join(survivors, ["hash", "size"], "left").select("hash", "size", "text", "copies", "parts")
-               .mapInArrow(stream, "hash long, size int, n_words long, n_removed long, kept_text string"))
+               .mapInArrow(stream, "hash long, size int, n_words long, n_removed long, kept_text string, kept_sha256 string"))
     return (source.select("doc_id", *identity).join(cleaned, ["hash", "size"])
-            .select("doc_id", "n_words", "n_removed", "kept_text"))
+            .select("doc_id", "n_words", "n_removed", "kept_text", "kept_sha256"))

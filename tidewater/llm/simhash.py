@@ -24,6 +24,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from tidewater.llm.columns import unused_name
 from tidewater.llm.components import connected_components
+from tidewater.session import run_dir
 
 SEGMENTS = 8
 CHAIN = 5
@@ -180,8 +181,11 @@ def fingerprint_groups(prints: DataFrame, max_distance: int) -> DataFrame:
 
 
 def _prints(docs: DataFrame, shingle_words: int) -> DataFrame:
+    """The documents' fingerprints, written to the shared folder because several steps read them."""
     texts = docs.select("doc_id", F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_hash"), "text")
-    return with_fingerprint(texts, "fingerprint", shingle_words).drop("text")
+    path = run_dir(docs.sparkSession, "fingerprints")
+    with_fingerprint(texts, "fingerprint", shingle_words).drop("text").write.parquet(path)
+    return docs.sparkSession.read.parquet(path)
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:

@@ -17,9 +17,11 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidewater.llm.sampling import sample_by_id
+
 #: First and last code points of scripts; letters outside them are of script 0.
 SCRIPTS = {
     "latin": [(0x41, 0x24F), (0x1E00, 0x1EFF)], "greek": [(0x370, 0x3FF), (0x1F00, 0x1FFF)],
@@ -131,11 +133,8 @@ class LanguageModel:
 def fit_languages(labelled: DataFrame, sample_rows: int = 1000, sample_chars: int = 2000) -> LanguageModel:
     """Fit on ``labelled`` (id, text, lang). At most ``sample_rows`` texts of each language, of each the first ``sample_chars``
     characters, are brought to the driver; which ones depends on the id's hash alone."""
-    order = Window.partitionBy("lang").orderBy("order", "text")
-    sample = (labelled.where("text is not null and lang is not null")
-              .select("lang", F.xxhash64("id").alias("order"), F.substring("text", 1, sample_chars).alias("text"))
-              .withColumn("n", F.row_number().over(order)).where(F.col("n") <= sample_rows)
-              .select("lang", "text").collect())
+    known = labelled.where("text is not null").select("id", "lang", F.substring("text", 1, sample_chars).alias("text"))
+    sample = sample_by_id(known, sample_rows, by="lang").select("lang", "text").collect()
     texts: dict[str, list[str]] = {}
     for row in sample:
         texts.setdefault(row.lang, []).append(row.text)

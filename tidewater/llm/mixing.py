@@ -19,6 +19,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidewater.llm.sampling import sample_by_id
 from tidewater.session import run_dir
 
 BUCKETS = 1 << 15
@@ -33,16 +34,16 @@ def _words(text: Column) -> Column:
     return F.split(F.trim(F.lower(F.coalesce(text, F.lit("")))), r"\s+")
 
 
-def fit_domains(labelled: DataFrame, sample_rows: int = 8000) -> tuple[list[str], list[float], DataFrame]:
+def fit_domains(labelled: DataFrame, sample_rows: int = 2000) -> tuple[list[str], list[float], DataFrame]:
     """The domains of ``labelled`` (id, text, domain), the log share of each, and a table (bucket, w0, w1, ...) of the log frequency of
-    words in each. Shares come from all labelled rows, frequencies from ``sample_rows`` of them at most, which ones
+    words in each. Shares come from all labelled rows, frequencies from at most ``sample_rows`` of each domain, which ones
     depends on the id's hash alone."""
     known = labelled.where("text is not null and domain is not null")
     shares = known.groupBy("domain").count().orderBy("domain").limit(MAX_DOMAINS + 1).collect()
     if not 0 < len(shares) <= MAX_DOMAINS:
         raise ValueError(f"mixing needs 1 to {MAX_DOMAINS} labelled domains")
     domains, total = [r["domain"] for r in shares], sum(r["count"] for r in shares)
-    sample = known.orderBy(F.xxhash64("id"), "id").limit(sample_rows)
+    sample = sample_by_id(known.select("id", "text", "domain"), sample_rows, by="domain")
     counts = (sample.select("domain", F.explode(_words(F.col("text"))).alias("word"))
               .groupBy(_bucket(F.col("word")).alias("bucket")).pivot("domain", domains).count()
               .toDF("bucket", *(f"n{k}" for k in range(len(domains)))))

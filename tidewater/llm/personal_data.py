@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidewater.llm.sampling import sample_by_id
 from tidewater.llm.tagger import WINDOW, Tagger, character_classes
 
 KINDS = ("email", "ip", "card", "phone")
@@ -118,8 +119,9 @@ def training_windows(texts: list[str], seed: int = 0) -> tuple[np.ndarray, np.nd
 def fit_tagger(docs: DataFrame, sample_rows: int = 1500, sample_chars: int = 20_000) -> Tagger | None:
     """A tagger trained on the rules' spans in ``docs`` (doc_id, text). At most ``sample_rows`` texts with a digit or an @ are
     brought to the driver, of each the first ``sample_chars`` characters. None if they hold no spans."""
-    sample = (docs.select(F.xxhash64("doc_id").alias("order"), F.substring("text", 1, sample_chars).alias("text"))
-              .where(F.regexp_like("text", F.lit("[0-9@]"))).orderBy("order", "text").limit(sample_rows).collect())
+    signed = (docs.select(F.col("doc_id").alias("id"), F.substring("text", 1, sample_chars).alias("text"))
+              .where(F.regexp_like("text", F.lit("[0-9@]"))).withColumn("one", F.lit(1)))
+    sample = sample_by_id(signed, sample_rows, by="one").select("text").collect()
     windows, tags = training_windows([r.text for r in sample])
     if not tags.any():
         return None

@@ -21,6 +21,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
+from tidewater.llm.sampling import sample_by_id
+
 DICTIONARY_BYTES = 64 << 10
 LEVEL = 3
 
@@ -65,9 +67,9 @@ def fit_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = 2000, sam
     """Fit on ``docs`` (doc_id, text) with ``labels`` (doc_id, label: 1 for good, 0 for bad). At most ``sample_rows`` labelled ids of
     each kind are sampled, by the id's hash alone, and sent to the scan of ``docs``; the first ``sample_chars`` characters
     of as many texts come to the driver."""
-    picked = [labels.where(F.col("label") == label).dropDuplicates(["doc_id"])
-              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows) for label in (1, 0)]
-    rows = (docs.where("text is not null").join(F.broadcast(picked[0].union(picked[1])), "doc_id")
+    ids = labels.select(F.col("doc_id").alias("id"), "label").distinct()
+    picked = sample_by_id(ids, sample_rows, by="label").withColumnRenamed("id", "doc_id")
+    rows = (docs.where("text is not null").join(F.broadcast(picked), "doc_id")
             .select("label", F.substring("text", 1, sample_chars).alias("text"), F.xxhash64("doc_id").alias("order"))
             .orderBy("order", "text").limit(2 * sample_rows).collect())
     share = labels.agg(F.avg("label")).first()[0]

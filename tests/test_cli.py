@@ -21,5 +21,5 @@ def test_publish_ingest_promote_from_the_command_line(spark, odd_dir, tmp_path):
     main(["ingest", "--topic-path", topic, "--raw", raw, "--checkpoint", str(tmp_path / "ck-ing")])
     main(["promote", "--raw", raw, "--processed", processed, "--checkpoint", str(tmp_path / "ck-pro")])
     assert spark.read.schema(PROCESSED_SCHEMA).parquet(processed).count() == n
-    main(["repair", "--processed", processed])
+    main(["repair", "--processed", processed, "--dest", f"{processed}-repaired"])
     assert spark.read.schema(PROCESSED_SCHEMA).parquet(processed).count() == n

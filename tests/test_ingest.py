@@ -234,3 +234,23 @@ def test_flatten_records_keeps_raw_text(spark, odd_dir):
                          rec.get("Details/Address/City"), rec.get("Details/Address/State"), None))
     got = [tuple(r) for r in ingest.flatten_records(spark, odd_dir).collect()]
     assert sorted(got, key=repr) == sorted(want, key=repr)
+
+
+def test_strict_documents_and_envelopes(spark):
+    """Made-up messages: only whole JSON objects and single whole documents count, and only ID may be an attribute."""
+    import datetime as dt
+    import json
+
+    record = "<Record><ID>1</ID></Record>"
+    documents = {f"<Root>{record}</Root> <!-- end -->": None, f"<Root>{record}</Root>more": "bad_xml",
+                 f"<Root>{record}</Root><x/>": "bad_xml", f"<Root>{record}</Root><Root>{record}</Root>": "bad_xml",
+                 f"<Other>{record}</Other>": "no_records", '<Root Record="x"/>': "no_records",
+                 '<Root><Record ID="1" Name="x"/></Root>': None}
+    payloads = [(json.dumps({"xml_data": x}), error) for x, error in documents.items()]
+    good = json.dumps({"a": 1, "xml_data": f"<Root>{record}</Root>"})
+    payloads += [(good + " more", "bad_json"), (good + good, "bad_json"), (good.replace('"a": 1', '"a": 1, "a": 2'), None)]
+    at = dt.datetime(2026, 1, 1)
+    messages = spark.createDataFrame([(b"k", p.encode(), "t", 0, i, at) for i, (p, _) in enumerate(payloads)],
+                                     "key binary, value binary, topic string, partition int, offset long, timestamp timestamp")
+    got = {r.offset: (r._error, r.ID, r.Name) for r in ingest.ingest_frame(messages).collect()}
+    assert got == {i: (error, None if error else 1, None) for i, (_, error) in enumerate(payloads)}

@@ -65,7 +65,7 @@ def test_parse_and_flatten_on_a_second_schema(spark, sf001):
         F.col("l_returnflag").alias("Flag"))).alias("Line"))
     xml = docs.select("l_orderkey", F.to_xml(F.struct("Line"), {"rowTag": "Order"}).alias("xml"))
     schema = "Line ARRAY<STRUCT<Number: STRING, Quantity: STRING, Flag: STRING>>, _corrupt_record STRING"
-    parsed = xml.select("l_orderkey", parse_document(F.col("xml"), schema).alias("doc"),
+    parsed = xml.select("l_orderkey", parse_document(F.col("xml"), schema, root="Order").alias("doc"),
                         F.lit(None).cast("string").alias("_msg_error"))
     flat = explode_records(parsed, records="Line").select(
         "l_orderkey", F.col("rec.Number").cast("int").alias("l_linenumber"),

@@ -206,3 +206,30 @@ def test_starting_offsets_follow_the_latest_commits(spark, odd_dir):
     for r in pdf.itertuples():
         want.setdefault(r.topic, {})[str(r.partition)] = int(r.next_offset)
     assert got == want
+
+
+def test_sessions_split_at_exactly_the_gap(spark, tmp_path):
+    """Made-up messages of one key: 30 minutes of silence start a new session, a microsecond less does not."""
+    import datetime as dt
+
+    from tidewater.schemas import TOPIC_SCHEMA
+    from tidewater.streaming.jobs import source_sessions
+
+    start = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
+    gap = dt.timedelta(minutes=30)
+    times = [start, start + gap, start + 2 * gap - dt.timedelta(microseconds=1)]
+    rows = [(b"k", b"v", "t", 0, i, at, 0) for i, at in enumerate(times)]
+    spark.createDataFrame(rows, TOPIC_SCHEMA).coalesce(1).write.parquet(str(tmp_path / "written"))
+    os.rename(next((tmp_path / "written").glob("part-*.parquet")), tmp_path / "topic_messages.parquet")
+    got = sorted((r.messages, r.session_end - r.session_start) for r in source_sessions(spark, str(tmp_path)).collect())
+    assert got == [(1, gap), (2, 2 * gap - dt.timedelta(microseconds=1))]
+
+
+def test_promotion_goes_by_row_id_alone(spark):
+    """A made-up row is loaded once, whatever its dates and NULLs."""
+    from tidewater.plans.promote import not_yet_loaded
+
+    fields = "topic string, partition int, offset long, record_pos int, ingest_date string"
+    rows = spark.createDataFrame([("t", 0, 1, 0, "a"), ("t", 0, 2, None, "a"), ("t", 0, 3, 0, "a")], fields)
+    loaded = spark.createDataFrame([("t", 0, 1, 0, "b"), ("t", 0, 2, None, "b")], fields)
+    assert [r.offset for r in not_yet_loaded(rows, loaded).collect()] == [3]

@@ -42,23 +42,22 @@ def _promote(spark, a):
 
 def _archive(spark, a):
     from tidewater.plans.maintenance import archive_expired
+    from tidewater.plans.promote import read_processed
 
     now = dt.date.fromisoformat(a.now) if a.now else dt.datetime.now(dt.timezone.utc).date()
-    through = dt.date.fromisoformat(a.promoted_through) if a.promoted_through else None
-    archive_expired(spark, a.raw, a.archive, now, a.retention_days, through)
+    archive_expired(spark, a.raw, a.archive, now, a.retention_days, read_processed(spark, a.processed))
 
 
 def _compact(spark, a):
-    from tidewater.plans.maintenance import compact
-    from tidewater.schemas import RAW_SCHEMA
+    from tidewater.plans.maintenance import compact, read_raw_zone
 
-    compact(spark, spark.read.schema(RAW_SCHEMA).parquet(a.source), a.dest, ["ingest_date"], a.max_rows)
+    compact(spark, read_raw_zone(spark, a.source), a.dest, ["ingest_date"], a.max_rows)
 
 
 def _repair(spark, a):
     from tidewater.plans.maintenance import repair_replays
 
-    repair_replays(spark, a.processed)
+    repair_replays(spark, a.processed, a.dest)
 
 
 def parser() -> argparse.ArgumentParser:
@@ -98,7 +97,7 @@ def parser() -> argparse.ArgumentParser:
     s.add_argument("--archive", required=True)
     s.add_argument("--retention-days", type=int, default=30)
     s.add_argument("--now", help="YYYY-MM-DD, default today (UTC)")
-    s.add_argument("--promoted-through", help="YYYY-MM-DD, last ingest day promotion finished")
+    s.add_argument("--processed", required=True, help="the Processed zone, which must hold what expires")
     s.set_defaults(run=_archive)
 
     s = jobs.add_parser("compact", help="rewrite a RAW zone as few large files at a new location")
@@ -107,8 +106,9 @@ def parser() -> argparse.ArgumentParser:
     s.add_argument("--max-rows", type=int, default=1_000_000)
     s.set_defaults(run=_compact)
 
-    s = jobs.add_parser("repair", help="remove replayed copies from the Processed zone")
+    s = jobs.add_parser("repair", help="write the Processed zone without replayed copies to a new location")
     s.add_argument("--processed", required=True)
+    s.add_argument("--dest", required=True)
     s.set_defaults(run=_repair)
     return p
 

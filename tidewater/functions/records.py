@@ -15,15 +15,15 @@ from tidewater.schemas import BAD_TYPE, BAD_XML, NO_RECORDS
 # Shape handed to from_xml: the record with string leaves, always as an array of records, plus the
 # corrupt-record column that flags documents that are not well-formed.
 XML_PARSE_SCHEMA = (
-    "Record ARRAY<STRUCT<ID: STRING, Name: STRING, "
+    "Record ARRAY<STRUCT<ID: STRING, `@ID`: STRING, Name: STRING, "
     "Details: STRUCT<Age: STRING, Address: STRUCT<City: STRING, State: STRING>>>>, "
     "_corrupt_record STRING"
 )
 
-# Attributes carry no prefix, so an ID attribute fills (and overrides) the ID field; surrounding white
-# space is kept so that trimming rules are ours, not the parser's.
+# Attributes have a prefix, so that none but ID's is taken for an element; surrounding white space is kept so that
+# trimming rules are ours, not the parser's.
 XML_OPTIONS = {
-    "attributePrefix": "",
+    "attributePrefix": "@",
     "ignoreSurroundingSpaces": "false",
     "columnNameOfCorruptRecord": "_corrupt_record",
     "mode": "PERMISSIVE",
@@ -33,9 +33,28 @@ XML_SPACE = " \t\r\n"
 _INT_TEXT = r"^[+-]?[0-9]+$"
 
 
-def parse_document(xml: Column, schema: str = XML_PARSE_SCHEMA) -> Column:
-    """Parse an XML document string into ``struct<Record: array<...>, _corrupt_record: string>``."""
-    return F.from_xml(xml, schema, XML_OPTIONS)
+# What may stand before and after a document's root element.
+_PROLOG = r"(?s)^\uFEFF?\s*+(?:(?:<\?.*?\?>|<!--.*?-->|<!DOCTYPE[^>]*>)\s*+)*+"
+_EPILOG = r"\s*+(?:(?:<!--.*?-->|<\?.*?\?>)\s*+)*+$"
+
+
+def parse_document(xml: Column, schema: str = XML_PARSE_SCHEMA, root: str = "Root") -> Column:
+    """Parse an XML document string into ``struct<Record: array<...>, _corrupt_record: string>``.
+
+    The parser takes any root element and stops at its end. So a document with another root is put inside an empty
+    one, where its records don't count, and one that goes on after its root is replaced by one that can't be parsed."""
+    whole = _PROLOG + rf"<{root}(?:\s[^>]*)?(?:/>|>(?>.*?</{root}\s*>))" + _EPILOG
+    other_root = _PROLOG + rf"<(?!{root}[\s/>])[\p{{L}}_:]"
+    checked = (F.when(xml.rlike(whole), xml)
+               .when(xml.rlike(other_root), F.concat(F.lit(f"<{root}>"), F.regexp_replace(xml, _PROLOG, ""),
+                                                     F.lit(f"</{root}>")))
+               .when(xml.isNotNull(), F.lit("<")))
+    return F.from_xml(checked, schema, XML_OPTIONS)
+
+
+def record_id(rec: Column) -> Column:
+    """The record's ID as received: its attribute where there is one, else its element."""
+    return F.coalesce(rec["@ID"], rec["ID"])
 
 
 def document_error(doc: Column, records: str = "Record") -> Column:
@@ -84,7 +103,7 @@ def explode_records(df: DataFrame, doc_col: str = "doc", error_col: str = "_msg_
 def typed_record_columns(rec: Column) -> dict[str, Column]:
     """Typed person columns from a string-leaved record: the nested record with Age cast, and trimmed
     top-level copies of Name, City and State; ``_bad`` tells whether any cast failed."""
-    id_value, id_bad = int_or_flag(rec["ID"])
+    id_value, id_bad = int_or_flag(record_id(rec))
     age_value, age_bad = int_or_flag(rec["Details"]["Age"])
     details = F.when(rec["Details"].isNotNull(),
                      F.struct(age_value.alias("Age"), rec["Details"]["Address"].alias("Address")))
@@ -99,11 +118,6 @@ def typed_record_columns(rec: Column) -> dict[str, Column]:
     }
 
 
-def lift_fields(df: DataFrame, fields: dict[str, str]) -> DataFrame:
-    """Copy nested leaves to top-level columns and keep the parent, e.g. ``{"City": "Details.Address.City"}``."""
-    return df.withColumns({name: F.col(path) for name, path in fields.items()})
-
-
 def record_error(msg_error: Column, bad: Column) -> Column:
     """The row's _error: the message-level error, else ``bad_type`` when a field failed its cast."""
     return F.coalesce(msg_error, F.when(bad, F.lit(BAD_TYPE)))

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.functions.payloads import payload_text, with_envelope
-from tidewater.functions.records import (document_error, explode_records, parse_document, record_error,
+from tidewater.functions.records import (document_error, explode_records, parse_document, record_error, record_id,
                                          typed_record_columns)
 from tidewater.operators.validation import assert_schema
 from tidewater.schemas import MESSAGE_ID, RAW_COLUMNS, RAW_SCHEMA, RECORD_SCHEMA
@@ -69,7 +69,7 @@ def ingest_frame(messages: DataFrame, ingest_date: Column | None = None,
     return raw_rows(parse_messages(messages, extra), ingest_date, extra)
 
 
-def drop_message_copies(messages: DataFrame, window: str = "1 hour") -> DataFrame:
+def drop_message_copies(messages: DataFrame, window: str = "7 days") -> DataFrame:
     """Drop repeated deliveries of one message (same topic, partition, offset).
 
     On a stream the de-duplication state is kept for ``window`` of processing time, so it stays bounded
@@ -98,8 +98,10 @@ def start_ingest(messages: DataFrame, raw_path: str, checkpoint: str, drop_copie
 
 
 def read_raw(spark: SparkSession, raw_path: str) -> DataFrame:
-    """Read a RAW zone written by the ingest stream (its sink log decides which files count)."""
-    return spark.read.schema(RAW_SCHEMA).parquet(raw_path).select(*RAW_COLUMNS)
+    """The rows of a RAW zone, without days that were archived (:func:`tidewater.plans.maintenance.read_raw_zone`)."""
+    from tidewater.plans.maintenance import read_raw_zone
+
+    return read_raw_zone(spark, raw_path)
 
 
 def ingest_topic_to_raw(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,7 +133,7 @@ def flatten_records(spark: SparkSession, data_dir: str) -> DataFrame:
     parsed = parse_messages(all_messages(spark, data_dir))
     out = parsed.select(
         "topic", "partition", "offset", "record_pos",
-        F.col("rec.ID").alias("ID"), F.col("rec.Name").alias("Name"),
+        record_id(F.col("rec")).alias("ID"), F.col("rec.Name").alias("Name"),
         F.col("rec.Details.Age").alias("Age"), F.col("rec.Details.Address.City").alias("City"),
         F.col("rec.Details.Address.State").alias("State"), F.col("_msg_error").alias("_error"))
     return out.distinct()
@@ -188,7 +190,7 @@ def bad_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
     parsed = parse_messages(all_messages(spark, data_dir)).where(F.col("rec").isNotNull())
     fields = []
-    for name, text in (("ID", F.col("rec.ID")), ("Age", F.col("rec.Details.Age"))):
+    for name, text in (("ID", record_id(F.col("rec"))), ("Age", F.col("rec.Details.Age"))):
         _, bad = int_or_flag(text)
         fields.append(F.when(bad, F.struct(F.lit(name).alias("field"), strip_xml_space(text).alias("text"))))
     bad_texts = parsed.select("topic", "partition", "offset", "record_pos", "key",

@@ -3,7 +3,7 @@
 The Processed zone is Parquet partitioned by ``ProcessingDate`` (the UTC date of ``event_time``) with the
 loading run in a ``batch_id`` column. A run appends the promotable RAW rows whose row id is not yet in the
 zone. Because the check is against the zone itself, a replayed run writes only what is still missing and
-never a second copy. The anti-join reads only the zone partitions of the dates the run touches.
+never a second copy.
 
 The streaming form reads RAW as a file stream, so each run sees only RAW files it has not seen; run it
 with ``availableNow`` on a schedule (hourly) and the checkpoint records progress.
@@ -33,13 +33,12 @@ def promotable_rows(raw: DataFrame, strict: bool = False) -> DataFrame:
 
 
 def not_yet_loaded(rows: DataFrame, processed: DataFrame | None) -> DataFrame:
-    """Rows whose row id is nowhere in ``processed``. The join also matches ProcessingDate and ingest_date,
-    which equal row ids share, so a Processed zone partitioned by date is pruned to the dates present and
-    Parquet statistics skip row groups of other ingest days."""
+    """Rows whose row id is nowhere in ``processed``, whatever their dates; NULLs in an id are equal. Only the id's columns
+    of the Processed zone are read."""
     if processed is None:
         return rows
-    keys = ["ProcessingDate", "ingest_date", *ROW_ID]
-    return rows.join(processed.select(*keys), keys, "left_anti")
+    seen = processed.select(*ROW_ID)
+    return rows.join(seen, [rows[c].eqNullSafe(seen[c]) for c in ROW_ID], "left_anti")
 
 
 def new_raw_rows(raw: DataFrame, processed: DataFrame | None, strict: bool = False) -> DataFrame:
@@ -62,20 +61,8 @@ def append_batch(rows: DataFrame, zone: str, batch_id: int) -> None:
 
 
 def promote_once(spark: SparkSession, raw: DataFrame, zone: str, batch_id: int, strict: bool = False) -> None:
-    """One promotion run over a batch of RAW rows. The Processed side is limited to the run's processing
-    and ingest dates (bounded lists of days), so only those partitions and row groups are read."""
-    raw = raw.persist()
-    try:
-        seen = raw.select(F.to_date("event_time").alias("d"), "ingest_date").distinct().collect()
-        days = sorted({r["d"] for r in seen if r["d"] is not None})
-        ingest_days = sorted({r["ingest_date"] for r in seen if r["ingest_date"] is not None})
-        processed = read_processed(spark, zone)
-        if processed is not None:
-            processed = processed.where(F.col("ProcessingDate").isin(days)
-                                        & F.col("ingest_date").isin(ingest_days))
-        append_batch(new_raw_rows(raw, processed, strict), zone, batch_id)
-    finally:
-        raw.unpersist()
+    """One promotion run over a batch of RAW rows."""
+    append_batch(new_raw_rows(raw, read_processed(spark, zone), strict), zone, batch_id)
 
 
 def batch_base(spark: SparkSession, zone: str, checkpoint: str, adopt_existing: bool) -> int:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.payloads import (encode_envelope, encode_person_xml, payload_text, to_bytes,
                                           with_envelope)
-from tidewater.functions.records import explode_records, int_or_flag, parse_document
+from tidewater.functions.records import explode_records, int_or_flag, parse_document, record_id
 from tidewater.schemas import PERSON_FEED_SCHEMA, TOPIC
 from tidewater.session import run_dir
 from tidewater.sources.tables import read_table, spread, stream_table
@@ -50,7 +50,7 @@ def decode_person_messages(messages: DataFrame, keep: list[str]) -> DataFrame:
     staged = with_envelope(messages.select(*keep, payload_text(F.col("value")).alias("payload")))
     staged = staged.select(*keep, parse_document(F.col("xml_data")).alias("doc"), "_msg_error")
     rows = explode_records(staged)
-    id_value, _ = int_or_flag(F.col("rec.ID"))
+    id_value, _ = int_or_flag(record_id(F.col("rec")))
     age_value, _ = int_or_flag(F.col("rec.Details.Age"))
     return rows.select(id_value.alias("ID"), F.col("rec.Name").alias("Name"), age_value.alias("Age"),
                        F.col("rec.Details.Address.City").alias("City"),

@@ -143,14 +143,15 @@ def resume_points(messages: DataFrame, commits: DataFrame) -> DataFrame:
     return joined.withColumn("resume_at", F.coalesce("committed", "_first"))
 
 
-def starting_offsets_json(commits: DataFrame, query_name: str = INGEST_QUERY) -> str:
+def starting_offsets_json(commits: DataFrame, query_name: str = INGEST_QUERY,
+                          partitions: dict[str, int] | None = None) -> str:
     """Kafka ``startingOffsets`` JSON that resumes a query where its latest commits left each partition,
-    e.g. ``{"people-xml": {"0": 4769441, "3": 4770102}}``. Partitions without a commit are left out, so
-    the source starts them at their earliest offset. One entry per topic partition (bounded), so the
-    commits are collected to the driver."""
+    e.g. ``{"people-xml": {"0": 4769441, "1": -2}}``. The source wants every one of the topic's ``partitions`` (by
+    topic) in it; those without a commit get -2, the earliest offset. One entry per topic partition, so the commits are
+    collected to the driver."""
     import json
 
-    points: dict[str, dict[str, int]] = {}
+    points: dict[str, dict[str, int]] = {topic: {str(p): -2 for p in range(n)} for topic, n in (partitions or {}).items()}
     for r in latest_commits(commits, query_name).collect():
         points.setdefault(r["topic"], {})[str(r["partition"])] = int(r["committed"])
     return json.dumps(points, sort_keys=True)
@@ -159,12 +160,11 @@ def starting_offsets_json(commits: DataFrame, query_name: str = INGEST_QUERY) ->
 def resume_ingest_from_commits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages a restarted ingest must read: per partition, those at or after its resume point. A Kafka
     subscription resumes at the same points with ``startingOffsets=starting_offsets_json(commits)``."""
-    m = _messages(spark, data_dir)
-    offsets = read_table(spark, data_dir, "topic_messages").select(*MESSAGE_ID)
-    points = resume_points(offsets, read_table(spark, data_dir, "offset_commits"))
+    m = read_table(spark, data_dir, "topic_messages")
+    points = resume_points(m.select(*MESSAGE_ID), read_table(spark, data_dir, "offset_commits"))
     # One row per topic partition: bounded by the topic's partition count, so it is broadcast.
     return (m.join(F.broadcast(points.select("topic", "partition", "resume_at")), ["topic", "partition"])
-            .where(F.col("offset") >= F.col("resume_at")).select(*TOPIC_COLUMNS))
+            .where(F.col("offset") >= F.col("resume_at")).select(*TOPIC_COLUMNS).distinct())
 
 
 def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -193,11 +193,11 @@ def commit_resets(spark: SparkSession, data_dir: str) -> DataFrame:
 def replay_from_time(spark: SparkSession, data_dir: str,
                      since: datetime = datetime(2026, 4, 28, tzinfo=timezone.utc)) -> DataFrame:
     """Every message from, per partition, the first offset whose timestamp reaches ``since``."""
-    m = _messages(spark, data_dir)
-    starts = (read_table(spark, data_dir, "topic_messages").where(F.col("timestamp") >= F.lit(since))
+    m = read_table(spark, data_dir, "topic_messages")
+    starts = (m.where(F.col("timestamp") >= F.lit(since))
               .groupBy("topic", "partition").agg(F.min("offset").alias("_start")))
     return (m.join(F.broadcast(starts), ["topic", "partition"]).where(F.col("offset") >= F.col("_start"))
-            .select(*TOPIC_COLUMNS))
+            .select(*TOPIC_COLUMNS).distinct())
 
 
 def sample_messages(spark: SparkSession, data_dir: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:

@@ -14,12 +14,15 @@ from pyspark.sql import SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # A hot key's sessions are merged in each task before the shuffle.
+    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
     # Streaming state for the de-duplication and window operators; RocksDB keeps large key sets off-heap.
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
@@ -39,9 +42,10 @@ def build_session(app: str = "tidewater", master: str | None = None,
     return spark
 
 
-def use_utc(spark: SparkSession) -> None:
-    """Dates and hours in this library are UTC; pin the session zone so casts agree everywhere."""
+def pin_settings(spark: SparkSession) -> None:
+    """Settings that results depend on: dates and hours are UTC, and a JSON object may repeat a field."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
 def shared_dir(spark: SparkSession) -> str:

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tidewater.session import use_utc
+from tidewater.session import pin_settings
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -18,7 +18,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str, schema: StructType | None = None) -> DataFrame:
     """Batch read of one table; an explicit schema skips footer inference."""
-    use_utc(spark)
+    pin_settings(spark)
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)
@@ -29,7 +29,7 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, schema: StructTy
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Read one table as a file stream. A file stream needs a directory, so the folder is watched with a
     glob that admits only this table's file(s)."""
-    use_utc(spark)
+    pin_settings(spark)
     reader = (spark.readStream.schema(schema)
               .option("pathGlobFilter", f"{name}.parquet"))
     if max_files_per_trigger:

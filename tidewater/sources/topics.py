@@ -85,7 +85,7 @@ def file_topic_writer(path: str, partitions: int = 12):
         messages = batch.select(
             "key", "value", "topic",
             F.pmod(F.xxhash64("key"), F.lit(partitions)).cast("int").alias("partition"),
-            (F.lit(batch_id).cast("long") * F.lit(1 << 50) + F.monotonically_increasing_id()).alias("offset"),
+            (F.lit(batch_id).cast("long") * F.lit(1 << 40) + F.monotonically_increasing_id()).alias("offset"),
             "timestamp", F.lit(0).alias("timestampType"))
         messages.write.mode("overwrite").parquet(f"{path}/batch-{batch_id:08d}")
 

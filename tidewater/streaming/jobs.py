@@ -7,6 +7,8 @@ run in append mode, so state is dropped as soon as the watermark passes a window
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -72,13 +74,16 @@ def sliding_key_counts_stream(messages: DataFrame, size: str = "1 hour", slide:
     ).select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "key", "messages")
 
 
-def key_sessions(messages: DataFrame, gap: str = "30 minutes", delay: str = "1 hour") -> DataFrame:
+def key_sessions(messages: DataFrame, gap: timedelta = timedelta(minutes=30), delay: str = "1 hour") -> DataFrame:
     """Per key, sessions of messages separated by at least ``gap`` of silence; a session ends ``gap``
     after its last message."""
     m = distinct_stream_messages(messages.where(F.col("key").isNotNull()), delay)
-    return m.groupBy("key", F.session_window("timestamp", gap).alias("s")).agg(
+    # session_window() still joins messages exactly its gap apart, so it gets the next shorter one.
+    shorter = (gap - timedelta(microseconds=1)) // timedelta(microseconds=1)
+    return m.groupBy("key", F.session_window("timestamp", f"{shorter} microseconds").alias("s")).agg(
         F.count(F.lit(1)).alias("messages")
-    ).select("key", F.col("s.start").alias("session_start"), F.col("s.end").alias("session_end"), "messages")
+    ).select("key", F.col("s.start").alias("session_start"),
+             (F.col("s.end") + F.expr("INTERVAL 1 MICROSECOND")).alias("session_end"), "messages")
 
 
 def hourly_error_counts(raw: DataFrame, delay: str = "1 day") -> DataFrame:

@@ -34,7 +34,7 @@ _SPACE = "".join(c for c in map(chr, range(1 << 16)) if regex.match(r"\s", c))
 STRETCHES = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
 CHUNK_CHARS = 1 << 16
 #: Counts and token pairs remembered, and states kept, in each Python worker.
-KEPT_ENTRIES = 1 << 18
+KEPT_ENTRIES = 1 << 20
 KEPT_STATES = 1 << 14
 
 

@@ -254,3 +254,16 @@ def test_strict_documents_and_envelopes(spark):
                                      "key binary, value binary, topic string, partition int, offset long, timestamp timestamp")
     got = {r.offset: (r._error, r.ID, r.Name) for r in ingest.ingest_frame(messages).collect()}
     assert got == {i: (error, None if error else 1, None) for i, (_, error) in enumerate(payloads)}
+
+
+def test_event_time_comes_from_the_header(spark, sf001):
+    """The zone's rows carry the header's time where it is readable, else the broker's."""
+    stamped = pd.read_parquet(os.path.join(sf001, "stamped_messages.parquet"))
+    want = {}
+    for m in stamped.itertuples():
+        own = [h["value"] for h in (m.headers if m.headers is not None else []) if h["key"] == "event_time"]
+        text = own[-1].decode("utf-8", "replace") if own and own[-1] is not None else ""
+        good = text.isascii() and text.isdigit() and len(text) <= 16
+        want[m.partition, m.offset] = int(text) if good else m.timestamp.value // 1000
+    rows = ingest.ingest_stamped_topic(spark, sf001).select("partition", "offset", F.unix_micros("event_time").alias("at")).distinct()
+    assert {(r.partition, r.offset): r["at"] for r in rows.collect()} == want

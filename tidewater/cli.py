@@ -8,7 +8,7 @@ import argparse
 import datetime as dt
 
 from tidewater.session import build_session
-from tidewater.streaming.runner import run_available
+from tidewater.streaming.runner import run_available, start_stream
 
 
 def _publish(spark, a):
@@ -28,7 +28,11 @@ def _ingest(spark, a):
         messages = read_topic(spark, a.servers, a.topic, a.starting_offsets, a.max_messages)
     else:
         messages = read_file_topic_dir(spark, a.topic_path)
-    run_available(start_ingest(messages, a.raw, a.checkpoint, drop_copies=not a.servers), "raw-ingest", spark)
+    writer = start_ingest(messages, a.raw, a.checkpoint, drop_copies=not a.servers)
+    if a.every:
+        start_stream(writer.queryName("raw-ingest").trigger(processingTime=a.every), spark).awaitTermination()
+    else:
+        run_available(writer, "raw-ingest", spark)
 
 
 def _promote(spark, a):
@@ -78,6 +82,7 @@ def parser() -> argparse.ArgumentParser:
     s.add_argument("--servers")
     s.add_argument("--topic", default="people-xml")
     s.add_argument("--topic-path")
+    s.add_argument("--every", help="keep running and start a micro-batch this often, such as '1 minute'")
     s.add_argument("--max-messages", type=int, help="messages per micro-batch (Kafka)")
     s.add_argument("--starting-offsets", default="earliest",
                    help="earliest, latest or per-partition JSON (see topic_reports.starting_offsets_json); "

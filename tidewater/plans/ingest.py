@@ -14,10 +14,10 @@ from tidewater.functions.payloads import payload_text, with_envelope
 from tidewater.functions.records import (document_error, explode_records, parse_document, record_error, record_id,
                                          typed_record_columns)
 from tidewater.operators.validation import assert_schema
-from tidewater.schemas import MESSAGE_ID, RAW_COLUMNS, RAW_SCHEMA, RECORD_SCHEMA
+from tidewater.schemas import MESSAGE_ID, RAW_COLUMNS, RAW_SCHEMA, RECORD_SCHEMA, STAMPED_TOPIC_SCHEMA
 from tidewater.session import run_dir
-from tidewater.sources.tables import read_table, spread
-from tidewater.sources.topics import read_file_topic
+from tidewater.sources.tables import read_table, spread, stream_table
+from tidewater.sources.topics import read_file_topic, with_event_time
 from tidewater.streaming.runner import run_available
 
 MESSAGE_COLUMNS = ["key", "topic", "partition", "offset", "timestamp"]
@@ -86,6 +86,7 @@ def drop_message_copies(messages: DataFrame, window: str = "7 days") -> DataFram
 def start_ingest(messages: DataFrame, raw_path: str, checkpoint: str, drop_copies: bool = True):
     """Stream messages into the RAW zone: Parquet, appended, partitioned by ingest_date, exactly once
     through the file sink's log and the checkpoint. Returns the unstarted writer."""
+    messages = with_event_time(messages)
     if drop_copies:
         messages = drop_message_copies(messages)
     rows = ingest_frame(messages)
@@ -112,6 +113,14 @@ def ingest_topic_to_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_raw(spark, f"{base}/raw")
 
 
+def ingest_stamped_topic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Like :func:`ingest_topic_to_raw`, over a topic whose messages carry their event time in a header."""
+    base = run_dir(spark, "ingest-stamped")
+    messages = stream_table(spark, data_dir, "stamped_messages", STAMPED_TOPIC_SCHEMA)
+    run_available(start_ingest(messages, f"{base}/raw", f"{base}/_checkpoint"), "stamped-ingest", spark=spark)
+    return read_raw(spark, f"{base}/raw")
+
+
 def distinct_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The topic table with exact copies of a message collapsed (rows with one message id are copies, so
     a hash ``distinct`` is enough)."""

@@ -28,6 +28,9 @@ TOPIC_SCHEMA = T.StructType([
     T.StructField("timestampType", T.IntegerType()),
 ])
 
+STAMPED_TOPIC_SCHEMA = T.StructType([*TOPIC_SCHEMA.fields, T.StructField("headers", T.ArrayType(T.StructType([
+    T.StructField("key", T.StringType()), T.StructField("value", T.BinaryType())])))])
+
 MESSAGE_ID = ["topic", "partition", "offset"]
 ROW_ID = ["topic", "partition", "offset", "record_pos"]
 

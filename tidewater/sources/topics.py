@@ -23,6 +23,7 @@ def kafka_read_options(servers: str, topic: str = TOPIC, starting_offsets: str =
         "subscribe": topic,
         "startingOffsets": starting_offsets,
         "failOnDataLoss": "true",
+        "includeHeaders": "true",
     }
     if max_offsets_per_trigger:
         opts["maxOffsetsPerTrigger"] = str(max_offsets_per_trigger)
@@ -41,7 +42,7 @@ def kafka_write_options(servers: str, topic: str = TOPIC) -> dict[str, str]:
 
 def read_topic(spark: SparkSession, servers: str, topic: str = TOPIC, starting_offsets: str = "earliest",
                max_offsets_per_trigger: int | None = None) -> DataFrame:
-    """Subscribe to a Kafka topic as a stream of the seven Kafka columns."""
+    """Subscribe to a Kafka topic as a stream of the seven Kafka columns and the message headers."""
     return (spark.readStream.format("kafka")
             .options(**kafka_read_options(servers, topic, starting_offsets, max_offsets_per_trigger))
             .load())
@@ -57,11 +58,21 @@ def topic_record_columns(df: DataFrame) -> DataFrame:
     """Select the columns a topic writer accepts, with ``event_time`` also carried as a header so a Kafka
     consumer can recover it even where the broker stamps its own time."""
     headers = F.array(F.struct(F.lit("event_time").alias("key"),
-                               F.encode(F.date_format("timestamp", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSX"),
-                                        "UTF-8").alias("value")))
+                               F.encode(F.unix_micros("timestamp").cast("string"), "UTF-8").alias("value")))
     return df.select("key", "value", "topic", "timestamp", headers.alias("headers"))
 
 
+def with_event_time(messages: DataFrame) -> DataFrame:
+    """Messages whose ``timestamp`` is the time in their ``event_time`` header (microseconds since the UTC epoch), where
+    there is a readable one; the last counts if it is repeated. The headers go; messages without any pass as they are."""
+    if "headers" not in messages.columns:
+        return messages
+    own = F.filter("headers", lambda h: h["key"] == "event_time")
+    text = F.try_element_at(own, F.lit(-1))["value"].cast("string")
+    stamped = F.when(text.rlike(r"\A[0-9]{1,16}\z"), F.timestamp_micros(text.try_cast("bigint")))
+    return messages.withColumn("timestamp", F.coalesce(stamped, "timestamp")).drop("headers")
+
+
 def write_topic(df: DataFrame, checkpoint: str, servers: str | None = None, path: str | None = None,
                 topic: str = TOPIC) -> DataStreamWriter:
     """A stream writer appending ``key``/``value`` messages to Kafka (when ``servers`` is given) or to a

@@ -30,6 +30,8 @@ CASES = [
     (z.latest_person_state, z.LATEST_PERSON_STATE_SQL),
     (z.person_state_as_of, z.PERSON_STATE_AS_OF_SQL),
     (z.person_address_changes, z.PERSON_ADDRESS_CHANGES_SQL),
+    (z.person_history, z.PERSON_HISTORY_SQL),
+    (z.promotion_latency_report, z.PROMOTION_LATENCY_REPORT_SQL),
     (z.processed_duplicate_report, z.PROCESSED_DUPLICATE_REPORT_SQL),
     (z.reconcile_raw_processed, z.RECONCILE_RAW_PROCESSED_SQL),
     (z.null_field_profile, z.NULL_FIELD_PROFILE_SQL),
@@ -44,3 +46,12 @@ def test_report_matches_sql(spark, sf001, fn, sql):
 @pytest.mark.parametrize("fn,sql", CASES, ids=[f.__name__ for f, _ in CASES])
 def test_report_matches_sql_on_odd_rows(spark, odd_dir, fn, sql):
     assert_same(fn(spark, odd_dir), sql, odd_dir)
+
+
+def test_late_records_split_past_versions(spark, odd_dir):
+    processed = spark.read.parquet(f"{odd_dir}/processed_records.parquet")
+    late = processed.where("crc32(cast(offset AS string)) % 3 = 0")
+    earlier = processed.exceptAll(late)
+    extended = z.extend_history(z.person_versions(earlier), processed, late)
+    whole = z.person_versions(processed)
+    assert whole.count() > 0 and extended.exceptAll(whole).count() == 0 and whole.exceptAll(extended).count() == 0

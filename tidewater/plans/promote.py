@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tidewater.operators.validation import assert_schema
 from tidewater.schemas import BAD_TYPE, PROCESSED_SCHEMA, PROMOTED_COLUMNS, RAW_SCHEMA, ROW_ID
+from tidewater.session import run_dir
 from tidewater.sources import fs
 
 BATCH_BASE_FILE = "_batch_base"
@@ -53,6 +54,12 @@ def read_processed(spark: SparkSession, zone: str) -> DataFrame | None:
     return spark.read.schema(PROCESSED_SCHEMA).parquet(zone)
 
 
+def next_batch(processed: DataFrame | None) -> int:
+    """The batch id after the zone's largest."""
+    top = None if processed is None else processed.agg(F.max("batch_id")).first()[0]
+    return 0 if top is None else int(top) + 1
+
+
 def append_batch(rows: DataFrame, zone: str, batch_id: int) -> None:
     """Append promoted rows to the zone as batch ``batch_id``."""
     out = rows.withColumn("batch_id", F.lit(batch_id).cast("long"))
@@ -105,15 +112,20 @@ def late_watermarks(raw: DataFrame, lateness: str = "1 hour") -> DataFrame:
                           (F.max("_day_max").over(earlier) - F.expr(f"INTERVAL {lateness}")).alias("_watermark"))
 
 
-def dedup_late_rows(raw: DataFrame, processed: DataFrame | None, lateness: str = "1 hour") -> DataFrame:
-    """New rows as daily runs with a lateness rule and redelivery de-duplication would load them.
+def dedup_late_rows(raw: DataFrame, processed: DataFrame | None, lateness: str = "1 hour",
+                    since: date | None = None) -> DataFrame:
+    """New rows as daily runs with a lateness rule and redelivery de-duplication would load them; with ``since``, only
+    those of later ingest days.
 
     Late: event_time at or before the run's watermark. Redeliveries: rows equal in (ID, record_pos,
     event_time), NULLs equal; the copy with the smallest (ingest_date, partition, offset) stays, and
-    none stays when Processed already holds the triple.
+    none stays when Processed already holds the triple. No row at or below the earliest watermark is loaded, so
+    only Processed days from there on are compared.
     """
-    rows = new_raw_rows(raw, processed)
     marks = late_watermarks(raw, lateness)
+    if since is not None:
+        raw, marks = (df.where(F.col("ingest_date") > F.lit(since)) for df in (raw, marks))
+    rows = new_raw_rows(raw, processed)
     on_time = (rows.join(F.broadcast(marks), "ingest_date")
                .where(F.col("_watermark").isNull() | (F.col("event_time") > F.col("_watermark")))
                .drop("_watermark"))
@@ -121,13 +133,25 @@ def dedup_late_rows(raw: DataFrame, processed: DataFrame | None, lateness: str =
     first = Window.partitionBy(*triple).orderBy("ingest_date", "partition", "offset")
     kept = on_time.withColumn("_n", F.row_number().over(first)).where(F.col("_n") == 1).drop("_n")
     if processed is not None:
+        lowest, unbounded = marks.agg(F.min("_watermark"), F.count_if(F.col("_watermark").isNull())).first()
+        if lowest is not None and not unbounded:
+            processed = processed.where((F.col("ProcessingDate") >= F.to_date(F.lit(lowest))) & (F.col("event_time") > F.lit(lowest)))
         seen = processed.select(*triple).distinct()
         kept = kept.join(seen, [kept[c].eqNullSafe(seen[c]) for c in triple], "left_anti")
     return kept.select(*PROMOTED_COLUMNS)
 
 
+def promote_on_time(spark: SparkSession, raw: DataFrame, zone: str, lateness: str = "1 hour",
+                    since: date | None = None) -> int:
+    """Append the rows of :func:`dedup_late_rows` to the zone as one batch and return its id."""
+    processed = read_processed(spark, zone)
+    batch_id = next_batch(processed)
+    append_batch(dedup_late_rows(raw, processed, lateness, since), zone, batch_id)
+    return batch_id
+
+
 def daily_runs(raw: DataFrame, processed: DataFrame | None, first_batch: int) -> DataFrame:
-    """Promotion as successive daily runs in one pass: run D loads the new rows of ingest day D, tagged
+    """What successive daily runs load, in one pass: run D loads the new rows of ingest day D, tagged
     with ``run_date`` and its own batch id (days numbered in order from ``first_batch``)."""
     rows = new_raw_rows(raw, processed)
     days = raw.select("ingest_date").distinct()
@@ -137,13 +161,30 @@ def daily_runs(raw: DataFrame, processed: DataFrame | None, first_batch: int) ->
         *PROMOTED_COLUMNS, F.col("ingest_date").alias("run_date"), "batch_id")
 
 
-def record_runs(spark: SparkSession, runs: DataFrame, progress: str) -> None:
-    """Record, per run, its day, batch id and rows loaded (the progress log read by the next run)."""
-    (runs.groupBy("run_date", "batch_id").agg(F.count(F.lit(1)).alias("rows"))
-     .write.mode("append").parquet(progress))
+def promote_daily(spark: SparkSession, raw: DataFrame, zone: str, progress: str) -> int:
+    """Promote the ingest days after the last one in the log ``progress``, oldest first; return the first batch id.
+
+    New rows are found in one pass and kept in a run folder by day. Each day is then appended to the zone as a batch of its
+    own and logged, so a run that stops goes on with the day it stopped at; rows of that day that are in the zone
+    already are not loaded again."""
+    done = last_run_date(spark, progress)
+    if done is not None:
+        raw = raw.where(F.col("ingest_date") > F.lit(done))
+    processed = read_processed(spark, zone)
+    first_batch = next_batch(processed)
+    found = f"{run_dir(spark, 'daily-runs')}/rows"
+    new = daily_runs(raw, processed, first_batch)
+    new.write.partitionBy("run_date").parquet(found)
+    rows = spark.read.schema(new.schema).parquet(found)
+    # One row for each day.
+    for run in rows.groupBy("run_date", "batch_id").agg(F.count("*").alias("rows")).orderBy("run_date").collect():
+        append_batch(rows.where(F.col("run_date") == F.lit(run["run_date"])).select(*PROMOTED_COLUMNS), zone, run["batch_id"])
+        spark.createDataFrame([run], "run_date date, batch_id long, rows long").coalesce(1).write.mode("append").parquet(progress)
+    return first_batch
 
 
 def last_run_date(spark: SparkSession, progress: str) -> date | None:
+    """The last day in the log of :func:`promote_daily`."""
     if not fs.exists(spark, progress):
         return None
     return spark.read.parquet(progress).agg(F.max("run_date")).first()[0]

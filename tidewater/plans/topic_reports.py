@@ -11,7 +11,7 @@ from datetime import datetime, timezone
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidewater.operators.ordered import offset_block, running_max_before
+from tidewater.operators.ordered import offset_block, previous_value, running_max_before, time_block
 from tidewater.schemas import MESSAGE_ID, TOPIC_SCHEMA
 from tidewater.sources.tables import read_table
 
@@ -182,9 +182,9 @@ def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def commit_resets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Commits that moved a partition's position backwards, replaying messages."""
-    c = read_table(spark, data_dir, "offset_commits")
-    w = Window.partitionBy("query_name", "topic", "partition").orderBy("committed_at", "commit_id")
-    c = c.withColumn("previous_offset", F.lag("next_offset").over(w))
+    c = previous_value(read_table(spark, data_dir, "offset_commits"), ["query_name", "topic", "partition"],
+                       ["committed_at", "commit_id"], F.col("next_offset"), time_block(F.col("committed_at"), 86400),
+                       "previous_offset")
     resets = c.where(F.col("next_offset") < F.col("previous_offset"))
     return resets.select("commit_id", "query_name", "topic", "partition", "previous_offset", "next_offset",
                          "committed_at", (F.col("previous_offset") - F.col("next_offset")).alias("replayed"))

@@ -187,6 +187,78 @@ def person_address_changes(spark: SparkSession, data_dir: str) -> DataFrame:
                           F.col("City").alias("new_city"), F.col("State").alias("new_state"))
 
 
+VERSION_FIELDS = ["Name", "Age", "City", "State"]
+
+
+def person_versions(processed: DataFrame) -> DataFrame:
+    """Every version of each person's record with the time span ``valid_from`` (included) to ``valid_to`` (excluded, NULL
+    while it holds). Of rows with one event_time the last counts; equal neighbours are one version.
+
+    Rows are compared with their neighbours in blocks of a day, so a person with very many rows is spread over tasks."""
+    spark, folder = processed.sparkSession, run_dir(processed.sparkSession, "person-versions")
+    order = F.struct(*HISTORY_ORDER[1:], "topic", "batch_id")
+    (_current_rows(processed).groupBy("ID", "event_time").agg(F.max_by(F.struct(*VERSION_FIELDS), order).alias("state"))
+     .write.parquet(f"{folder}/states"))
+    before = previous_value(spark.read.parquet(f"{folder}/states"), ["ID"], ["event_time"], F.col("state"),
+                            time_block(F.col("event_time"), 86400), "before")
+    (before.where(~F.col("before_exists") | ~F.col("before").eqNullSafe(F.col("state")))
+     .select("ID", "state", "event_time", (-F.unix_micros("event_time")).alias("back")).write.parquet(f"{folder}/versions"))
+    # Seen backwards in time, a version's successor is the one before it.
+    after = previous_value(spark.read.parquet(f"{folder}/versions"), ["ID"], ["back"], F.col("event_time"),
+                           F.floor(F.col("back") / F.lit(86_400_000_000)), "valid_to")
+    return after.select("ID", "state.*", F.col("event_time").alias("valid_from"), "valid_to")
+
+
+def extend_history(history: DataFrame, processed: DataFrame, promoted: DataFrame) -> DataFrame:
+    """The history table after ``promoted`` rows were added to ``processed``: people among them get their versions anew, because
+    a late record can split a past version; all others keep theirs."""
+    people = promoted.where("ID is not null").select("ID").distinct()
+    return (history.join(people, "ID", "left_anti")
+            .unionByName(person_versions(processed.join(people, "ID", "left_semi"))))
+
+
+def person_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the history table of all people in Processed and return it."""
+    path = f"{run_dir(spark, 'person-history')}/people"
+    person_versions(_processed(spark, data_dir)).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def promotion_latency_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per processing date, the hours from a record's event time to the end of the run that first loaded it: mean, 95th
+    percentile and maximum, with the number of records and of those whose load was never logged.
+
+    The percentile is exact. Counts per minute of latency tell which minute holds it, and only that minute's records are
+    ordered."""
+    loads = (read_table(spark, data_dir, "promotion_loads").groupBy("batch_id", "topic", "partition")
+             .agg(F.min("loaded_at").alias("loaded_at")))
+    first = first_load(_processed(spark, data_dir), [*ROW_ID, "ProcessingDate", "event_time", "batch_id"])
+    latency = F.unix_micros("loaded_at") - F.unix_micros("event_time")
+    path = f"{run_dir(spark, 'promotion-latency')}/latencies"
+    (first.join(loads, ["batch_id", "topic", "partition"], "left").groupBy("ProcessingDate", latency.alias("latency"))
+     .agg(F.count(F.lit(1)).alias("n")).write.parquet(path))
+    counts = spark.read.parquet(path).withColumn("minute", F.floor(F.col("latency") / F.lit(60_000_000)))
+    hours = lambda micros: micros / F.lit(3.6e9)
+    totals = counts.groupBy("ProcessingDate").agg(
+        F.sum("n").alias("records"), F.coalesce(F.sum(F.when(F.col("latency").isNull(), F.col("n"))), F.lit(0)).alias("unlogged"),
+        F.sum(F.col("latency").cast("double") * F.col("n")).alias("sum"), F.max("latency").alias("max"))
+    known = counts.where("latency is not null")
+    by_day, so_far = Window.partitionBy("ProcessingDate"), [Window.unboundedPreceding, Window.currentRow]
+    minutes = (known.groupBy("ProcessingDate", "minute").agg(F.sum("n").alias("n"))
+               .withColumn("upto", F.sum("n").over(by_day.orderBy("minute").rowsBetween(*so_far)))
+               .withColumn("rank", F.ceil(F.sum("n").over(by_day) * 95 / 100))
+               .where("upto >= rank and upto - n < rank")
+               .select(F.col("ProcessingDate").alias("day"), F.col("minute").alias("in_minute"),
+                       (F.col("rank") - F.col("upto") + F.col("n")).alias("rank")))
+    p95 = (known.join(minutes, F.expr("ProcessingDate <=> day and minute = in_minute"))
+           .withColumn("upto", F.sum("n").over(by_day.orderBy("latency").rowsBetween(*so_far)))
+           .where("upto >= rank").groupBy("day").agg(F.min("latency").alias("p95")))
+    joined = totals.join(p95, F.expr("ProcessingDate <=> day"), "left")
+    return joined.select("ProcessingDate", "records", "unlogged",
+                         hours(F.col("sum") / F.nullif(F.col("records") - F.col("unlogged"), F.lit(0))).alias("avg_hours"),
+                         hours(F.col("p95")).alias("p95_hours"), hours(F.col("max")).alias("max_hours"))
+
+
 def processed_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row ids stored more than once in Processed, with the promotion runs that wrote them."""
     p = _processed(spark, data_dir)
@@ -326,3 +398,28 @@ SELECT field, count(*) AS rows, count(*) FILTER (WHERE is_null) AS nulls,
        CAST(max(length(s)) AS INTEGER) AS max_chars
 FROM f GROUP BY field
 """
+
+PERSON_HISTORY_SQL = """
+WITH r AS (
+    SELECT DISTINCT ON (ID, event_time) ID, event_time, {'Name': Name, 'Age': Age, 'City': City, 'State': State} AS s
+    FROM processed_records WHERE ID IS NOT NULL AND _error IS NULL
+    ORDER BY ID, event_time, ingest_date DESC NULLS LAST, "partition" DESC NULLS LAST, "offset" DESC NULLS LAST,
+             record_pos DESC NULLS LAST, topic DESC NULLS LAST, batch_id DESC NULLS LAST),
+c AS (SELECT *, row_number() OVER w AS n, lag(s) OVER w AS before FROM r WINDOW w AS (PARTITION BY ID ORDER BY event_time)),
+v AS (SELECT * FROM c WHERE n = 1 OR before.Name IS DISTINCT FROM s.Name OR before.Age IS DISTINCT FROM s.Age
+                            OR before.City IS DISTINCT FROM s.City OR before.State IS DISTINCT FROM s.State)
+SELECT ID, s.Name, s.Age, s.City, s.State, event_time AS valid_from,
+       lead(event_time) OVER (PARTITION BY ID ORDER BY event_time) AS valid_to
+FROM v
+"""
+
+PROMOTION_LATENCY_REPORT_SQL = """
+WITH p AS (SELECT DISTINCT ON (topic, "partition", "offset", record_pos) * FROM processed_records
+           ORDER BY topic, "partition", "offset", record_pos, batch_id),
+l AS (SELECT batch_id, topic, "partition", min(loaded_at) AS loaded_at FROM promotion_loads GROUP BY ALL),
+h AS (SELECT ProcessingDate, (epoch_us(loaded_at) - epoch_us(event_time)) / 3.6e9 AS hours
+      FROM p LEFT JOIN l USING (batch_id, topic, "partition"))
+SELECT ProcessingDate, count(*) AS records, count(*) - count(hours) AS unlogged, avg(hours) AS avg_hours,
+       quantile_disc(hours, 0.95) AS p95_hours, max(hours) AS max_hours
+FROM h GROUP BY ProcessingDate
+"""

@@ -66,6 +66,9 @@ def run_append_to_end(spark: SparkSession, source: DataFrame, schema: StructType
     the input is consumed, one marker row (``marker``, with a far-future event time) is fed through a
     second file source on the same checkpoint: the watermark moves past every real window, which are all
     emitted, while the marker's own window stays open and never appears in the output.
+
+    This ends the stream: ``base`` is a new folder with a checkpoint of its own, which takes no later data. A stream that is
+    to go on is started with :func:`run_available` or :func:`start_stream` and leaves its open windows to the next run.
     """
     marker_dir = f"{base}/_end_marker"
     spark.createDataFrame([], schema).write.parquet(f"{marker_dir}/empty")

@@ -150,6 +150,20 @@ def test_quality_on_held_out_texts():
     assert quality.fit_on_texts([], [], 0.5).scores(["a"])[0] == 0.5
 
 
+def test_quality_does_not_depend_on_length(spark):
+    rng = random.Random(9)
+    opening = made_up_text(rng, 500)[:2000]
+    good = lambda n: made_up_text(rng, n)
+    bad = lambda n: "!! ".join(made_up_text(rng, n).upper().split())
+    # All texts open alike, so only what follows tells them apart.
+    texts = [opening + (good if i % 2 else bad)(1500) for i in range(120)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    model = quality.fit_quality(docs, docs.selectExpr("doc_id", "cast(doc_id % 2 as int) as label"))
+    for n in (300, 3000, 100_000):
+        high, low = model.scores([good(n), bad(n)])
+        assert high > 0.9 and low < 0.1
+
+
 def test_personal_data_rules_and_tagger():
     # Made-up addresses and numbers.
     text = "é a.b@c-d.org, 10.0.0.1 999.1.1.1, 4111 1111 1111 1111, 4111111111111112, +1 (017) 555-7713 @x +12"

@@ -49,7 +49,8 @@ def _archive(spark, a):
     from tidewater.plans.promote import read_processed
 
     now = dt.date.fromisoformat(a.now) if a.now else dt.datetime.now(dt.timezone.utc).date()
-    archive_expired(spark, a.raw, a.archive, now, a.retention_days, read_processed(spark, a.processed))
+    archive_expired(spark, a.raw, a.archive, now, a.retention_days, read_processed(spark, a.processed),
+                    strict=a.strict)
 
 
 def _compact(spark, a):
@@ -103,6 +104,7 @@ def parser() -> argparse.ArgumentParser:
     s.add_argument("--retention-days", type=int, default=30)
     s.add_argument("--now", help="YYYY-MM-DD, default today (UTC)")
     s.add_argument("--processed", required=True, help="the Processed zone, which must hold what expires")
+    s.add_argument("--strict", action="store_true", help="the Processed zone is filled by promote --strict")
     s.set_defaults(run=_archive)
 
     s = jobs.add_parser("compact", help="rewrite a RAW zone as few large files at a new location")

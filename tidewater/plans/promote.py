@@ -162,14 +162,15 @@ def daily_runs(raw: DataFrame, processed: DataFrame | None, first_batch: int) ->
 
 
 def promote_daily(spark: SparkSession, raw: DataFrame, zone: str, progress: str) -> int:
-    """Promote the ingest days after the last one in the log ``progress``, oldest first; return the first batch id.
+    """Promote the ingest days from the last one in the log ``progress`` on, oldest first; return the first batch id.
 
+    The last logged day is read again, since it may have been filling still when it was promoted; the days before it had ended.
     New rows are found in one pass and kept in a run folder by day. Each day is then appended to the zone as a batch of its
     own and logged, so a run that stops goes on with the day it stopped at; rows of that day that are in the zone
     already are not loaded again."""
     done = last_run_date(spark, progress)
     if done is not None:
-        raw = raw.where(F.col("ingest_date") > F.lit(done))
+        raw = raw.where(F.col("ingest_date") >= F.lit(done))
     processed = read_processed(spark, zone)
     first_batch = next_batch(processed)
     found = f"{run_dir(spark, 'daily-runs')}/rows"

@@ -14,6 +14,7 @@ from tidewater.functions.xmlwalk import layout_violations, walk
 from tidewater.plans import files, publish
 from tidewater.plans.end_to_end import run_end_to_end
 from tidewater.schemas import XML_FILES_SCHEMA
+from tidewater.sources.topics import file_topic_writer
 
 
 def _brute_file_rows(content: bytes):
@@ -187,3 +188,13 @@ def test_file_layout_report_matches_the_walker(spark, odd_dir):
         want += [(p, path, kind, n) for path, kind, n in layout_violations(text) or []]
     got = [tuple(r) for r in files.file_layout_report(spark, odd_dir).collect()]
     assert sorted(got) == sorted(want)
+
+
+def test_file_topic_offsets_are_unique_across_large_batches(spark, tmp_path):
+    rows = spark.range(0, 150, numPartitions=150).select(
+        F.lit(b"k").alias("key"), F.lit(b"v").alias("value"), F.lit("t").alias("topic"), F.current_timestamp().alias("timestamp"))
+    write = file_topic_writer(str(tmp_path / "topic"))
+    for batch_id in range(2):
+        write(rows, batch_id)
+    offsets = [[r[0] for r in spark.read.parquet(str(tmp_path / "topic" / f"batch-{b:08d}")).select("offset").collect()] for b in range(2)]
+    assert [len(set(o)) for o in offsets] == [150, 150] and max(offsets[0]) < min(offsets[1])

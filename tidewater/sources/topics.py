@@ -87,16 +87,24 @@ def write_topic(df: DataFrame, checkpoint: str, servers: str | None = None, path
             .option("path", path).option("checkpointLocation", checkpoint))
 
 
+#: Row numbers take the lower 33 bits of what monotonically_increasing_id() gives, the task's number the bits above.
+BATCH_TASKS = 128
+BATCH_OFFSETS = BATCH_TASKS << 33
+
+
 def file_topic_writer(path: str, partitions: int = 12):
     """``foreachBatch`` body appending a micro-batch of ``key, value, topic, timestamp`` messages to a
     file-backed topic, the way a broker would: a partition from the key's hash and offsets that rise with
-    each batch. Each batch goes to its own folder and a replayed batch overwrites it."""
+    each batch. Each batch goes to its own folder and a replayed batch overwrites it.
+
+    It stands in for a broker in tests and trials; for real topics, :func:`write_topic` uses Spark's Kafka sink. A batch is
+    numbered in at most ``BATCH_TASKS`` tasks, so that its offsets end before those of the next."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        messages = batch.select(
+        messages = batch.coalesce(BATCH_TASKS).select(
             "key", "value", "topic",
             F.pmod(F.xxhash64("key"), F.lit(partitions)).cast("int").alias("partition"),
-            (F.lit(batch_id).cast("long") * F.lit(1 << 40) + F.monotonically_increasing_id()).alias("offset"),
+            (F.lit(batch_id).cast("long") * F.lit(BATCH_OFFSETS) + F.monotonically_increasing_id()).alias("offset"),
             "timestamp", F.lit(0).alias("timestampType"))
         messages.write.mode("overwrite").parquet(f"{path}/batch-{batch_id:08d}")
 

@@ -229,6 +229,16 @@ def test_benchmark_passages(spark, docs, texts):
     assert decontamination.find_passages(docs.union(docs), frame.limit(0)).count() == 2 * len(texts)
 
 
+def test_benchmark_items_without_an_id_count(spark):
+    words = [f"word{i}" for i in range(40)]
+    docs = spark.createDataFrame([(1, " ".join(words[:20])), (2, " ".join(words[20:])), (3, "none of it")], "doc_id long, text string")
+    frame = spark.createDataFrame([(None, " ".join(words[3:15])), (None, "word25 word26"), (7, " ".join(words[4:16]))],
+                                  "item_id long, text string")
+    got = {r.doc_id: (r.n_hit, set(r["items"])) for r in decontamination.find_passages(docs, frame).collect()}
+    assert got == {1: (13, {None, 7}), 2: (2, {None}), 3: (0, set())}
+    assert [r.doc_id for r in decontamination.drop_contaminated(docs, frame).collect()] == [3]
+
+
 def test_mixing_meets_targets(spark):
     rng = random.Random(8)
     make = lambda parts: " ".join(rng.choice(parts) for _ in range(30))

@@ -6,7 +6,7 @@ fingerprints meet, the match is extended word by word in both directions; it cou
 item of fewer words. Such short items are found by one of their words instead.
 
 A-Z are lower-cased; words are runs of a-z, 0-9 and characters outside ASCII. Null and empty texts have no words. Rows
-repeated in ``documents`` stay repeated in the result; items that share an id count as one.
+repeated in ``documents`` stay repeated in the result; items that share an id count as one, and so do items without an id.
 """
 
 from __future__ import annotations
@@ -55,9 +55,10 @@ def _places(array: str, value: Column) -> Column:
 def find_passages(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """One row per row of ``documents`` (doc_id, text): its id, a hash of its text, ``n_words``, ``n_hit`` (words inside passages of the
     benchmark) and ``items`` (ids of the items they are from)."""
-    items = (_with_grams(benchmark.select("item_id", "text")).where(F.size("words") > 0)
+    # Ids may be null, so items are told apart by a key that never is.
+    items = (_with_grams(benchmark.select("item_id", "text", F.xxhash64("item_id", "text").alias("item_key"))).where(F.size("words") > 0)
              .withColumn("short", F.size("words") < PASSAGE_WORDS))
-    prints = items.select("item_id", "short", F.explode(F.when(F.col("short"), F.array(F.array_min("hashes")))
+    prints = items.select("item_key", "short", F.explode(F.when(F.col("short"), F.array(F.array_min("hashes")))
                                                         .otherwise(F.col("prints"))).alias("print"))
     found = prints.agg(F.count("*"), F.max("short")).first()
     blocks, any_short = max(1, -(-found[0] // BLOCK_FINGERPRINTS)), bool(found[1])
@@ -80,19 +81,19 @@ def find_passages(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
 def _block_hits(docs: DataFrame, own_prints: Column, items: DataFrame, prints: DataFrame, number: int,
                 blocks: int) -> DataFrame:
     """Hits of one block of items, as (doc_id, text_hash, n_words, row, hit)."""
-    in_block = F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == number
-    wanted = prints.where(in_block).select("print", "item_id").distinct()
-    texts = items.where(in_block).select("item_id", F.col("words").alias("item_words"), F.col("hashes").alias("item_hashes"),
+    in_block = F.pmod("item_key", F.lit(blocks)) == number
+    wanted = prints.where(in_block).select("print", "item_key").distinct()
+    texts = items.where(in_block).select("item_key", "item_id", F.col("words").alias("item_words"), F.col("hashes").alias("item_hashes"),
                                          F.col("grams").alias("item_grams"), "short")
     row = [F.lit(None).cast("long")] if number == 0 else []
     own = docs.select("doc_id", "text_hash", "words", "hashes", "grams",
                       F.explode(F.concat(own_prints, F.array(*row).cast("array<bigint>"))).alias("print"))
-    met = (own.join(F.broadcast(wanted), "print", "left").where("print is null or item_id is not null")
-           .join(F.broadcast(texts), "item_id", "left"))
+    met = (own.join(F.broadcast(wanted), "print", "left").where("print is null or item_key is not null")
+           .join(F.broadcast(texts), "item_key", "left"))
     at = F.when(F.col("short"), _places("hashes", F.col("print"))).otherwise(_places("grams", F.col("print")))
     item_at = F.when(F.col("short"), _places("item_hashes", F.col("print"))).otherwise(_places("item_grams", F.col("print")))
     n_words = F.size("words").cast("long").alias("n_words")
-    placed = (met.select("doc_id", "text_hash", n_words, "words", "item_id", "item_words", "short",
+    placed = (met.select("doc_id", "text_hash", n_words, "words", "item_key", "item_id", "item_words", "short",
                          F.col("print").isNull().alias("row"), F.explode_outer(at).alias("at"), item_at.alias("item_places"))
               .select("*", F.explode_outer("item_places").alias("item_at")))
     # Offsets from the meeting point at which the words differ or either text ends, nearest on both sides.
@@ -100,7 +101,7 @@ def _block_hits(docs: DataFrame, own_prints: Column, items: DataFrame, prints: D
     same = lambda o: F.get("words", F.col("at") + o).eqNullSafe(F.get("item_words", F.col("item_at") + o))
     odd = F.filter(F.sequence(-F.col("item_at") - 1, size - F.col("item_at")),
                    lambda o: ~same(o) | (F.col("item_at") + o < 0) | (F.col("item_at") + o >= size))
-    runs = placed.withColumn("odd", F.when(F.col("item_id").isNotNull(), odd))
+    runs = placed.withColumn("odd", F.when(F.col("item_key").isNotNull(), odd))
     runs = runs.select("*", F.array_max(F.filter("odd", lambda o: o < 0)).alias("before"),
                        F.array_min(F.filter("odd", lambda o: o >= 0)).alias("after"))
     long_enough = F.col("after") - F.col("before") - 1 >= F.least(size, F.lit(PASSAGE_WORDS))

@@ -140,6 +140,13 @@ def test_languages_and_spans():
     assert spans[3][1][0] == mixed.index(".") + 2
 
 
+def test_best_path_may_leave_out_the_language_with_the_highest_total():
+    model = language.LanguageModel(["aa", "bb", "cc"], np.empty((0, 3)), np.empty((0, 3)))
+    scores = np.array([[10.0, -30.0, 0.0], [-30.0, 10.0, 0.0]])
+    assert model.path(scores, penalty=12.0).tolist() == [0, 1]
+    assert model.path(scores, penalty=21.0).tolist() == [2, 2]
+
+
 def test_quality_on_held_out_texts():
     rng = random.Random(6)
     good = [made_up_text(rng, 80) for _ in range(120)]

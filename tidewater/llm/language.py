@@ -82,10 +82,11 @@ class LanguageModel:
     def path(self, scores: np.ndarray, penalty: float = SWITCH_PENALTY) -> np.ndarray:
         """The language of each word on the best path."""
         best = int(scores.sum(axis=0).argmax())
-        # No stretch where another language gains more than a switch costs: one language is the best path.
+        # No stretch where another language gains more than half of what a switch costs: one language is the best path, since
+        # n stretches in other languages take at least n - 1 switches, and one alone over the whole text gains nothing.
         gains = np.cumsum(scores - scores[:, best:best + 1], axis=0)
         before = np.minimum.accumulate(np.vstack([np.zeros(gains.shape[1]), gains[:-1]]), axis=0)
-        if (gains - before).max() <= penalty:
+        if (gains - before).max() <= penalty / 2:
             return np.full(len(scores), best)
         value, origin = [0.0] * len(self.languages), []
         for row in scores.tolist():

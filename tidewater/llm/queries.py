@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm import decontamination, exact_dedup, language, mixing, personal_data, quality, simhash, substring_dedup, token_counts
+from tidewater.llm import (decontamination, exact_dedup, language, line_cleaning, mixing, personal_data, quality, simhash, substring_dedup,
+                           token_counts)
 from tidewater.sources.tables import read_table
 
 #: Documents that score less are of low quality.
@@ -86,3 +87,8 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Personal data in every document."""
     docs = read_table(spark, data_dir, "documents")
     return personal_data.find_personal_data(docs, personal_data.fit_tagger(docs))
+
+
+def rule_checked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents pass the quality rules once lines that aren't prose are gone, with what the rules counted."""
+    return line_cleaning.clean_documents(read_table(spark, data_dir, "documents")).drop("clean_text")

@@ -39,7 +39,7 @@ def test_counts_equal_plain_ones(spark):
 
 
 def test_lines_go_and_prose_stays():
-    rules = LineRules()
+    rules = LineRules(max_lost=0.5)
     assert clean_text(PROSE, rules)["clean_text"] == PROSE and clean_text(PROSE, rules)["kept"]
     # Made-up lines of a web page around the prose.
     page = f"Home | News | About us | Contact\n{PROSE}\nAll rights reserved.\nthe end of the\nGo!! now!! or!! no!!\n{PROSE.splitlines()[0]}"

@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm import (decontamination, exact_dedup, language, line_cleaning, mixing, personal_data, quality, simhash, substring_dedup,
-                           token_counts)
+from tidewater.llm import (collocations, decontamination, exact_dedup, language, line_cleaning, mixing, personal_data, quality, simhash,
+                           substring_dedup, token_counts)
 from tidewater.sources.tables import read_table
 
 #: Documents that score less are of low quality.
@@ -92,3 +92,10 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 def rule_checked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which documents pass the quality rules once lines that aren't prose are gone, with what the rules counted."""
     return line_cleaning.clean_documents(read_table(spark, data_dir, "documents")).drop("clean_text")
+
+
+def language_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phrases of each language whose words keep company most."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "lang", "text")
+    return (collocations.top_collocations(docs, top=2000, min_count=30, longest=4)
+            .withColumnsRenamed({"count": "a", "first_count": "l", "rest_count": "r", "total_words": "n"}))

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import os
+import string
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm import (collocations, decontamination, exact_dedup, language, line_cleaning, mixing, personal_data, quality, simhash,
-                           substring_dedup, token_counts)
+from tidewater.llm import (collocations, decontamination, exact_dedup, language, line_cleaning, manifest, mixing, personal_data, quality,
+                           simhash, substring_dedup, token_counts)
+from tidewater.session import run_dir
 from tidewater.sources.tables import read_table
 
 #: Documents that score less are of low quality.
@@ -99,3 +101,16 @@ def language_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents").select("doc_id", "lang", "text")
     return (collocations.top_collocations(docs, top=2000, min_count=30, longest=4)
             .withColumnsRenamed({"count": "a", "first_count": "l", "rest_count": "r", "total_words": "n"}))
+
+
+def manifest_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document checked against a manifest of the table, after the capitals of a third of the texts were lost."""
+    docs, folder = read_table(spark, data_dir, "documents"), run_dir(spark, "manifest")
+    text, others = F.col("text"), [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    changed = F.crc32(F.col("doc_id").cast("string")) % 3 == 0
+    lower = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    leaf = manifest.row_hash(*others, text)
+    manifest.build_manifest(docs.select(F.col("doc_id").alias("id"), F.col("lang").alias("group"), leaf.alias("leaf"),
+                                        F.when(changed, manifest.row_hash(*others, lower)).otherwise(leaf).alias("now")), folder)
+    return (manifest.check_leaves(spark, folder).withColumn("proof_sha256", F.sha2("proof", 256))
+            .select(F.col("id").alias("doc_id"), "leaf", "subroot", "root", "proof_sha256", "folded_root", "verified"))

@@ -3,8 +3,9 @@
 Frequent phrases are mined as Toivonen proposed. A sample of the texts proposes phrases at a lowered threshold. One pass over all
 texts then counts exactly the proposed phrases and their negative border, which is every other phrase whose parts (the phrase
 without its last and without its first word) are all proposed. If a phrase of the border turns out frequent, longer ones may have
-been missed, so what is frequent is added to the proposals and a further pass counts the phrases that this newly admits, until a
-pass finds none that could be extended. The result is exact whatever the sample held; a poor one costs passes only.
+been missed, and an expansion pass counts them: every phrase not counted yet whose parts are frequent or not counted yet either. As
+it goes on from its own phrases, whatever their counts will be, nothing is left for a third pass. The result is exact whatever
+the sample held; a poor one costs time only.
 
 Which phrases are proposed is told to the tasks by a bitmap of fixed size over the phrases' hashes. Two phrases on one bit
 make the border larger, never the result different, since a phrase is counted everywhere or nowhere. Counts are
@@ -34,7 +35,8 @@ from tidewater.session import run_dir
 #: Bits of the bitmap of proposed phrases: 16 MiB, sent to every task.
 FILTER_BITS = 1 << 27
 BITMAP_BITS = 8 * 4096
-BLOCK_BYTES = 16 << 20
+#: Text that a task counts at once.
+BLOCK_BYTES = 8 << 20
 
 _BREAK, _SPACE = 10, 32
 _FOLD = bytes(_BREAK if c in b".,;:!?\n\v\f\r" else _SPACE if c in b" \t" else c + 32 if 65 <= c <= 90 else c for c in range(256))
@@ -45,20 +47,22 @@ def _split(text: bytes) -> tuple[pa.Array, np.ndarray]:
     """The words of a folded text, and for each the number of phrase breaks before it."""
     chars = np.frombuffer(text, np.uint8)
     breaks = chars == _BREAK
-    inside = ~(breaks | (chars == _SPACE))
-    edges = np.diff(inside.astype(np.int8), prepend=0, append=0)
-    starts, ends = np.flatnonzero(edges == 1), np.flatnonzero(edges == -1)
+    inside = np.zeros(len(chars) + 2, bool)
+    inside[1:-1] = ~(breaks | (chars == _SPACE))
+    edges = np.flatnonzero(inside[1:] != inside[:-1])
+    starts, ends = edges[::2], edges[1::2]
     offsets = np.concatenate([[0], np.cumsum(ends - starts)]).astype(np.int32)
-    words = pa.Array.from_buffers(pa.string(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(chars[inside])])
-    return words, np.cumsum(breaks)[starts]
+    words = pa.Array.from_buffers(pa.string(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(chars[inside[1:-1]])])
+    return words, np.searchsorted(np.flatnonzero(breaks), starts)
 
 
 class PhraseCounter:
-    """Counts the phrases of up to ``longest`` words whose parts are all in the bitmap ``proposed``, less those that the pass with
-    the bitmap ``earlier`` has counted. Without ``proposed``, all phrases count."""
+    """Counts phrases of up to ``longest`` words. The first pass counts those whose parts are all in the bitmap ``proposed`` (without it,
+    all phrases). The second, with the bitmap ``frequent`` of what the first has found, counts all others whose parts may be frequent:
+    they were found, or not counted yet."""
 
-    def __init__(self, longest: int, proposed: np.ndarray | None = None, earlier: np.ndarray | None = None):
-        self.longest, self.proposed, self.earlier = longest, proposed, earlier
+    def __init__(self, longest: int, proposed: np.ndarray | None = None, frequent: np.ndarray | None = None):
+        self.longest, self.proposed, self.frequent = longest, proposed, frequent
 
     def count(self, lang: str, text: bytes) -> Iterator[pa.RecordBatch]:
         """Counts of one block of folded text: phrases, and the number of all words as the phrase of no words."""
@@ -69,52 +73,53 @@ class PhraseCounter:
         known, ids = encoded.dictionary, encoded.indices.to_numpy().astype(np.int64)
         seed = xxhash.xxh3_64_intdigest(lang)
         hashes = np.array([xxhash.xxh3_64_intdigest(w, seed) for w in known.to_pylist()], np.uint64)[ids]
-        # Where a phrase of n words stands, its hash, its number in the block, and whether the earlier pass has counted it.
-        at, codes, numbers = np.arange(len(ids)), hashes, ids
-        done = np.full(len(ids), self.earlier is not None)
-        if self.earlier is None:
+        # By where a phrase of n words starts: its hash, whether the first pass counts it, and whether the second does.
+        codes, first, second = hashes, np.ones(len(ids), bool), np.zeros(len(ids), bool)
+        if self.frequent is None:
             yield _counts(lang, 0, pa.array([""]), np.zeros(1, np.uint64), np.array([len(ids)]))
         for n in range(1, self.longest + 1):
             if n > 1:
-                fits = at + n - 1 < len(ids)
-                fits[fits] = pieces[at[fits]] == pieces[at[fits] + n - 1]
-                at, codes, numbers, done = at[fits], codes[fits], numbers[fits], done[fits]
-                rest = _codes(hashes, at + 1, n - 1)
-                if self.proposed is not None:
-                    fits = _has(self.proposed, codes) & _has(self.proposed, rest)
-                    if self.earlier is not None:
-                        done &= _has(self.earlier, codes) & _has(self.earlier, rest)
-                    at, codes, numbers, done = at[fits], codes[fits], numbers[fits], done[fits]
-                codes = _extend(codes, hashes[at + n - 1])
-                numbers = numbers * len(known) + ids[at + n - 1]
-            if not len(at):
-                return
-            numbers, distinct = pd.factorize(numbers)
-            example = np.empty(len(distinct), np.int64)
-            example[numbers[::-1]] = np.arange(len(at))[::-1]
-            example, counts = example[~done[example]], np.bincount(numbers)[~done[example]]
-            if len(example):
-                parts = [known.take(pa.array(ids[at[example] + i])) for i in range(n)]
+                whole = pieces[:-n + 1] == pieces[n - 1:]
+                proposed = _in_bitmap(self.proposed, codes, first)
+                possible = second | _in_bitmap(self.frequent, codes, first)
+                first = whole & proposed[:-1] & proposed[1:]
+                second = whole & possible[:-1] & possible[1:] & ~first
+                codes = _extend(codes[:-1], hashes[n - 1:])
+            at = np.flatnonzero(first if self.frequent is None else second)
+            if len(at):
+                example, counts = _distinct(ids, at, n, len(known))
+                parts = [known.take(pa.array(ids[example + i])) for i in range(n)]
                 yield _counts(lang, n, pc.binary_join_element_wise(*parts, " "), codes[example], counts)
 
 
+def _distinct(ids: np.ndarray, at: np.ndarray, n: int, words: int) -> tuple[np.ndarray, np.ndarray]:
+    """Of the phrases of ``n`` words that start at ``at``: a place of each different one, and how often it occurs."""
+    numbers, limit = ids[at], words
+    for i in range(1, n):
+        if limit * words >= 1 << 63:
+            numbers, distinct = pd.factorize(numbers)
+            limit = len(distinct)
+        numbers, limit = numbers * words + ids[at + i], limit * words
+    numbers, distinct = pd.factorize(numbers)
+    example = np.empty(len(distinct), np.int64)
+    example[numbers] = at
+    return example, np.bincount(numbers)
+
+
 def _extend(codes: np.ndarray, word: np.ndarray) -> np.ndarray:
     """Hashes of phrases with one more word."""
     mixed = (codes ^ (codes >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9) + word
     return mixed ^ (mixed >> np.uint64(32))
 
 
-def _codes(hashes: np.ndarray, at: np.ndarray, n: int) -> np.ndarray:
-    """Hashes of the ``n`` words from each place in ``at``."""
-    codes = hashes[at]
-    for i in range(1, n):
-        codes = _extend(codes, hashes[at + i])
-    return codes
-
-
-def _has(bitmap: np.ndarray, codes: np.ndarray) -> np.ndarray:
-    bit = (codes >> np.uint64(1)) % np.uint64(8 * len(bitmap))
-    return (bitmap[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1 == 1
+def _in_bitmap(bitmap: np.ndarray | None, codes: np.ndarray, among: np.ndarray) -> np.ndarray:
+    """Which of the phrases ``among`` have their bit set."""
+    if bitmap is None:
+        return among
+    out = among.copy()
+    bit = (codes[among] >> np.uint64(1)) % np.uint64(8 * len(bitmap))
+    out[among] = (bitmap[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1 == 1
+    return out
 
 
 def _counts(lang: str, n: int, phrases: pa.Array, codes: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
@@ -140,10 +145,10 @@ def _blocks(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[tup
     yield from ((k, b"\n".join(v)) for k, v in pending.items())
 
 
-def count_phrases(texts: DataFrame, longest: int, proposed: np.ndarray | None = None, earlier: np.ndarray | None = None,
+def count_phrases(texts: DataFrame, longest: int, proposed: np.ndarray | None = None, frequent: np.ndarray | None = None,
                   block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Exact counts over ``texts`` (lang, text) of what :class:`PhraseCounter` admits, one row for each language and phrase."""
-    bitmaps = texts.sparkSession.sparkContext.broadcast((proposed, earlier))
+    bitmaps = texts.sparkSession.sparkContext.broadcast((proposed, frequent))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counter = PhraseCounter(longest, *bitmaps.value)
@@ -175,17 +180,15 @@ def frequent_phrases(docs: DataFrame, min_count: int = 30, longest: int = 4, sam
     texts = docs.withColumn("lang", F.coalesce("lang", F.lit("und")))
     picked = texts.where(F.pmod(F.xxhash64(*docs.columns), F.lit(1 << 20)) < int(sample_share * (1 << 20)))
     likely = F.col("count") >= max(2, math.ceil(0.6 * sample_share * min_count))
-    extendable = F.col("words").between(1, longest - 1)
-    proposed = phrase_bitmap(count_phrases(picked, longest, block_bytes=block_bytes).where(extendable & likely), filter_bits)
-    earlier, passes = None, []
-    while True:
-        passes.append(f"{folder}/pass-{len(passes)}")
-        counted = count_phrases(texts, longest, proposed, earlier, block_bytes)
-        counted.where((F.col("words") == 0) | (F.col("count") >= min_count)).write.parquet(passes[-1])
-        found = proposed | phrase_bitmap(spark.read.parquet(passes[-1]).where(extendable), filter_bits)
-        if np.array_equal(found, proposed):
-            return spark.read.parquet(*passes).drop("code")
-        earlier, proposed = proposed, found
+    sampled = count_phrases(picked, longest - 1, block_bytes=block_bytes).where((F.col("words") > 0) & likely)
+    proposed, passes = phrase_bitmap(sampled, filter_bits), [f"{folder}/pass-1"]
+    counted = count_phrases(texts, longest, proposed, block_bytes=block_bytes)
+    counted.where((F.col("words") == 0) | (F.col("count") >= min_count)).write.parquet(passes[0])
+    frequent = phrase_bitmap(spark.read.parquet(passes[0]).where(F.col("words").between(1, longest - 1)), filter_bits)
+    if (frequent & ~proposed).any():
+        passes.append(f"{folder}/pass-2")
+        count_phrases(texts, longest, proposed, frequent, block_bytes).where(F.col("count") >= min_count).write.parquet(passes[1])
+    return spark.read.parquet(*passes).drop("code")
 
 
 def _contained(phrase: str, words: str) -> Column:

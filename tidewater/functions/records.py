@@ -7,6 +7,8 @@ the bad field.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,11 +16,14 @@ from tidewater.schemas import BAD_TYPE, BAD_XML, NO_RECORDS
 
 # Shape handed to from_xml: the record with string leaves, always as an array of records, plus the
 # corrupt-record column that flags documents that are not well-formed.
-XML_PARSE_SCHEMA = (
-    "Record ARRAY<STRUCT<ID: STRING, `@ID`: STRING, Name: STRING, "
-    "Details: STRUCT<Age: STRING, Address: STRUCT<City: STRING, State: STRING>>>>, "
-    "_corrupt_record STRING"
-)
+def xml_parse_schema(fields: Sequence[str] = ()) -> str:
+    """The schema, with the optional record elements ``fields``."""
+    more = "".join(f", `{f}`: STRING" for f in fields)
+    return ("Record ARRAY<STRUCT<ID: STRING, `@ID`: STRING, Name: STRING, "
+            f"Details: STRUCT<Age: STRING, Address: STRUCT<City: STRING, State: STRING>>{more}>>, _corrupt_record STRING")
+
+
+XML_PARSE_SCHEMA = xml_parse_schema()
 
 # Attributes have a prefix, so that none but ID's is taken for an element; surrounding white space is kept so that
 # trimming rules are ours, not the parser's.

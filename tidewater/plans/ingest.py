@@ -7,12 +7,14 @@ The same transform serves the streaming job, the bounded backfill and the batch
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.functions.payloads import payload_text, with_envelope
-from tidewater.functions.records import (document_error, explode_records, parse_document, record_error, record_id,
-                                         typed_record_columns)
+from tidewater.functions.payloads import ENVELOPE_FIELD, payload_text, with_envelope
+from tidewater.functions.records import (document_error, explode_records, parse_document, record_error, record_id, trim_spaces,
+                                         typed_record_columns, xml_parse_schema)
 from tidewater.operators.validation import assert_schema
 from tidewater.schemas import MESSAGE_ID, RAW_COLUMNS, RAW_SCHEMA, RECORD_SCHEMA, STAMPED_TOPIC_SCHEMA
 from tidewater.session import run_dir
@@ -23,26 +25,29 @@ from tidewater.streaming.runner import run_available
 MESSAGE_COLUMNS = ["key", "topic", "partition", "offset", "timestamp"]
 
 
-def parse_documents(messages: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+def parse_documents(messages: DataFrame, extra: tuple[str, ...] = (), fields: Sequence[str] = (),
+                    envelope: str = ENVELOPE_FIELD) -> DataFrame:
     """Messages -> one row per message with ``payload`` (decoded text), ``_msg_error`` and ``doc`` (the
-    parsed document; ``_msg_error`` also covers broken documents and documents without records)."""
+    parsed document; ``_msg_error`` also covers broken documents and documents without records). ``fields``
+    are optional record elements beyond the fixed ones, ``envelope`` the JSON field that holds the document."""
     payload = payload_text(F.col("value"))
-    staged = with_envelope(messages.select(*MESSAGE_COLUMNS, *extra, payload.alias("payload")))
-    staged = staged.withColumn("doc", parse_document(F.col("xml_data"))).drop("xml_data")
+    staged = with_envelope(messages.select(*MESSAGE_COLUMNS, *extra, payload.alias("payload")), field=envelope)
+    staged = staged.withColumn("doc", parse_document(F.col("xml_data"), xml_parse_schema(fields))).drop("xml_data")
     return staged.withColumn("_msg_error", F.coalesce(F.col("_msg_error"), document_error(F.col("doc"))))
 
 
-def parse_messages(messages: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+def parse_messages(messages: DataFrame, extra: tuple[str, ...] = (), fields: Sequence[str] = (),
+                   envelope: str = ENVELOPE_FIELD) -> DataFrame:
     """Messages -> one row per record (or per failed message) with the record's raw text leaves.
 
     Output columns: the message columns, ``payload`` (decoded text), ``_msg_error``, ``record_pos`` and
     ``rec`` (the record with string leaves).
     """
-    return explode_records(parse_documents(messages, extra)).drop("doc")
+    return explode_records(parse_documents(messages, extra, fields, envelope)).drop("doc")
 
 
-def raw_rows(parsed: DataFrame, ingest_date: Column | None = None, extra: tuple[str, ...] = ()) -> DataFrame:
-    """Parsed records -> RAW zone columns, in RAW's order."""
+def raw_rows(parsed: DataFrame, ingest_date: Column | None = None, extra: tuple[str, ...] = (), fields: Sequence[str] = ()) -> DataFrame:
+    """Parsed records -> RAW zone columns, in RAW's order; then ``fields``, trimmed like Name."""
     typed = typed_record_columns(F.col("rec"))
     is_msg_error = F.col("_msg_error").isNotNull()
     out = parsed.select(
@@ -58,15 +63,16 @@ def raw_rows(parsed: DataFrame, ingest_date: Column | None = None, extra: tuple[
         F.when(is_msg_error, F.col("payload")).alias("_payload"),
         (ingest_date if ingest_date is not None else F.current_date()).alias("ingest_date"),
         *extra,
+        *[trim_spaces(F.col("rec")[f]).alias(f) for f in fields],
     )
-    return out.select(*RAW_COLUMNS, *extra)
+    return out.select(*RAW_COLUMNS, *fields, *extra)
 
 
-def ingest_frame(messages: DataFrame, ingest_date: Column | None = None,
-                 extra: tuple[str, ...] = ()) -> DataFrame:
+def ingest_frame(messages: DataFrame, ingest_date: Column | None = None, extra: tuple[str, ...] = (),
+                 fields: Sequence[str] = (), envelope: str = ENVELOPE_FIELD) -> DataFrame:
     """The whole per-message transform, on a batch or a stream of topic messages; ``extra`` message
-    columns are carried through to the end."""
-    return raw_rows(parse_messages(messages, extra), ingest_date, extra)
+    columns are carried through to the end, ``fields`` and ``envelope`` as for :func:`parse_documents`."""
+    return raw_rows(parse_messages(messages, extra, fields, envelope), ingest_date, extra, fields)
 
 
 def drop_message_copies(messages: DataFrame, window: str = "7 days") -> DataFrame:

@@ -57,6 +57,20 @@ PROCESSED_SCHEMA = T.StructType(list(RAW_SCHEMA.fields) + [
 PROCESSED_COLUMNS = [f.name for f in PROCESSED_SCHEMA.fields]
 PROMOTED_COLUMNS = RAW_COLUMNS + ["ProcessingDate"]
 
+# Messages that could not be fully ingested, and when a later attempt gave their records.
+QUARANTINE_SCHEMA = T.StructType([
+    T.StructField("topic", T.StringType()),
+    T.StructField("partition", T.IntegerType()),
+    T.StructField("offset", T.LongType()),
+    T.StructField("key", T.BinaryType()),
+    T.StructField("timestamp", T.TimestampType()),
+    T.StructField("_error", T.StringType()),
+    T.StructField("bad_records", T.IntegerType()),
+    T.StructField("payload", T.StringType()),
+    T.StructField("recovered_at", T.TimestampType()),
+    T.StructField("message_date", T.DateType()),
+])
+
 PERSON_FEED_SCHEMA = T.StructType([
     T.StructField("ID", T.IntegerType()),
     T.StructField("Name", T.StringType()),

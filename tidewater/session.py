@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -42,6 +44,17 @@ def build_session(app: str = "tidewater", master: str | None = None,
     return spark
 
 
+@contextmanager
+def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """A session setting for the actions within the block."""
+    before = spark.conf.get(key)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def pin_settings(spark: SparkSession) -> None:
     """Settings that results depend on: dates and hours are UTC, and a JSON object may repeat a field."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")

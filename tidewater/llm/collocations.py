@@ -1,15 +1,15 @@
 """Words that keep company: frequent phrases of a language, scored by how much of their parts' use they make up.
 
-Frequent phrases are mined as Toivonen proposed. A sample of the texts proposes phrases at a lowered threshold. One pass over all
-texts then counts exactly the proposed phrases and their negative border, which is every other phrase whose parts (the phrase
-without its last and without its first word) are all proposed. If a phrase of the border turns out frequent, longer ones may have
-been missed, and an expansion pass counts them: every phrase not counted yet whose parts are frequent or not counted yet either. As
-it goes on from its own phrases, whatever their counts will be, nothing is left for a third pass. The result is exact whatever
-the sample held; a poor one costs time only.
+Frequent phrases are mined as Toivonen proposed. A sample of the texts proposes phrases at a lowered threshold. A pass over all texts
+then counts the proposed phrases and their negative border, which is every other phrase whose parts (the phrase without its last
+and without its first word) are all proposed. Most of these are rare, so this pass adds up by the phrases' hashes alone. The next one
+counts, by phrase and exactly, those whose hash is frequent. Where the border turned out frequent, longer phrases may have been missed;
+the same pass expands it by every phrase not counted yet whose parts are frequent or not counted yet either. As it goes on from
+its own phrases, whatever their counts will be, nothing is left for another pass. The result is exact whatever the sample held.
 
-Which phrases are proposed is told to the tasks by a bitmap of fixed size over the phrases' hashes. Two phrases on one bit
-make the border larger, never the result different, since a phrase is counted everywhere or nowhere. Counts are
-added up in blocks of text, in tasks and then by phrase, so no frequent phrase or language gathers rows anywhere.
+What is proposed and what is frequent is told to the tasks by bitmaps of fixed size over the hashes. Phrases that share a bit or a
+hash are counted in vain at worst, since a phrase is counted everywhere or nowhere. Counts are added up in blocks of text,
+in tasks and then by phrase, so no frequent phrase or language gathers rows anywhere.
 
 Texts are in lower case (A to Z only) and end phrases at ``. , ; : ! ?`` and line breaks; words are what stands between spaces and
 tabs. Null texts have no words, null languages count as ``und``, repeated rows count each time, and an empty table
@@ -40,7 +40,8 @@ BLOCK_BYTES = 8 << 20
 
 _BREAK, _SPACE = 10, 32
 _FOLD = bytes(_BREAK if c in b".,;:!?\n\v\f\r" else _SPACE if c in b" \t" else c + 32 if 65 <= c <= 90 else c for c in range(256))
-_COUNTS = pa.schema([("lang", pa.string()), ("words", pa.int32()), ("phrase", pa.string()), ("code", pa.int64()), ("count", pa.int64())])
+_HASH_COUNTS = pa.schema([("code", pa.int64()), ("count", pa.int64())])
+_COUNTS = pa.schema([("lang", pa.string()), ("words", pa.int32()), ("phrase", pa.string()), ("count", pa.int64())])
 
 
 def _split(text: bytes) -> tuple[pa.Array, np.ndarray]:
@@ -57,15 +58,32 @@ def _split(text: bytes) -> tuple[pa.Array, np.ndarray]:
 
 
 class PhraseCounter:
-    """Counts phrases of up to ``longest`` words. The first pass counts those whose parts are all in the bitmap ``proposed`` (without it,
-    all phrases). The second, with the bitmap ``frequent`` of what the first has found, counts all others whose parts may be frequent:
-    they were found, or not counted yet."""
+    """Finds the phrases of up to ``longest`` words to count in a block of text.
+
+    The first pass takes those whose parts are all in the bitmap ``proposed`` (without it, all phrases). The second, with the bitmap
+    ``frequent`` of what the first has found, takes the found ones, and all that the first has left out though their parts may be
+    frequent: they were found, or left out too."""
 
     def __init__(self, longest: int, proposed: np.ndarray | None = None, frequent: np.ndarray | None = None):
         self.longest, self.proposed, self.frequent = longest, proposed, frequent
 
-    def count(self, lang: str, text: bytes) -> Iterator[pa.RecordBatch]:
-        """Counts of one block of folded text: phrases, and the number of all words as the phrase of no words."""
+    def by_hash(self, lang: str, text: bytes) -> Iterator[pa.RecordBatch]:
+        """Counts for the first pass."""
+        for _, at, codes, *_ in self._places(lang, text):
+            numbers, distinct = pd.factorize(codes[at])
+            yield pa.RecordBatch.from_arrays([pa.array(distinct.view(np.int64)), pa.array(np.bincount(numbers))], schema=_HASH_COUNTS)
+
+    def by_phrase(self, lang: str, text: bytes) -> Iterator[pa.RecordBatch]:
+        """Counts for the second pass, and the number of all words as the phrase of no words."""
+        for n, at, _, ids, known in self._places(lang, text):
+            if n == 1:
+                yield _counts(lang, 0, pa.array([""]), np.array([len(ids)]))
+            example, counts = _distinct(ids, at, n, len(known))
+            parts = [known.take(pa.array(ids[example + i])) for i in range(n)]
+            yield _counts(lang, n, pc.binary_join_element_wise(*parts, " "), counts)
+
+    def _places(self, lang: str, text: bytes) -> Iterator[tuple]:
+        """For each length: where the phrases start, the hashes of all phrases of that length, the numbers of the words, and the words."""
         words, pieces = _split(text)
         if not len(words):
             return
@@ -73,23 +91,18 @@ class PhraseCounter:
         known, ids = encoded.dictionary, encoded.indices.to_numpy().astype(np.int64)
         seed = xxhash.xxh3_64_intdigest(lang)
         hashes = np.array([xxhash.xxh3_64_intdigest(w, seed) for w in known.to_pylist()], np.uint64)[ids]
-        # By where a phrase of n words starts: its hash, whether the first pass counts it, and whether the second does.
-        codes, first, second = hashes, np.ones(len(ids), bool), np.zeros(len(ids), bool)
-        if self.frequent is None:
-            yield _counts(lang, 0, pa.array([""]), np.zeros(1, np.uint64), np.array([len(ids)]))
+        # By where a phrase starts: whether the first pass takes it, and whether it may be frequent.
+        codes, first, possible = hashes, np.ones(len(ids), bool), None
         for n in range(1, self.longest + 1):
+            left_out = np.zeros(len(first), bool)
             if n > 1:
                 whole = pieces[:-n + 1] == pieces[n - 1:]
                 proposed = _in_bitmap(self.proposed, codes, first)
-                possible = second | _in_bitmap(self.frequent, codes, first)
                 first = whole & proposed[:-1] & proposed[1:]
-                second = whole & possible[:-1] & possible[1:] & ~first
+                left_out = whole & possible[:-1] & possible[1:] & ~first
                 codes = _extend(codes[:-1], hashes[n - 1:])
-            at = np.flatnonzero(first if self.frequent is None else second)
-            if len(at):
-                example, counts = _distinct(ids, at, n, len(known))
-                parts = [known.take(pa.array(ids[example + i])) for i in range(n)]
-                yield _counts(lang, n, pc.binary_join_element_wise(*parts, " "), codes[example], counts)
+            possible = left_out | _in_bitmap(self.frequent, codes, first)
+            yield n, np.flatnonzero(first if self.frequent is None else possible), codes, ids, known
 
 
 def _distinct(ids: np.ndarray, at: np.ndarray, n: int, words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -122,9 +135,8 @@ def _in_bitmap(bitmap: np.ndarray | None, codes: np.ndarray, among: np.ndarray)
     return out
 
 
-def _counts(lang: str, n: int, phrases: pa.Array, codes: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-    columns = [pa.array([lang] * len(counts)), pa.array(np.full(len(counts), n, np.int32)), phrases, pa.array(codes.view(np.int64)),
-               pa.array(counts.astype(np.int64))]
+def _counts(lang: str, n: int, phrases: pa.Array, counts: np.ndarray) -> pa.RecordBatch:
+    columns = [pa.array([lang] * len(counts)), pa.array(np.full(len(counts), n, np.int32)), phrases, pa.array(counts.astype(np.int64))]
     return pa.RecordBatch.from_arrays(columns, schema=_COUNTS)
 
 
@@ -147,16 +159,17 @@ def _blocks(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[tup
 
 def count_phrases(texts: DataFrame, longest: int, proposed: np.ndarray | None = None, frequent: np.ndarray | None = None,
                   block_bytes: int = BLOCK_BYTES) -> DataFrame:
-    """Exact counts over ``texts`` (lang, text) of what :class:`PhraseCounter` admits, one row for each language and phrase."""
+    """Counts over ``texts`` (lang, text) of what :class:`PhraseCounter` takes: by hash (``code``) in the first pass, by phrase in the second."""
     bitmaps = texts.sparkSession.sparkContext.broadcast((proposed, frequent))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counter = PhraseCounter(longest, *bitmaps.value)
         for lang, text in _blocks(batches, block_bytes):
-            yield from counter.count(lang, text)
+            yield from counter.by_hash(lang, text) if counter.frequent is None else counter.by_phrase(lang, text)
 
-    counted = texts.select("lang", "text").mapInArrow(count, "lang string, words int, phrase string, code long, count long")
-    return counted.groupBy("lang", "words", "phrase", "code").agg(F.sum("count").alias("count"))
+    keys = "code long" if frequent is None else "lang string, words int, phrase string"
+    counted = texts.select("lang", "text").mapInArrow(count, f"{keys}, count long")
+    return counted.groupBy(*counted.columns[:-1]).agg(F.sum("count").alias("count"))
 
 
 def phrase_bitmap(phrases: DataFrame, bits: int) -> np.ndarray:
@@ -175,20 +188,16 @@ def frequent_phrases(docs: DataFrame, min_count: int = 30, longest: int = 4, sam
     """All phrases of up to ``longest`` words that occur ``min_count`` times or more in a language of ``docs`` (lang, text and any columns
     that tell rows apart): ``lang``, ``words``, ``phrase``, ``count``. The row with no words counts all of the language.
 
-    Each pass is written to the shared folder, so a lost executor repeats only what it was doing."""
-    spark, folder = docs.sparkSession, run_dir(docs.sparkSession, "phrases")
+    The result is written to the shared folder, so that what follows doesn't count again."""
+    spark, path = docs.sparkSession, f"{run_dir(docs.sparkSession, 'phrases')}/frequent"
     texts = docs.withColumn("lang", F.coalesce("lang", F.lit("und")))
     picked = texts.where(F.pmod(F.xxhash64(*docs.columns), F.lit(1 << 20)) < int(sample_share * (1 << 20)))
-    likely = F.col("count") >= max(2, math.ceil(0.6 * sample_share * min_count))
-    sampled = count_phrases(picked, longest - 1, block_bytes=block_bytes).where((F.col("words") > 0) & likely)
-    proposed, passes = phrase_bitmap(sampled, filter_bits), [f"{folder}/pass-1"]
-    counted = count_phrases(texts, longest, proposed, block_bytes=block_bytes)
-    counted.where((F.col("words") == 0) | (F.col("count") >= min_count)).write.parquet(passes[0])
-    frequent = phrase_bitmap(spark.read.parquet(passes[0]).where(F.col("words").between(1, longest - 1)), filter_bits)
-    if (frequent & ~proposed).any():
-        passes.append(f"{folder}/pass-2")
-        count_phrases(texts, longest, proposed, frequent, block_bytes).where(F.col("count") >= min_count).write.parquet(passes[1])
-    return spark.read.parquet(*passes).drop("code")
+    likely = max(2, math.ceil(0.6 * sample_share * min_count))
+    proposed = phrase_bitmap(count_phrases(picked, longest - 1, block_bytes=block_bytes).where(F.col("count") >= likely), filter_bits)
+    frequent = phrase_bitmap(count_phrases(texts, longest, proposed, block_bytes=block_bytes).where(F.col("count") >= min_count), filter_bits)
+    exact = count_phrases(texts, longest, proposed, frequent, block_bytes)
+    exact.where((F.col("words") == 0) | (F.col("count") >= min_count)).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def _contained(phrase: str, words: str) -> Column:

@@ -19,6 +19,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidewater.session import setting
+
 #: Nodes that are hashed together.
 FAN = 8
 # The tree above the groups' trees; their names are empty or begin with "=".
@@ -125,13 +127,8 @@ def check_leaves(spark: SparkSession, folder: str) -> DataFrame:
     folded = F.expr("transform(members, x -> sha2(array_join(transform(members, m -> if(m.pos = x.pos, x.now, m.hash)), ''), 256))")
     runs = spark.read.parquet(f"{folder}/runs")
     runs = runs.withColumn("now", F.when(F.col("hash") == F.col("members.hash")[0], F.col("members.now")).otherwise(folded))
-    setting = "spark.sql.cteRecursionRowLimit"
-    before = spark.conf.get(setting)
-    spark.conf.set(setting, "-1")
-    try:
+    with setting(spark, "spark.sql.cteRecursionRowLimit", "-1"):
         spark.sql(CLIMB_SQL, runs=runs, nodes=spark.read.parquet(f"{folder}/nodes")).write.parquet(f"{folder}/climbed")
-    finally:
-        spark.conf.set(setting, before)
     climbed = spark.read.parquet(f"{folder}/climbed")
     proofs = F.expr(f"transform(members, (x, i) -> named_struct('id', x.id, 'leaf', x.hash, 'proof', concat({others}, path), 'folded', now[i]))")
     return (climbed.select("subroot", "root", F.explode(proofs).alias("leaf"))

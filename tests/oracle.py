@@ -12,7 +12,7 @@ import numpy as np
 import pandas as pd
 
 TABLES = ["topic_messages", "raw_records", "processed_records", "person_feed", "xml_files", "offset_commits",
-          "rate_ticks", "promotion_loads"]
+          "rate_ticks", "promotion_loads", "erasure_requests"]
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:

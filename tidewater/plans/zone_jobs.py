@@ -17,8 +17,9 @@ from tidewater.plans.ingest import drop_message_copies, ingest_frame, parse_docu
 from tidewater.plans.promote import not_yet_loaded, promotable_rows
 from tidewater.schemas import MESSAGE_ID, NO_PAYLOAD, PROCESSED_SCHEMA, QUARANTINE_SCHEMA, RAW_SCHEMA, ROW_ID
 from tidewater.session import run_dir, setting
-from tidewater.sources.topics import with_event_time
+from tidewater.sources.topics import read_file_topic, with_event_time
 from tidewater.sources.zones import Version, Zone, create_zone, folder_day
+from tidewater.streaming.runner import run_available
 
 
 #: Record elements fill the columns of exactly their name.
@@ -157,3 +158,13 @@ def retry_quarantined(quarantine: Zone, raw: Zone, envelope: str = "value") -> D
 
 def _messages_with_records(raw: Zone, version: Version) -> DataFrame:
     return raw.read(version).where("record_pos is not null").select(*MESSAGE_ID).distinct()
+
+
+def retry_quarantined_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest the topic into a new RAW zone and a new quarantine, then recover what came under the envelope's other field name; return the
+    rows that this adds."""
+    base = run_dir(spark, "retry")
+    raw, quarantine = create_raw(spark, f"{base}/raw"), create_quarantine(spark, f"{base}/quarantine")
+    run_available(ingest_to_zone(read_file_topic(spark, data_dir), raw, f"{base}/_checkpoints/ingest"), "ingest", spark)
+    run_available(quarantine_to_zone(read_file_topic(spark, data_dir), quarantine, f"{base}/_checkpoints/quarantine"), "quarantine", spark)
+    return retry_quarantined(quarantine, raw)

@@ -245,10 +245,15 @@ def test_strict_documents_and_envelopes(spark):
     documents = {f"<Root>{record}</Root> <!-- end -->": None, f"<Root>{record}</Root>more": "bad_xml",
                  f"<Root>{record}</Root><x/>": "bad_xml", f"<Root>{record}</Root><Root>{record}</Root>": "bad_xml",
                  f"<Other>{record}</Other>": "no_records", '<Root Record="x"/>': "no_records",
-                 '<Root><Record ID="1" Name="x"/></Root>': None}
+                 '<Root><Record ID="1" Name="x"/></Root>': None,
+                 f"<Root>{record}<x><![CDATA[</Root>]]></x></Root>": None, f"<Root>{record}<!-- </Root> --></Root>": None,
+                 f"<Root>{record}<Root>{record}</Root></Root>": None, f"<!DOCTYPE Root [<!ELEMENT Root ANY> <!-- ]> -->]>\n<Root>{record}</Root>": None,
+                 f"<Root>{record}</Root></_doc><_doc>": "bad_xml", f"x<Root>{record}</Root>": "bad_xml", f"<Other>{record}</Other><x/>": "bad_xml",
+                 f"<root>{record}</root>": "no_records", "<Root>": "bad_xml", "": "bad_xml"}
     payloads = [(json.dumps({"xml_data": x}), error) for x, error in documents.items()]
     good = json.dumps({"a": 1, "xml_data": f"<Root>{record}</Root>"})
-    payloads += [(good + " more", "bad_json"), (good + good, "bad_json"), (good.replace('"a": 1', '"a": 1, "a": 2'), None)]
+    payloads += [(good + " more", "bad_json"), (good + good, "bad_json"), (good + "],{}", "bad_json"), (good + "]}", "bad_json"),
+                 (good + ",{}", "bad_json"), (f" {good}\n", None), (good.replace('"a": 1', '"a": 1, "a": 2'), None)]
     at = dt.datetime(2026, 1, 1)
     messages = spark.createDataFrame([(b"k", p.encode(), "t", 0, i, at) for i, (p, _) in enumerate(payloads)],
                                      "key binary, value binary, topic string, partition int, offset long, timestamp timestamp")

@@ -11,8 +11,6 @@ from pyspark.sql import functions as F
 from tidewater.schemas import BAD_JSON, NO_PAYLOAD
 
 ENVELOPE_FIELD = "xml_data"
-# An object is followed by nothing but JSON white space, so its text ends with its brace.
-_AFTER_ARRAY = r"[^}\t\r\n ][\t\r\n ]*$"
 
 
 def payload_text(value: Column | str) -> Column:
@@ -41,11 +39,11 @@ def with_envelope(df: DataFrame, payload: str = "payload", text: str = "xml_data
                   field: str = ENVELOPE_FIELD) -> DataFrame:
     """Add the envelope's text and error columns. The JSON is parsed once into its own column first;
     the optimizer keeps that projection separate because the parse is costly and read several times."""
-    # The parser stops after the first value. Inside an array it has to read on, so text after the object is an error;
-    # a second element shows as well.
-    parsed = df.withColumn("_json", F.try_parse_json(F.concat(F.lit("["), F.col(payload), F.lit("]"))))
-    single = F.variant_get("_json", "$[1]", "variant").isNull() & ~F.rtrim(F.col(payload)).rlike(_AFTER_ARRAY)
-    parsed = parsed.withColumn("_json", F.when(single, F.variant_get("_json", "$[0]", "variant")))
+    # The parser stops after the first value. Inside an array, it has to read on to a mark that only this text has.
+    mark = F.xxhash64(payload)
+    parsed = df.withColumn("_json", F.try_parse_json(F.concat(F.lit("["), F.col(payload), F.lit(","), mark.cast("string"), F.lit("]"))))
+    whole = F.try_variant_get("_json", "$[1]", "long") == mark
+    parsed = parsed.withColumn("_json", F.when(whole, F.variant_get("_json", "$[0]", "variant")))
     t, e = envelope_columns(F.col(payload), F.col("_json"), field)
     return parsed.select("*", t.alias(text), e.alias(error)).drop("_json")
 

@@ -38,23 +38,34 @@ XML_SPACE = " \t\r\n"
 _INT_TEXT = r"^[+-]?[0-9]+$"
 
 
-# What may stand before and after a document's root element.
-_PROLOG = r"(?s)^\uFEFF?\s*+(?:(?:<\?.*?\?>|<!--.*?-->|<!DOCTYPE[^>]*>)\s*+)*+"
-_EPILOG = r"\s*+(?:(?:<!--.*?-->|<\?.*?\?>)\s*+)*+$"
+# What may stand before a document's root element; a document type may hold declarations of its own.
+_DECLARATIONS = r"""\[(?:"[^"]*"|'[^']*'|<!--.*?-->|<\?.*?\?>|[^\]"'])*+\]"""
+_PROLOG = rf"(?s)^\uFEFF?\s*+(?:(?:<\?.*?\?>|<!--.*?-->|<!DOCTYPE[^>\[]*(?:{_DECLARATIONS}\s*)?>)\s*+)*+"
 
 
 def parse_document(xml: Column, schema: str = XML_PARSE_SCHEMA, root: str = "Root") -> Column:
-    """Parse an XML document string into ``struct<Record: array<...>, _corrupt_record: string>``.
-
-    The parser takes any root element and stops at its end. So a document with another root is put inside an empty
-    one, where its records don't count, and one that goes on after its root is replaced by one that can't be parsed."""
-    whole = _PROLOG + rf"<{root}(?:\s[^>]*)?(?:/>|>(?>.*?</{root}\s*>))" + _EPILOG
-    other_root = _PROLOG + rf"<(?!{root}[\s/>])[\p{{L}}_:]"
-    checked = (F.when(xml.rlike(whole), xml)
-               .when(xml.rlike(other_root), F.concat(F.lit(f"<{root}>"), F.regexp_replace(xml, _PROLOG, ""),
-                                                     F.lit(f"</{root}>")))
-               .when(xml.isNotNull(), F.lit("<")))
-    return F.from_xml(checked, schema, XML_OPTIONS)
+    """Parse an XML document string into ``struct<Record: array<...>, _corrupt_record: string>``, the form of every ``schema``.
+
+    The parser takes any root element and stops at its end, so it reads the document inside an element of our own, followed by a
+    mark. Only if the mark is reached, with one element and no text before it, was there one whole document. One with another root is
+    well-formed, but its records don't count."""
+    fields = schema.removesuffix(", _corrupt_record STRING")
+    records = fields.split()[0]
+    mark = F.xxhash64(xml).cast("string")
+    framed = F.concat(F.regexp_replace(xml, _PROLOG, "$0<_doc>"), F.lit("<_end>"), mark, F.lit("</_end></_doc>"))
+    parsed = F.from_xml(framed, f"`{root}` ARRAY<STRUCT<{fields}>>, _end STRING, _other ARRAY<STRING>, _VALUE STRING, _corrupt_record STRING",
+                        {**XML_OPTIONS, "wildcardColName": "_other"})
+    is_root = xml.rlike(_PROLOG + rf"<{root}[\s/>]")
+
+    def content(doc: Column) -> Column:
+        elements = F.greatest(F.size(doc[root]), F.lit(0)) + F.greatest(F.size(doc["_other"]), F.lit(0))
+        text = F.coalesce(F.btrim(doc["_VALUE"], F.lit(XML_SPACE)), F.lit(""))
+        whole = F.coalesce((doc["_end"] == mark) & (elements == 1) & (text == "") & doc["_corrupt_record"].isNull(), F.lit(False))
+        found = F.when(whole & is_root, doc[root][0])
+        return F.struct(found[records].alias(records), F.when(~whole, xml).alias("_corrupt_record"))
+
+    # Through an array, so that the parse is one expression however often its parts are read.
+    return F.when(xml.isNotNull(), F.transform(F.array(parsed), content)[0])
 
 
 def record_id(rec: Column) -> Column:

@@ -32,7 +32,9 @@ from pyspark.sql import functions as F
 
 from tidewater.session import run_dir
 
-#: Bits of the bitmap of proposed phrases: 16 MiB, sent to every task.
+#: Different hashes of phrases, a power of two.
+HASHES = 1 << 40
+#: Bits of a bitmap over the hashes, a power of two up to theirs: 16 MiB, sent to every task.
 FILTER_BITS = 1 << 27
 BITMAP_BITS = 8 * 4096
 #: Text that a task counts at once.
@@ -70,8 +72,9 @@ class PhraseCounter:
     def by_hash(self, lang: str, text: bytes) -> Iterator[pa.RecordBatch]:
         """Counts for the first pass."""
         for _, at, codes, *_ in self._places(lang, text):
-            numbers, distinct = pd.factorize(codes[at])
-            yield pa.RecordBatch.from_arrays([pa.array(distinct.view(np.int64)), pa.array(np.bincount(numbers))], schema=_HASH_COUNTS)
+            # Short hashes in order, since many rows of them are shuffled.
+            distinct, counts = np.unique(codes[at] & np.uint64(HASHES - 1), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(distinct.view(np.int64)), pa.array(counts)], schema=_HASH_COUNTS)
 
     def by_phrase(self, lang: str, text: bytes) -> Iterator[pa.RecordBatch]:
         """Counts for the second pass, and the number of all words as the phrase of no words."""
@@ -130,7 +133,7 @@ def _in_bitmap(bitmap: np.ndarray | None, codes: np.ndarray, among: np.ndarray)
     if bitmap is None:
         return among
     out = among.copy()
-    bit = (codes[among] >> np.uint64(1)) % np.uint64(8 * len(bitmap))
+    bit = codes[among] & np.uint64(8 * len(bitmap) - 1)
     out[among] = (bitmap[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1 == 1
     return out
 
@@ -174,7 +177,7 @@ def count_phrases(texts: DataFrame, longest: int, proposed: np.ndarray | None =
 
 def phrase_bitmap(phrases: DataFrame, bits: int) -> np.ndarray:
     """The bitmap of ``phrases`` by their ``code``: built in the tasks, and ``bits`` / 8 bytes on the driver whatever their number."""
-    bit = F.expr(f"shiftrightunsigned(code, 1) % {bits}L")
+    bit = F.col("code") % bits
     parts = (phrases.select((bit / BITMAP_BITS).cast("int").alias("part"), (bit % BITMAP_BITS).alias("bit"))
              .groupBy("part").agg(F.bitmap_construct_agg("bit").alias("bitmap")))
     out = np.zeros(bits // 8, np.uint8)
@@ -192,7 +195,7 @@ def frequent_phrases(docs: DataFrame, min_count: int = 30, longest: int = 4, sam
     spark, path = docs.sparkSession, f"{run_dir(docs.sparkSession, 'phrases')}/frequent"
     texts = docs.withColumn("lang", F.coalesce("lang", F.lit("und")))
     picked = texts.where(F.pmod(F.xxhash64(*docs.columns), F.lit(1 << 20)) < int(sample_share * (1 << 20)))
-    likely = max(2, math.ceil(0.6 * sample_share * min_count))
+    likely = max(2, math.ceil(0.4 * sample_share * min_count))
     proposed = phrase_bitmap(count_phrases(picked, longest - 1, block_bytes=block_bytes).where(F.col("count") >= likely), filter_bits)
     frequent = phrase_bitmap(count_phrases(texts, longest, proposed, block_bytes=block_bytes).where(F.col("count") >= min_count), filter_bits)
     exact = count_phrases(texts, longest, proposed, frequent, block_bytes)

@@ -246,6 +246,15 @@ def test_benchmark_items_without_an_id_count(spark):
     assert [r.doc_id for r in decontamination.drop_contaminated(docs, frame).collect()] == [3]
 
 
+def test_benchmark_passages_that_match_everywhere(spark):
+    rng = random.Random(3)
+    copied = " ".join(f"w{rng.randint(0, 10 ** 6)}" for _ in range(100_000))
+    docs = spark.createDataFrame([(1, "a " * 100_000), (2, copied + " end"), (3, "a a a b a a a a")], "doc_id long, text string")
+    items = spark.createDataFrame([(1, "a " * 300), (2, copied), (3, "a a a")], "item_id long, text string")
+    got = {r.doc_id: (r.n_words, r.n_hit, set(r["items"])) for r in decontamination.find_passages(docs, items).collect()}
+    assert got == {1: (100_000, 100_000, {1, 3}), 2: (100_001, 100_000, {2}), 3: (8, 7, {3})}
+
+
 def test_mixing_meets_targets(spark):
     rng = random.Random(8)
     make = lambda parts: " ".join(rng.choice(parts) for _ in range(30))

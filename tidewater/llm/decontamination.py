@@ -1,9 +1,10 @@
 """Benchmark passages in training documents, found by winnowing.
 
 Both sides are reduced to fingerprints: of each ``WINDOW_GRAMS`` consecutive hashes of ``GRAM_WORDS`` words, the smallest. Any
-passage of ``GRAM_WORDS + WINDOW_GRAMS - 1`` = 10 words that both share therefore has a common fingerprint. Where
-fingerprints meet, the match is extended word by word in both directions; it counts if it is at least 10 words long, or a whole
-item of fewer words. Such short items are found by one of their words instead.
+passage of ``GRAM_WORDS + WINDOW_GRAMS - 1`` = 10 words that both share therefore has a common fingerprint. Texts whose
+fingerprints meet the benchmark's are few; in them the hits are extended to every window of 10 words, or whole item of fewer words, that
+an item has too. Such short items are found by one of their words instead. The work grows with the words of these texts,
+not with how often a passage occurs in both.
 
 A-Z are lower-cased; words are runs of a-z, 0-9 and characters outside ASCII. Null and empty texts have no words. Rows
 repeated in ``documents`` stay repeated in the result; items that share an id count as one, and so do items without an id.
@@ -11,11 +12,11 @@ repeated in ``documents`` stay repeated in the result; items that share an id co
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidewater.session import run_dir
+
 GRAM_WORDS = 5
 WINDOW_GRAMS = 6
 PASSAGE_WORDS = GRAM_WORDS + WINDOW_GRAMS - 1
@@ -47,67 +48,57 @@ def _with_grams(df: DataFrame) -> DataFrame:
             .withColumn("prints", F.array_distinct(each("grams", WINDOW_GRAMS, F.least))))
 
 
-def _places(array: str, value: Column) -> Column:
-    """Where ``value`` stands in the array column."""
-    return F.filter(F.transform(array, lambda x, i: F.when(x == value, i)), lambda i: i.isNotNull())
+def _windows(size: Column) -> Column:
+    """All runs of ``size`` words in ``words``, as texts."""
+    starts = F.sequence(F.lit(1), F.size("words") - size + 1)
+    return F.when(F.size("words") >= size, F.transform(starts, lambda i: F.array_join(F.slice("words", i, size), " ")))
 
 
 def find_passages(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """One row per row of ``documents`` (doc_id, text): its id, a hash of its text, ``n_words``, ``n_hit`` (words inside passages of the
     benchmark) and ``items`` (ids of the items they are from)."""
-    # Ids may be null, so items are told apart by a key that never is.
-    items = (_with_grams(benchmark.select("item_id", "text", F.xxhash64("item_id", "text").alias("item_key"))).where(F.size("words") > 0)
-             .withColumn("short", F.size("words") < PASSAGE_WORDS))
-    prints = items.select("item_key", "short", F.explode(F.when(F.col("short"), F.array(F.array_min("hashes")))
-                                                        .otherwise(F.col("prints"))).alias("print"))
-    found = prints.agg(F.count("*"), F.max("short")).first()
-    blocks, any_short = max(1, -(-found[0] // BLOCK_FINGERPRINTS)), bool(found[1])
-
-    docs = _with_grams(documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-                       .withColumn("text_hash", F.xxhash64("text")))
-    own_prints = F.array_distinct(F.concat("prints", "hashes")) if any_short else F.col("prints")
-    hits = reduce(DataFrame.union, (_block_hits(docs, own_prints, items, prints, number, blocks)
-                                    for number in range(blocks)))
-    # Each row of documents sends one row without a hit from the first block, so none is lost and repeats are counted.
-    grouped = (hits.groupBy("doc_id", "text_hash", "n_words")
-               .agg(F.count_if("row").alias("copies"), F.collect_set("hit").alias("hits")))
-    covered = F.array_distinct(F.flatten(F.transform("hits", lambda h: F.sequence(h["first"], h["last"]))))
-    return (grouped.select("doc_id", "text_hash", "n_words", F.size(covered).cast("long").alias("n_hit"),
-                           F.array_distinct(F.transform("hits", lambda h: h["item_id"])).alias("items"),
-                           F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy"))
-            .drop("copy"))
-
-
-def _block_hits(docs: DataFrame, own_prints: Column, items: DataFrame, prints: DataFrame, number: int,
-                blocks: int) -> DataFrame:
-    """Hits of one block of items, as (doc_id, text_hash, n_words, row, hit)."""
-    in_block = F.pmod("item_key", F.lit(blocks)) == number
-    wanted = prints.where(in_block).select("print", "item_key").distinct()
-    texts = items.where(in_block).select("item_key", "item_id", F.col("words").alias("item_words"), F.col("hashes").alias("item_hashes"),
-                                         F.col("grams").alias("item_grams"), "short")
-    row = [F.lit(None).cast("long")] if number == 0 else []
-    own = docs.select("doc_id", "text_hash", "words", "hashes", "grams",
-                      F.explode(F.concat(own_prints, F.array(*row).cast("array<bigint>"))).alias("print"))
-    met = (own.join(F.broadcast(wanted), "print", "left").where("print is null or item_key is not null")
-           .join(F.broadcast(texts), "item_key", "left"))
-    at = F.when(F.col("short"), _places("hashes", F.col("print"))).otherwise(_places("grams", F.col("print")))
-    item_at = F.when(F.col("short"), _places("item_hashes", F.col("print"))).otherwise(_places("item_grams", F.col("print")))
-    n_words = F.size("words").cast("long").alias("n_words")
-    placed = (met.select("doc_id", "text_hash", n_words, "words", "item_key", "item_id", "item_words", "short",
-                         F.col("print").isNull().alias("row"), F.explode_outer(at).alias("at"), item_at.alias("item_places"))
-              .select("*", F.explode_outer("item_places").alias("item_at")))
-    # Offsets from the meeting point at which the words differ or either text ends, nearest on both sides.
-    size = F.size("item_words")
-    same = lambda o: F.get("words", F.col("at") + o).eqNullSafe(F.get("item_words", F.col("item_at") + o))
-    odd = F.filter(F.sequence(-F.col("item_at") - 1, size - F.col("item_at")),
-                   lambda o: ~same(o) | (F.col("item_at") + o < 0) | (F.col("item_at") + o >= size))
-    runs = placed.withColumn("odd", F.when(F.col("item_key").isNotNull(), odd))
-    runs = runs.select("*", F.array_max(F.filter("odd", lambda o: o < 0)).alias("before"),
-                       F.array_min(F.filter("odd", lambda o: o >= 0)).alias("after"))
-    long_enough = F.col("after") - F.col("before") - 1 >= F.least(size, F.lit(PASSAGE_WORDS))
-    hit = F.when(long_enough, F.struct("item_id", (F.col("at") + F.col("before") + 1).alias("first"),
-                                       (F.col("at") + F.col("after") - 1).alias("last")))
-    return (runs.select("doc_id", "text_hash", "n_words", "row", hit.alias("hit")).where("row or hit is not null"))
+    spark, folder = documents.sparkSession, run_dir(documents.sparkSession, "passages")
+    # Ids may be null, so they are kept in a struct that never is.
+    items = (_with_grams(benchmark.select(F.struct("item_id").alias("item"), "text")).where(F.size("words") > 0)
+             .withColumn("size", F.least(F.size("words"), F.lit(PASSAGE_WORDS))))
+    short = F.col("size") < PASSAGE_WORDS
+    prints = items.select(F.explode(F.when(short, F.array(F.array_min("hashes"))).otherwise(F.col("prints"))).alias("print")).distinct()
+    blocks = max(1, -(-prints.count() // BLOCK_FINGERPRINTS))
+    sizes = [r["size"] for r in items.select("size").distinct().collect()]
+
+    texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("text_hash", F.xxhash64("text"))
+    docs = _with_grams(texts)
+    own_prints = F.array_distinct(F.concat("prints", "hashes")) if min(sizes, default=PASSAGE_WORDS) < PASSAGE_WORDS else F.col("prints")
+    for number in range(blocks):
+        # The first block also gives each row of documents once, with a null print.
+        row = [F.lit(None).cast("long")] if number == 0 else []
+        own = docs.select("doc_id", "text_hash", F.size("words").cast("long").alias("n_words"),
+                          F.explode(F.concat(own_prints, F.array(*row).cast("array<bigint>"))).alias("print"))
+        known = prints.where(F.pmod("print", F.lit(blocks)) == number).withColumn("met", F.lit(True))
+        (own.join(F.broadcast(known), "print", "left").where("print is null or met").drop("print")
+         .write.mode("append").parquet(f"{folder}/met"))
+    met = spark.read.parquet(f"{folder}/met")
+
+    # Hits are extended in the texts that have any: to all windows that stand in an item.
+    passages = (items.select("item", F.explode(_windows(F.col("size"))).alias("window")).groupBy("window")
+                .agg(F.collect_set("item").alias("items")))
+    found = texts.join(met.where("met").select("text_hash").distinct(), "text_hash", "left_semi").select("text_hash", "text").dropDuplicates(["text_hash"])
+    windows = (found.select("text_hash", words_of(F.col("text")).alias("words"))
+               .select("*", F.explode(F.array(*map(F.lit, sizes)).cast("array<int>")).alias("size"))
+               .select("text_hash", "size", F.posexplode(_windows(F.col("size"))).alias("at", "window")))
+    windows.join(passages, "window").write.parquet(f"{folder}/windows")
+    hits = spark.read.parquet(f"{folder}/windows")
+    covered = hits.select("text_hash", F.explode(F.sequence("at", F.col("at") + F.col("size") - 1)).alias("word")).distinct()
+    from_items = hits.dropDuplicates(["text_hash", "window"]).select("text_hash", F.explode("items").alias("item")).distinct()
+    counts = (covered.groupBy("text_hash").agg(F.count("*").alias("n_hit"))
+              .join(from_items.groupBy("text_hash").agg(F.collect_list("item").alias("items")), "text_hash"))
+    return (met.where("met is null").drop("met").join(counts, "text_hash", "left")
+            .select("doc_id", "text_hash", "n_words", F.coalesce("n_hit", F.lit(0)).alias("n_hit"),
+                    F.coalesce(F.array_distinct("items.item_id"), F.array().cast(_id_array(benchmark))).alias("items")))
+
+
+def _id_array(benchmark: DataFrame) -> str:
+    return f"array<{benchmark.schema['item_id'].dataType.simpleString()}>"
 
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import random
 
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidewater.functions.offsets import merge_bitmaps, offset_bitmaps, with_seen
 from tidewater.plans import zone_jobs as jobs
 from tidewater.schemas import RAW_COLUMNS, ROW_ID, TOPIC_SCHEMA
 from tidewater.session import run_dir
@@ -83,6 +85,38 @@ def test_promotion_reads_only_what_is_new(spark, zones):
     assert ids(processed.read().where("batch_id = 2")) == [10]
 
 
+def test_promotion_of_new_messages_leaves_processed_unread(spark, zones, monkeypatch):
+    raw, _, processed = zones
+    raw.append(spark.createDataFrame([raw_row(10 ** 6, 3, 1), raw_row(11, 3, 1)], raw.current().schema))
+    with monkeypatch.context() as patch:
+        patch.setattr(processed, "read", lambda *_: pytest.fail("Processed was read"))
+        jobs.promote_zone(raw, processed)
+    assert ids(processed.read().where("batch_id = 2")) == [11, 10 ** 6]
+    processed.merge_seen()
+    assert len(processed.current().seen) == 1
+    raw.append(spark.createDataFrame([raw_row(11, 3, 1), raw_row(12, 3, 1)], raw.current().schema))
+    jobs.promote_zone(raw, processed)
+    assert ids(processed.read().where("batch_id = 3")) == [12]
+
+
+def test_seen_messages(spark):
+    rng = random.Random(2)
+    seen = {(rng.choice("ab"), rng.randint(0, 2), rng.choice([rng.randint(0, 99), rng.randint(32_760, 32_780), 2 ** 40 + rng.randint(0, 9)])) for _ in range(150)}
+    messages = seen | {(t, p, o) for t in "ab" for p in range(4) for o in (*range(50), 32_767, 32_768, 2 ** 40)}
+    schema = "topic string, partition int, offset long"
+    bitmaps = merge_bitmaps(offset_bitmaps(spark.createDataFrame(sorted(seen)[::2], schema)).union(offset_bitmaps(spark.createDataFrame(sorted(seen), schema))))
+    got = with_seen(spark.createDataFrame([*sorted(messages), ("a", 1, None)], schema), bitmaps).collect()
+    assert {tuple(r)[:3]: r.seen for r in got} == {m: m in seen for m in messages} | {("a", 1, None): None}
+
+
+def test_copies_are_dropped_after_any_delay(spark, zones):
+    raw, base = zones[0], run_dir(spark, "test-copies")
+    for name, messages in enumerate([[message(1, {"xml_data": record(5)})] * 2, [message(1, {"xml_data": record(5)}), message(2, {"xml_data": record(6)})]]):
+        # A stream of its own each time, so nothing is remembered but what RAW has seen.
+        run_available(jobs.ingest_to_zone(topic(spark, f"{base}/{name}", messages), raw, f"{base}/ck-{name}", f"stream-{name}"), spark=spark)
+    assert ids(raw.read().where("topic = 'people-xml'")) == [1, 2]
+
+
 def test_erasure_leaves_no_trace_and_other_files_alone(spark, zones):
     raw, archive, processed = zones
     log = f"{run_dir(spark, 'test-erasures')}/log"

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from tidewater.functions.offsets import with_seen
 from tidewater.plans.ingest import drop_message_copies, ingest_frame, parse_documents, quarantine_frame
 from tidewater.plans.promote import not_yet_loaded, promotable_rows
 from tidewater.schemas import MESSAGE_ID, NO_PAYLOAD, PROCESSED_SCHEMA, QUARANTINE_SCHEMA, RAW_SCHEMA, ROW_ID
@@ -42,25 +43,26 @@ def extra_fields(version: Version) -> list[str]:
 # --- Ingest and promotion -----------------------------------------------------------------------------
 
 def ingest_to_zone(messages: DataFrame, raw: Zone, checkpoint: str, name: str = "ingest", drop_copies: bool = True) -> DataStreamWriter:
-    """Stream topic messages into RAW under the layout that the zone has when the stream starts. Each micro-batch is one version of the zone,
-    and one that is run again adds nothing. ``name`` belongs to the checkpoint: a new checkpoint needs a new one."""
-    messages = with_event_time(messages)
-    if drop_copies:
-        messages = drop_message_copies(messages)
-    rows = ingest_frame(messages, fields=extra_fields(raw.current()))
+    """Stream topic messages into RAW under the layout that the zone has at each micro-batch. A micro-batch is one version of the zone, and one
+    that is run again adds nothing. ``name`` belongs to the checkpoint: a new checkpoint needs a new one.
 
+    With ``drop_copies``, a message that RAW has seen before doesn't come in again, however long ago that was and even if its rows
+    were erased since."""
     def write(batch: DataFrame, number: int) -> None:
+        version = raw.current()
+        if drop_copies:
+            batch = with_seen(batch.dropDuplicates(MESSAGE_ID), raw.seen(version)).where("seen is not true").drop("seen")
         with setting(batch.sparkSession, *EXACT_NAMES):
-            raw.append(batch, name, number)
+            raw.append(ingest_frame(batch, fields=extra_fields(version)), name, number)
 
-    return rows.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    return with_event_time(messages).writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
 
 
 def promote_zone(raw: Zone, processed: Zone, strict: bool = False) -> Version:
     """Load what came into RAW since the last promotion into Processed, as one batch and one version.
 
     Only folders with rows newer than the last promoted version are read. Rows whose id Processed holds are left out, so
-    folders that another job has rewritten bring no second copies."""
+    folders that another job has rewritten bring no second copies. Processed itself is only read if it has seen one of their messages."""
     source, target = raw.current(), processed.current()
     since = target.progress.get("promote", -1)
     if source.number <= since:
@@ -68,14 +70,21 @@ def promote_zone(raw: Zone, processed: Zone, strict: bool = False) -> Version:
     new = [f for f, number in source.folders.items() if number > since]
     if fields := [source.schema[f] for f in extra_fields(source) if f not in target.schema.names]:
         processed.extend(fields)
-    rows = not_yet_loaded(promotable_rows(raw.read(source, new), strict), processed.read(target))
-    return processed.append(rows.withColumn("batch_id", F.lit(next_batch(processed, target)).cast("long")), "promote", source.number)
+    rows = with_seen(promotable_rows(raw.read(source, new), strict), processed.seen(target))
+    met = rows.where("seen is not false")
+    fresh = rows.where("seen is false")
+    if not met.isEmpty():
+        fresh = fresh.unionByName(not_yet_loaded(met, processed.read(target)))
+    batch = next_batch(processed, target)
+    return processed.append(fresh.withColumn("batch_id", F.lit(batch).cast("long")), "promote", source.number, batch_id=batch)
 
 
 def next_batch(processed: Zone, version: Version) -> int:
-    """The batch id after the largest in Processed."""
-    top = processed.read(version).agg(F.max("batch_id")).first()[0]
-    return 0 if top is None else top + 1
+    """The batch id after the last one; Processed is only searched for it before the first promotion."""
+    last = version.progress.get("batch_id")
+    if last is None:
+        last = processed.read(version).agg(F.max("batch_id")).first()[0]
+    return 0 if last is None else last + 1
 
 
 # --- Erasure ------------------------------------------------------------------------------------------
@@ -119,7 +128,8 @@ def rebuild_days(processed: Zone, sources: list[Zone], first: dt.date, last: dt.
     rows = [promotable_rows(zone.read(), strict).where(wanted) for zone in sources]
     both = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), rows).dropDuplicates(ROW_ID)
     old = [f for f in version.folders if first.isoformat() <= folder_day(f) <= last.isoformat()]
-    return processed.replace_folders(old, both.withColumn("batch_id", F.lit(next_batch(processed, version)).cast("long")))
+    batch = next_batch(processed, version)
+    return processed.replace_folders(old, both.withColumn("batch_id", F.lit(batch).cast("long")), batch_id=batch)
 
 
 # --- Quarantine ---------------------------------------------------------------------------------------

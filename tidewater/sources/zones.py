@@ -4,6 +4,7 @@ A folder of Parquet files has one writer at most if readers are to trust it. Her
 from the moment a new version of the list names it::
 
     <zone>/data/commit=<name>/<day column>=<day>/part-….parquet
+    <zone>/seen/<name>/part-….parquet   which messages the rows of that write come from
     <zone>/versions/<number>.json       live folders, schema, and how far each stream has come
 
 A version is written under another name and renamed, which fails if another job was first; then the job tries again on top of that
@@ -23,6 +24,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidewater.functions.offsets import merge_bitmaps, offset_bitmaps
+from tidewater.schemas import MESSAGE_ID
 from tidewater.session import pin_settings
 from tidewater.sources import fs
 
@@ -42,10 +45,12 @@ class Version:
     schema: T.StructType
     #: Live folders, ``commit=<name>/<day column>=<day>``, with the version in which their newest rows came into the zone.
     folders: dict[str, int] = field(default_factory=dict)
-    #: For each stream or job, the last batch that the zone holds.
+    #: For each stream or job, the last batch that the zone holds, and other numbers that jobs keep.
     progress: dict[str, int] = field(default_factory=dict)
     #: Folders that were replaced and whose files still exist.
     retired: tuple[str, ...] = ()
+    #: Writes whose messages the zone has seen, whether their rows are still there or not.
+    seen: tuple[str, ...] = ()
 
     def added(self) -> list[str]:
         """The folders whose rows are new in this version."""
@@ -53,12 +58,13 @@ class Version:
 
     def to_json(self) -> str:
         return json.dumps({"day_column": self.day_column, "schema": self.schema.jsonValue(), "folders": self.folders,
-                           "progress": self.progress, "retired": self.retired})
+                           "progress": self.progress, "retired": self.retired, "seen": self.seen})
 
     @classmethod
     def from_json(cls, number: int, text: str) -> Version:
         d = json.loads(text)
-        return cls(number, d["day_column"], T.StructType.fromJson(d["schema"]), d["folders"], d["progress"], tuple(d["retired"]))
+        return cls(number, d["day_column"], T.StructType.fromJson(d["schema"]), d["folders"], d["progress"], tuple(d["retired"]),
+                   tuple(d["seen"]))
 
 
 def folder_day(folder: str) -> str:
@@ -101,19 +107,35 @@ class Zone:
         folder = F.concat(F.lit(f"{COMMIT}="), F.col(COMMIT), F.lit(f"/{version.day_column}="), day)
         return rows.select(*version.schema.names, *([folder.alias("folder")] if with_folder else []))
 
+    def seen(self, version: Version) -> DataFrame:
+        """Bitmaps of all messages that came into the zone up to ``version`` (see :mod:`tidewater.functions.offsets`)."""
+        if not version.seen:
+            return offset_bitmaps(self.read(version, []))
+        return merge_bitmaps(self.spark.read.parquet(*[f"{self.path}/seen/{n}" for n in version.seen]))
+
     # --- Writing ------------------------------------------------------------------------------------------
 
-    def write(self, rows: DataFrame, name: str | None = None) -> list[str]:
-        """Write ``rows`` to new folders, which no reader sees before :meth:`change` makes them live; return them. A ``name`` is used
-        again only by the same batch after a failure, and then its folders are written anew."""
+    def write(self, rows: DataFrame, name: str | None = None) -> tuple[str, list[str]]:
+        """Write ``rows`` to new folders, which no reader sees before :meth:`change` makes them live; return the write's name and the
+        folders. A given ``name`` is used again only by the same batch after a failure, and then its folders are written anew."""
         version, name = self.current(), name or uuid.uuid4().hex[:16]
-        day = version.day_column
+        day, path = version.day_column, f"{self.path}/data/{COMMIT}={name}"
         missing = [c for c in version.schema.names if c not in rows.columns]
         rows = rows.select(*[F.lit(None).cast(f.dataType).alias(f.name) if f.name in missing else F.col(f.name).cast(f.dataType)
                              for f in version.schema.fields])
         # Few files for each day, and a day of any size is split.
-        rows.hint("rebalance", day).write.mode("overwrite").partitionBy(day).parquet(f"{self.path}/data/{COMMIT}={name}")
-        return [f"{COMMIT}={name}/{n}" for n in fs.list_names(self.spark, f"{self.path}/data/{COMMIT}={name}") if n.startswith(f"{day}=")]
+        rows.hint("rebalance", day).write.mode("overwrite").partitionBy(day).parquet(path)
+        if set(MESSAGE_ID) <= set(version.schema.names):
+            written = self.spark.read.schema(version.schema).parquet(path)
+            offset_bitmaps(written).write.mode("overwrite").parquet(f"{self.path}/seen/{name}")
+        return name, [f"{COMMIT}={name}/{n}" for n in fs.list_names(self.spark, path) if n.startswith(f"{day}=")]
+
+    def merge_seen(self) -> None:
+        """Merge the bitmaps of all writes into one file set, so that looking messages up stays fast. Changes no rows."""
+        version, name = self.current(), f"merged-{uuid.uuid4().hex[:16]}"
+        if len(version.seen) > 1:
+            self.seen(version).write.parquet(f"{self.path}/seen/{name}")
+            self.change(lambda v: replace(v, seen=(name, *(n for n in v.seen if n not in version.seen))))
 
     def change(self, edit: Callable[[Version], Version | None]) -> Version:
         """Make ``edit(newest version)`` the next version; None leaves the zone as it is. If another job is first, ``edit`` is called again."""
@@ -126,37 +148,42 @@ class Zone:
             if fs.write_new_text(self.spark, f"{self.path}/versions/{edited.number:09d}.json", edited.to_json()):
                 return edited
 
-    def append(self, rows: DataFrame, source: str | None = None, batch: int | None = None) -> Version:
-        """Add ``rows``; with ``source`` and ``batch``, only if the zone doesn't hold that batch yet."""
+    def append(self, rows: DataFrame, source: str | None = None, batch: int | None = None, **numbers: int) -> Version:
+        """Add ``rows``; with ``source`` and ``batch``, only if the zone doesn't hold that batch yet. ``numbers`` go to its progress."""
         def done(version: Version) -> bool:
             return source is not None and version.progress.get(source, -1) >= batch
 
         if done(version := self.current()):
             return version
-        added = self.write(rows, None if source is None else f"{source}-{batch:09d}")
+        name, added = self.write(rows, None if source is None else f"{source}-{batch:09d}")
 
         def edit(version: Version) -> Version | None:
             if done(version):
                 return None
             return replace(version, folders=version.folders | dict.fromkeys(added, version.number + 1),
-                           progress=version.progress if source is None else version.progress | {source: batch})
+                           progress=version.progress | numbers | ({} if source is None else {source: batch}), seen=self._with(version, name))
 
         return self.change(edit)
 
-    def replace_folders(self, old: Iterable[str], rows: DataFrame, new_rows: bool = False) -> Version:
-        """Put ``rows`` in the place of the live folders ``old`` in one step; the files of the old ones stay until :meth:`vacate`. With
-        ``new_rows``, jobs that follow the zone read the rows as new ones."""
-        old, added = set(old), self.write(rows)
+    def replace_folders(self, old: Iterable[str], rows: DataFrame, **numbers: int) -> Version:
+        """Put ``rows`` in the place of the live folders ``old`` in one step; the files of the old ones stay until :meth:`vacate`.
+        ``numbers`` go to the zone's progress."""
+        old, (name, added) = set(old), self.write(rows)
 
         def edit(version: Version) -> Version:
             if gone := old - version.folders.keys():
                 raise ZoneConflict(f"replaced by another job meanwhile: {sorted(gone)[:3]}")
-            since = version.number + 1 if new_rows else max((version.folders[f] for f in old), default=version.number + 1)
+            since = max((version.folders[f] for f in old), default=version.number + 1)
             kept = {f: n for f, n in version.folders.items() if f not in old}
-            return replace(version, folders=kept | dict.fromkeys(added, since), retired=(*version.retired, *sorted(old)))
+            return replace(version, folders=kept | dict.fromkeys(added, since), retired=(*version.retired, *sorted(old)),
+                           progress=version.progress | numbers, seen=self._with(version, name))
 
         return self.change(edit)
 
+    @staticmethod
+    def _with(version: Version, name: str) -> tuple[str, ...]:
+        return (*version.seen, name) if set(MESSAGE_ID) <= set(version.schema.names) else ()
+
     def extend(self, fields: Iterable[T.StructField]) -> Version:
         """Add columns to the zone. Files stay as they are; their rows have null there."""
         def edit(version: Version) -> Version | None:

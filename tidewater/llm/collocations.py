@@ -38,7 +38,7 @@ HASHES = 1 << 40
 FILTER_BITS = 1 << 27
 BITMAP_BITS = 8 * 4096
 #: Text that a task counts at once.
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 4 << 20
 
 _BREAK, _SPACE = 10, 32
 _FOLD = bytes(_BREAK if c in b".,;:!?\n\v\f\r" else _SPACE if c in b" \t" else c + 32 if 65 <= c <= 90 else c for c in range(256))
@@ -186,7 +186,7 @@ def phrase_bitmap(phrases: DataFrame, bits: int) -> np.ndarray:
     return out
 
 
-def frequent_phrases(docs: DataFrame, min_count: int = 30, longest: int = 4, sample_share: float = 0.125, filter_bits: int = FILTER_BITS,
+def frequent_phrases(docs: DataFrame, min_count: int = 30, longest: int = 4, sample_share: float = 0.0625, filter_bits: int = FILTER_BITS,
                      block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """All phrases of up to ``longest`` words that occur ``min_count`` times or more in a language of ``docs`` (lang, text and any columns
     that tell rows apart): ``lang``, ``words``, ``phrase``, ``count``. The row with no words counts all of the language.

@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidewater.functions.offsets import merge_bitmaps, offset_bitmaps, with_seen
+from tidewater.plans import zone_cycle as cycle
 from tidewater.plans import zone_jobs as jobs
-from tidewater.schemas import RAW_COLUMNS, ROW_ID, TOPIC_SCHEMA
+from tidewater.plans.topic_reports import resume_points
+from tidewater.schemas import OFFSET_COMMITS_SCHEMA, RAW_COLUMNS, ROW_ID, TOPIC_SCHEMA
 from tidewater.session import run_dir
 from tidewater.sources.zones import ZoneConflict, create_zone
 from tidewater.streaming.runner import run_available
@@ -44,7 +46,7 @@ def ids(rows, column="offset") -> list:
     return sorted(r[column] for r in rows.collect())
 
 
-def files(spark, zone) -> dict[str, list[int | None]]:
+def files(spark, zone) -> dict[str, list[int]]:
     """The IDs in every data file that lies in the zone, live or not."""
     rows = spark.read.schema("ID int").parquet(f"{zone.path}/data/*/*").select("ID", F.input_file_name().alias("f"))
     return {r.f: r.ids for r in rows.groupBy("f").agg(F.collect_list("ID").alias("ids")).collect()}
@@ -154,6 +156,60 @@ def test_rebuilt_days_come_once_and_whole(spark, zones):
     assert ids(processed.read()) == [1, 2, 8, 9]
 
 
+def test_rolled_back_runs_are_loaded_again(spark, zones):
+    raw, archive, processed = zones
+    # Run 5 loaded a row twice that run 1 had loaded, a row that RAW lacks, and one with a wrong name.
+    bad = spark.createDataFrame([raw_row(3, 1, 1), raw_row(50, 5, 1), raw_row(10, 3, 2)], raw.current().schema)
+    raw.append(spark.createDataFrame([raw_row(10, 3, 2), raw_row(12, 3, 2)], raw.current().schema))
+    processed.append(jobs.promotable_rows(bad.withColumn("Name", F.lit("wrong"))).withColumn("batch_id", F.lit(5)), batch_id=5)
+    untouched = [f for f in processed.current().folders if f.endswith("03-01")]
+    batch = jobs.roll_back_runs(processed, [raw, archive], 5, 5)
+    assert {r.offset: r.batch_id for r in processed.read().collect()} == {1: 0, 2: 0, **dict.fromkeys([3, 4, 5, 6, 8, 9], 1), 10: batch}
+    assert processed.read().where("Name = 'wrong'").count() == 0 and set(untouched) <= processed.current().folders.keys()
+    assert jobs.roll_back_runs(processed, [raw, archive], 5, 5) is None
+    jobs.promote_zone(raw, processed)
+    assert ids(processed.read()) == [1, 2, 3, 4, 5, 6, 8, 9, 10, 12]
+
+
+def test_ledger_accounts_for_every_row(spark, zones):
+    raw, archive, processed = zones
+    ledger = cycle.create_ledger(spark, f"{run_dir(spark, 'test-ledger')}/ledger")
+    late = (*raw_row(20, 4, 1)[:-1], DAY + dt.timedelta(3))
+    raw.append(spark.createDataFrame([late, raw_row(21, 2, 3), raw_row(22, 4, 3), raw_row(23, 4, 3), raw_row(23, 4, 3)], raw.current().schema))
+    want = {**dict.fromkeys([3, 4, 5, 6, 8, 9], "loaded"), 7: "error", 20: "late", 21: "repeated", 22: "promoted", 23: "repeated"}
+    for _ in range(2):
+        cycle.promote_with_ledger(raw, processed, ledger)
+        assert {r.offset: r.outcome for r in ledger.read().collect()} == want and ledger.read().count() == len(want)
+        want[22] = "loaded"
+    assert ids(processed.read().where("offset >= 20")) == [22]
+    # Days with rows that wait are refused; those left out on purpose aren't in the way.
+    with pytest.raises(RuntimeError):
+        cycle.archive_days(raw, archive, processed, DAY + dt.timedelta(9))
+    total = raw.read().count() + archive.read().count()
+    cycle.archive_days(raw, archive, processed, DAY + dt.timedelta(9), ledger)
+    assert (raw.read().count(), archive.read().count()) == (0, total)
+    assert not any(files(spark, raw).values())
+
+
+def test_archiving_goes_on_where_it_stopped(spark, zones, monkeypatch):
+    raw, archive, processed = zones
+    with monkeypatch.context() as patch:
+        patch.setattr(raw, "replace_folders", lambda *_: (_ for _ in ()).throw(OSError("made up")))
+        with pytest.raises(OSError):
+            cycle.archive_days(raw, archive, processed, DAY + dt.timedelta(2))
+    raw.append(spark.createDataFrame([raw_row(30, 3, 3)], raw.current().schema))
+    cycle.archive_days(raw, archive, processed, DAY + dt.timedelta(2))
+    assert ids(archive.read()) == [1, 2, 3, 4] and ids(raw.read()) == [5, 6, 7, 8, 9, 30]
+
+
+def test_compaction_keeps_rows_and_single_folders(spark, zones):
+    raw = zones[0]
+    rows, before = sorted(raw.read().collect(), key=str), raw.current().folders
+    after = cycle.compact_days(raw).folders
+    assert sorted(raw.read().collect(), key=str) == rows and len(after) == 3
+    assert len(before.keys() & after.keys()) == 2 and raw.vacate() == 2
+
+
 def message(offset: int, envelope: dict | str) -> tuple:
     value = envelope if isinstance(envelope, str) else json.dumps(envelope)
     return (b"k", value.encode(), "people-xml", 0, offset, dt.datetime(2026, 4, 1, tzinfo=dt.timezone.utc), 0)
@@ -204,3 +260,17 @@ def test_quarantined_messages_come_back_once(spark, zones):
     assert ids(quarantine.read()) == [1, 2, 3, 5, 6, 7]
     assert jobs.retry_quarantined(quarantine, raw).count() == 0
     assert ids(raw.read().where("record_pos is not null and topic = 'people-xml'")) == [1, 4, 7]
+
+
+def test_cycle_resumes_where_commits_end(spark, zones):
+    raw, archive, processed = zones
+    log, today = f"{run_dir(spark, 'test-cycle')}/log", DAY + dt.timedelta(32)
+    messages = spark.createDataFrame([message(i, {"xml_data": record(i)} if i != 4 else "{") for i in (1, 2, 3, 4, 4)], TOPIC_SCHEMA)
+    commits = spark.createDataFrame([(7, "raw-ingest", "people-xml", 0, 2, dt.datetime(2026, 4, 1))], OFFSET_COMMITS_SCHEMA)
+    for _ in range(2):
+        cycle.run_cycle(messages, commits, log, raw, processed, archive, today)
+        new = raw.read().where("topic = 'people-xml'")
+        assert sorted((r.offset, r._error, r.ingest_date) for r in new.collect()) == [(2, None, today), (3, None, today), (4, "bad_json", today)]
+        assert ids(archive.read()) == [1, 2, 3, 4] and ids(processed.read()) == [1, 2, 2, 3, 3, 4, 5, 6, 8, 9]
+        commits = commits.union(spark.read.schema(OFFSET_COMMITS_SCHEMA).parquet(f"{log}/*"))
+    assert resume_points(messages, commits).first().resume_at == 5

@@ -12,11 +12,16 @@ from tidewater.streaming.runner import run_available, start_stream
 
 
 def _publish(spark, a):
-    from tidewater.plans.publish import start_publish
+    from tidewater.plans.publish import create_errors, start_publish
     from tidewater.schemas import PERSON_FEED_SCHEMA
+    from tidewater.sources import fs
+    from tidewater.sources.zones import Zone
 
     feed = spark.readStream.schema(PERSON_FEED_SCHEMA).parquet(a.feed)
-    run_available(start_publish(feed, a.checkpoint, servers=a.servers, topic_path=a.topic_path, topic=a.topic),
+    errors = None
+    if a.errors:
+        errors = Zone(spark, a.errors) if fs.exists(spark, a.errors) else create_errors(spark, a.errors)
+    run_available(start_publish(feed, a.checkpoint, servers=a.servers, topic_path=a.topic_path, topic=a.topic, errors=errors),
                   "publish", spark)
 
 
@@ -75,6 +80,7 @@ def parser() -> argparse.ArgumentParser:
     s.add_argument("--servers")
     s.add_argument("--topic", default="people-xml")
     s.add_argument("--topic-path", help="file-backed topic folder, when no Kafka servers are given")
+    s.add_argument("--errors", help="zone for rows that XML can't carry; without it, one such row stops the job")
     s.set_defaults(run=_publish)
 
     s = jobs.add_parser("ingest", help="stream the topic into the RAW zone")

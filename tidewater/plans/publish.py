@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidewater.functions.payloads import (encode_envelope, encode_person_xml, payload_text, to_bytes,
                                           with_envelope)
@@ -11,9 +12,12 @@ from tidewater.functions.records import explode_records, int_or_flag, parse_docu
 from tidewater.schemas import PERSON_FEED_SCHEMA, TOPIC
 from tidewater.session import run_dir
 from tidewater.sources.tables import read_table, spread, stream_table
-from tidewater.sources.topics import file_topic_writer, write_topic
+from tidewater.sources.topics import file_topic_writer, kafka_write_options, topic_record_columns, write_topic
+from tidewater.sources.zones import Zone, create_zone
 from tidewater.streaming.runner import run_available
 
+#: A character outside those that XML 1.0 allows.
+NOT_XML = r"[^\t\n\r\x{20}-\x{D7FF}\x{E000}-\x{FFFD}\x{10000}-\x{10FFFF}]"
 PUBLISHED_COLUMNS = ["key", "value", "topic", "timestamp"]
 
 
@@ -25,15 +29,47 @@ def publish_frame(feed: DataFrame, topic: str = TOPIC) -> DataFrame:
                        F.lit(topic).alias("topic"), F.col("event_time").alias("timestamp"))
 
 
-def start_publish(feed: DataFrame, checkpoint: str, servers: str | None = None,
-                  topic_path: str | None = None, topic: str = TOPIC):
+def with_bad_fields(feed: DataFrame) -> DataFrame:
+    """``feed`` with ``bad_fields``: which of its texts hold a character that XML 1.0 has no way to write."""
+    bad = [F.when(F.col(c).rlike(NOT_XML), F.lit(c)) for c in ("Name", "City", "State")]
+    return feed.withColumn("bad_fields", F.array_compact(F.array(*bad)))
+
+
+def create_errors(spark: SparkSession, path: str) -> Zone:
+    """A zone for rows that can't be published, split by the day of their event."""
+    fields = [*PERSON_FEED_SCHEMA.fields, T.StructField("bad_fields", T.ArrayType(T.StringType())), T.StructField("event_date", T.DateType())]
+    return create_zone(spark, path, T.StructType(fields), "event_date")
+
+
+def start_publish(feed: DataFrame, checkpoint: str, servers: str | None = None, topic_path: str | None = None, topic: str = TOPIC,
+                  errors: Zone | None = None, name: str = "publish"):
     """Stream person rows to Kafka (idempotent producer, all-replica acks) or to a file-backed topic;
-    returns the unstarted writer."""
-    messages = publish_frame(feed, topic)
-    if servers:
-        return write_topic(messages, checkpoint, servers=servers, topic=topic)
-    return (messages.writeStream.foreachBatch(file_topic_writer(topic_path))
-            .option("checkpointLocation", checkpoint))
+    returns the unstarted writer.
+
+    A row with a character that XML can't carry fails the stream, unless there is a zone for ``errors``: then it goes there, with its
+    fields named, and the others are published. A micro-batch that is run again adds nothing to the errors and
+    replaces its messages in a file-backed topic; Kafka may get them twice then. ``name`` belongs to the checkpoint."""
+    if errors is None and servers:
+        return write_topic(publish_frame(feed, topic), checkpoint, servers=servers, topic=topic)
+
+    def write(batch: DataFrame, number: int) -> None:
+        if errors is not None:
+            batch = with_bad_fields(batch)
+            errors.append(batch.where(F.size("bad_fields") > 0).withColumn("event_date", F.to_date("event_time")), name, number)
+            batch = batch.where(F.size("bad_fields") == 0)
+        messages = publish_frame(batch, topic)
+        if servers:
+            topic_record_columns(messages).drop("timestamp").write.format("kafka").options(**kafka_write_options(servers, topic)).save()
+        else:
+            file_topic_writer(topic_path)(messages, number)
+
+    return feed.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+
+
+def published_rows(messages: DataFrame) -> DataFrame:
+    """The person rows behind published ``messages``, with the message's ``value``."""
+    kept = messages.select("value", F.col("timestamp").alias("event_time"), F.decode("key", "UTF-8").alias("source"))
+    return decode_person_messages(kept, ["event_time", "source", "value"])
 
 
 def publish_person_feed(spark: SparkSession, data_dir: str) -> DataFrame:

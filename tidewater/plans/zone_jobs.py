@@ -9,7 +9,7 @@ from __future__ import annotations
 import datetime as dt
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -42,22 +42,34 @@ def extra_fields(version: Version) -> list[str]:
 
 # --- Ingest and promotion -----------------------------------------------------------------------------
 
-def ingest_to_zone(messages: DataFrame, raw: Zone, checkpoint: str, name: str = "ingest", drop_copies: bool = True) -> DataStreamWriter:
+def ingest_to_zone(messages: DataFrame, raw: Zone, checkpoint: str, name: str = "ingest", drop_copies: bool = True,
+                   commit_log: str | None = None) -> DataStreamWriter:
     """Stream topic messages into RAW under the layout that the zone has at each micro-batch. A micro-batch is one version of the zone, and one
     that is run again adds nothing. ``name`` belongs to the checkpoint: a new checkpoint needs a new one.
 
     With ``drop_copies``, a message that RAW has seen before doesn't come in again, however long ago that was and even if its rows
-    were erased since."""
+    were erased since. The offsets that each micro-batch reached go to the folder ``commit_log``."""
     def write(batch: DataFrame, number: int) -> None:
-        version = raw.current()
+        version, new = raw.current(), batch
         if drop_copies:
-            batch = with_seen(batch.dropDuplicates(MESSAGE_ID), raw.seen(version)).where("seen is not true").drop("seen")
+            new = with_seen(batch.dropDuplicates(MESSAGE_ID), raw.seen(version)).where("seen is not true").drop("seen")
         with setting(batch.sparkSession, *EXACT_NAMES):
-            raw.append(ingest_frame(batch, fields=extra_fields(version)), name, number)
+            raw.append(ingest_frame(new, fields=extra_fields(version)), name, number)
+        if commit_log:
+            log_offsets(batch, f"{commit_log}/{name}-{number:09d}", number << 20, name)
 
     return with_event_time(messages).writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
 
 
+def log_offsets(messages: DataFrame, path: str, first_id: int, query: str) -> None:
+    """Write the offsets after the last of ``messages``, one row for each topic partition, as commits numbered from ``first_id``."""
+    ends = messages.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("next_offset"))
+    number = F.row_number().over(Window.orderBy("topic", "partition")) - 1
+    rows = ends.select((F.lit(first_id) + number).cast("long").alias("commit_id"), F.lit(query).alias("query_name"), "topic", "partition",
+                       "next_offset", F.current_timestamp().alias("committed_at"))
+    rows.coalesce(1).write.mode("overwrite").parquet(path)
+
+
 def promote_zone(raw: Zone, processed: Zone, strict: bool = False) -> Version:
     """Load what came into RAW since the last promotion into Processed, as one batch and one version.
 
@@ -132,6 +144,27 @@ def rebuild_days(processed: Zone, sources: list[Zone], first: dt.date, last: dt.
     return processed.replace_folders(old, both.withColumn("batch_id", F.lit(batch).cast("long")), batch_id=batch)
 
 
+def roll_back_runs(processed: Zone, sources: list[Zone], first: int, last: int) -> int | None:
+    """Take the promotion runs with batch ids ``first`` to ``last`` out of Processed. Row ids that thereby lose all their rows are loaded again from
+    ``sources`` (RAW and its archive), as one batch, whose id is returned; None if there were no rows of these runs.
+
+    All happens in one step. Days without rows of these runs keep their files, and the zone's progress notes what was rolled back."""
+    version, in_runs = processed.current(), F.col("batch_id").between(first, last)
+    # One row for each live folder at most.
+    old = [r.folder for r in processed.read(version, with_folder=True).where(in_runs).select("folder").distinct().collect()]
+    if not old:
+        return None
+    removed = processed.read(version, old).where(in_runs).select(*ROW_ID).distinct()
+    lost = not_yet_loaded(removed, processed.read(version).where(~in_runs)).select(*[F.col(c).alias(f"_{c}") for c in ROW_ID])
+    rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), [promotable_rows(zone.read()) for zone in sources])
+    again = rows.join(lost, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in ROW_ID], "left_semi")
+    batch = next_batch(processed, version)
+    kept = processed.read(version, old).where(~in_runs)
+    processed.replace_folders(old, kept.unionByName(again.withColumn("batch_id", F.lit(batch).cast("long")), allowMissingColumns=True),
+                              **{"batch_id": batch, f"rolled back {first} to {last}": batch})
+    return batch
+
+
 # --- Quarantine ---------------------------------------------------------------------------------------
 
 def create_quarantine(spark: SparkSession, path: str) -> Zone:

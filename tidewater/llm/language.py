@@ -131,25 +131,46 @@ class LanguageModel:
             offset += len(text) + 1
 
 
-def fit_languages(labelled: DataFrame, sample_rows: int = 1000, sample_chars: int = 2000) -> LanguageModel:
-    """Fit on ``labelled`` (id, text, lang). At most ``sample_rows`` texts of each language, of each the first ``sample_chars``
-    characters, are brought to the driver; which ones depends on the id's hash alone."""
-    known = labelled.where("text is not null").select("id", "lang", F.substring("text", 1, sample_chars).alias("text"))
-    sample = sample_by_id(known, sample_rows, by="lang").select("lang", "text").collect()
-    texts: dict[str, list[str]] = {}
-    for row in sample:
-        texts.setdefault(row.lang, []).append(row.text)
-    return fit_on_texts(texts)
+def fit_languages(labelled: DataFrame, sample_rows: int = 1000) -> LanguageModel:
+    """Fit on ``labelled`` (id, text, lang): on at most ``sample_rows`` whole texts of each language, which ones depends on the id's hash alone.
+    Their triples are counted where the texts are read, so only counts come to the driver. Without labelled texts, every text will
+    be ``und``."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts: dict[str, list[str]] = {}
+            for lang, text in zip(*(c.to_pylist() for c in batch.columns)):
+                texts.setdefault(lang, []).append(text)
+            for lang, own in texts.items():
+                counts = count_letters(own)
+                places = np.flatnonzero(counts)
+                yield pa.RecordBatch.from_arrays([pa.array([lang] * len(places), pa.string()), pa.array(places), pa.array(counts[places])],
+                                                 names=["lang", "place", "n"])
+
+    sample = sample_by_id(labelled.where("text is not null").select("id", "lang", "text"), sample_rows, by="lang")
+    counted = sample.select("lang", "text").mapInArrow(count, "lang string, place long, n long").groupBy("lang", "place").agg(F.sum("n").alias("n"))
+    found: dict[str, np.ndarray] = {}
+    # A row for each bucket and script of each language at most.
+    for row in counted.collect():
+        found.setdefault(row.lang, np.zeros(BUCKETS + len(SCRIPTS) + 2, np.int64))[row.place] = row.n
+    return fit_on_counts(found)
+
+
+def count_letters(texts: list[str]) -> np.ndarray:
+    """How often each triple occurs in ``texts``, then how many letters are of each script."""
+    words = words_of("\n".join(texts))
+    scripts = np.bincount(words.script, words.end - words.start, minlength=len(SCRIPTS) + 2)
+    return np.concatenate([np.bincount(words.triples, minlength=BUCKETS), scripts]).astype(np.int64)
 
 
 def fit_on_texts(texts: dict[str, list[str]]) -> LanguageModel:
-    languages = sorted(texts) or ["und"]
-    counts = np.zeros((BUCKETS, len(languages)))
-    scripts = np.zeros((len(SCRIPTS) + 2, len(languages)))
-    for k, language in enumerate(languages):
-        words = words_of("\n".join(texts.get(language, [])))
-        counts[:, k] = np.bincount(words.triples, minlength=BUCKETS)
-        scripts[:, k] = np.bincount(words.script, words.end - words.start, minlength=len(scripts))
+    return fit_on_counts({language: count_letters(own) for language, own in texts.items()})
+
+
+def fit_on_counts(found: dict[str, np.ndarray]) -> LanguageModel:
+    """The model of languages with these results of :func:`count_letters`."""
+    languages = sorted(found) or ["und"]
+    both = np.column_stack([found.get(k, np.zeros(BUCKETS + len(SCRIPTS) + 2)) for k in languages]).astype(float)
+    counts, scripts = both[:BUCKETS], both[BUCKETS:]
     smooth = 0.2
     weights = np.log((counts + smooth) / (counts.sum(axis=0) + smooth * BUCKETS))
     allowed = scripts > 0.01 * scripts.sum(axis=0)

@@ -116,13 +116,19 @@ def training_windows(texts: list[str], seed: int = 0) -> tuple[np.ndarray, np.nd
     return np.array(windows).reshape(-1, WINDOW), np.array(tags).reshape(-1, WINDOW)
 
 
-def fit_tagger(docs: DataFrame, sample_rows: int = 1500, sample_chars: int = 20_000) -> Tagger | None:
-    """A tagger trained on the rules' spans in ``docs`` (doc_id, text). At most ``sample_rows`` texts with a digit or an @ are
-    brought to the driver, of each the first ``sample_chars`` characters. None if they hold no spans."""
-    signed = (docs.select(F.col("doc_id").alias("id"), F.substring("text", 1, sample_chars).alias("text"))
-              .where(F.regexp_like("text", F.lit("[0-9@]"))).withColumn("one", F.lit(1)))
-    sample = sample_by_id(signed, sample_rows, by="one").select("text").collect()
-    windows, tags = training_windows([r.text for r in sample])
+def fit_tagger(docs: DataFrame, sample_rows: int = 1500) -> Tagger | None:
+    """A tagger trained on the rules' spans in at most ``sample_rows`` whole texts of ``docs`` (doc_id, text) with a digit or an @. The windows
+    are cut where the texts are read, and only they come to the driver. None if the texts hold no spans."""
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for place, text in zip(*(c.to_pylist() for c in batch.columns)):
+                windows, tags = (x.astype(np.int16) for x in training_windows([text], place & 0xFFFF))
+                yield pa.RecordBatch.from_pydict({"place": [place], "windows": [windows.tobytes()], "tags": [tags.tobytes()]})
+
+    signed = (docs.select(F.col("doc_id").alias("id"), "text").where(F.regexp_like("text", F.lit("[0-9@]"))).withColumn("one", F.lit(1)))
+    sample = sample_by_id(signed, sample_rows, by="one").select(F.xxhash64("id", "text").alias("place"), "text")
+    found = sample.mapInArrow(cut, "place long, windows binary, tags binary").orderBy("place").collect()
+    windows, tags = (np.frombuffer(b"".join(r[c] for r in found), np.int16).astype(np.int64).reshape(-1, WINDOW) for c in ("windows", "tags"))
     if not tags.any():
         return None
     tagger = Tagger(len(KINDS))

@@ -267,3 +267,39 @@ def test_mixing_meets_targets(spark):
     assert len(got) == len(rows) and abs(share - 0.8) < 0.01 and min(r.rate for r in got) >= 0
     with pytest.raises(ValueError):
         mixing.mix_documents(docs, labelled.limit(0), {"x": 1.0})
+    with pytest.raises(ValueError):
+        mixing.mix_documents(docs, labelled, {"x": 0.2, "y": 0.3, "z": 0.5})
+    empty = mixing.mix_documents(docs.limit(0), labelled.limit(0), {"x": 1.0})
+    assert empty.count() == 0 and empty.schema.names == mixing.mix_documents(docs, labelled, {"x": 1.0}).schema.names
+
+
+def test_language_is_learned_from_whole_texts(spark):
+    # Both languages begin alike; only what follows tells them apart.
+    rows = [(i, "a b c d " * 400 + ("ka mo ti " if i % 2 else "ers und lich ") * 400, "x" if i % 2 else "y") for i in range(40)]
+    labelled = spark.createDataFrame([*rows, (None, "ka", "x"), (99, None, "y"), (98, "mo", None)], "id long, text string, lang string")
+    model = language.fit_languages(labelled)
+    docs = spark.createDataFrame([(1, "ti mo ka mo"), (2, "und lich ers und"), (3, None)], "doc_id long, text string")
+    assert {r.doc_id: r.lang_pred for r in language.identify_languages(docs, model).collect()} == {1: "x", 2: "y", 3: "und"}
+    nothing = language.fit_languages(labelled.limit(0))
+    assert {r.lang_pred for r in language.identify_languages(docs, nothing).collect()} == {"und"}
+
+
+def test_personal_data_equals_plain_expressions(spark):
+    rng = random.Random(6)
+    # Made-up strings of the characters that addresses and numbers are made of.
+    texts = {i: "".join(rng.choice("a1 2+3.4@-5 (6)7 0é".replace(" ", " " * rng.randint(0, 2))) for _ in range(rng.randint(0, 400))) for i in range(80)}
+    texts |= {80: None, 81: "", 82: "x@y.zz 1.2.3.4 4111 1111 1111 1111 +49 (30) 1234567", 83: "1.2.3.999"}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+
+    def luhn(digits: str) -> bool:
+        return sum(sum(divmod(int(d) * (1 + i % 2), 10)) for i, d in enumerate(reversed(digits))) % 10 == 0
+
+    digits_of = lambda t: re.sub("[^0-9]", "", t)
+    kinds = [("email", r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda t: True),
+             ("ip", r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda t: all(int(p) <= 255 for p in t.split("."))),
+             ("card", r"[0-9]([\x20-]?[0-9])+", lambda t: 16 <= len(digits_of(t)) <= 19 and luhn(digits_of(t))),
+             ("phone", r"\+[0-9][\x20().0-9-]+[0-9]", lambda t: 8 <= len(digits_of(t)) <= 15)]
+    for row in personal_data.find_personal_data(docs, personal_data.fit_tagger(docs)).collect():
+        found = [f"{kind}:{m.start()}:{m.end()}" for kind, pattern, good in kinds for m in re.finditer(pattern, texts[row.doc_id] or "") if good(m[0])]
+        assert row.base_sha256 == hashlib.sha256(",".join(found).encode()).hexdigest()
+        assert set(found) <= set(row.spans.split(",") if row.spans else [])

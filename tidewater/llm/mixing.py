@@ -7,8 +7,8 @@ it; each step is one aggregation over the documents and moves every rate by its
 remaining gaps, so nothing but one number for each domain leaves the cluster.
 
 Words are split at white space and lower-cased. Null texts count as empty, have no tokens and follow the
-domains' shares. Texts without a label teach nothing; without any labelled text there is nothing to mix, which is an
-error. Repeated rows keep a rate each.
+domains' shares. Texts without a label teach nothing; documents without any labelled text are an error. Repeated rows keep a
+rate each, and an empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -83,9 +83,9 @@ def domain_posteriors(docs: DataFrame, model: tuple[list[str], list[float], Data
 
 
 def fit_rates(members: DataFrame, targets: list[float], tolerance: float = 1e-6,
-              max_steps: int = 100) -> tuple[Column, list[float]]:
+              max_steps: int = 100, max_gap: float = 1e-3) -> tuple[Column, list[float]]:
     """The rate of each row of ``members`` as a column, and the expected tokens of each domain at these rates. ``targets`` are weights of the
-    domains; their sum stands for all tokens there are."""
+    domains; their sum stands for all tokens there are. Rates that miss a target by more than ``max_gap`` of all tokens are an error."""
     numbers = range(len(targets))
     tokens = F.col("tokens") * F.col("copies")
     mass = members.agg(*(F.sum(tokens * F.col(f"p{k}")) for k in numbers)).first()
@@ -103,15 +103,23 @@ def fit_rates(members: DataFrame, targets: list[float], tolerance: float = 1e-6,
             *(F.sum(tokens * F.col(f"p{k}") * rate) for k in numbers)).first()]
         if max(abs(b - e) for b, e in zip(before, expected)) <= 0.01 * tolerance * sum(mass):
             break
+    # A domain that is to vanish is approached ever more slowly, so a small rest is no failure.
+    if max(abs(w - e) for w, e in zip(wanted, expected)) > max_gap * sum(mass):
+        raise RuntimeError(f"no rates meet the targets within {max_steps} steps: expected tokens {expected}, wanted {wanted}")
     return rate, expected
 
 
 def mix_documents(docs: DataFrame, labelled: DataFrame, targets: dict[str, float]) -> DataFrame:
     """One row per row of ``docs`` (doc_id, source, text): its id and source, likeliest ``domain`` and that domain's posterior, ``tokens``, ``rate`` (how often the
     mix takes the document on average) and ``takes`` (how often this mix takes it, the rate rounded up or down by the
-    text's hash). Domains without a target get none."""
+    text's hash). Domains without a target get none. A target for a domain without labelled texts is an error."""
+    if docs.isEmpty():
+        return docs.select("doc_id", "source", *[F.lit(None).cast(t).alias(c) for c, t in (
+            ("domain", "string"), ("posterior", "double"), ("tokens", "long"), ("rate", "double"), ("takes", "long"))])
     model = fit_domains(labelled)
     domains = model[0]
+    if missing := [d for d, target in targets.items() if target and d not in domains]:
+        raise ValueError(f"no labelled texts of {missing}, which have targets")
     path = run_dir(docs.sparkSession, "domain-members")
     domain_posteriors(docs, model).write.parquet(path)
     members = docs.sparkSession.read.parquet(path)

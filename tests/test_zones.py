@@ -13,7 +13,10 @@ from pyspark.sql import types as T
 from tidewater.functions.offsets import merge_bitmaps, offset_bitmaps, with_seen
 from tidewater.plans import zone_cycle as cycle
 from tidewater.plans import zone_jobs as jobs
+from tidewater.plans.maintenance import current_rows
+from tidewater.plans.people_tables import create_people, refresh_people
 from tidewater.plans.topic_reports import resume_points
+from tidewater.plans.zone_reports import person_versions
 from tidewater.schemas import OFFSET_COMMITS_SCHEMA, RAW_COLUMNS, ROW_ID, TOPIC_SCHEMA
 from tidewater.session import run_dir
 from tidewater.sources.zones import ZoneConflict, create_zone
@@ -274,3 +277,31 @@ def test_cycle_resumes_where_commits_end(spark, zones):
         assert ids(archive.read()) == [1, 2, 3, 4] and ids(processed.read()) == [1, 2, 2, 3, 3, 4, 5, 6, 8, 9]
         commits = commits.union(spark.read.schema(OFFSET_COMMITS_SCHEMA).parquet(f"{log}/*"))
     assert resume_points(messages, commits).first().resume_at == 5
+
+
+def test_people_tables_follow_processed(spark, zones):
+    raw, archive, processed = zones
+    current, history = create_people(spark, f"{run_dir(spark, 'test-people')}/people")
+
+    def check() -> None:
+        rows = processed.read()
+        want = current_rows(rows).select(*[c for c in current.current().schema.names if c != "bucket"])
+        got = current.read().drop("bucket")
+        assert sorted(got.collect(), key=str) == sorted(want.collect(), key=str)
+        assert sorted(history.read().drop("bucket").collect(), key=str) == sorted(person_versions(rows).collect(), key=str)
+
+    refresh_people(processed, current, history)
+    check()
+    # A person moves, another is new, and one record comes late, between two known ones.
+    moved = [(*raw_row(40, 2, 5)[:4], "x", *raw_row(40, 2, 5)[5:]), raw_row(41, 9, 5), (*raw_row(42, 2, 1)[:4], "y", *raw_row(42, 2, 2)[5:])]
+    raw.append(spark.createDataFrame(moved, raw.current().schema))
+    jobs.promote_zone(raw, processed)
+    refresh_people(processed, current, history)
+    check()
+    numbers = current.current().number, history.current().number
+    refresh_people(processed, current, history)
+    assert numbers == (current.current().number, history.current().number)
+    requests = spark.createDataFrame([(1, 2)], "request_id long, ID long").withColumn("requested_at", F.current_timestamp())
+    everywhere = {"raw": raw, "archive": archive, "processed": processed, "current": current, "history": history}
+    jobs.erase_people(everywhere, requests, f"{run_dir(spark, 'test-erasures')}/log")
+    check()

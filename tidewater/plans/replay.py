@@ -61,7 +61,7 @@ def bounded_batch_numbers(messages: DataFrame, max_messages: int) -> DataFrame:
 def backfill_writer(raw_path: str, batch_col: str | None = None, drop_copies: bool = True):
     """``foreachBatch`` body ingesting one bounded batch into RAW (partitioned by ingest_date) with its
     batch number: the message's ``batch_col`` when given, else the micro-batch id. A replayed micro-batch
-    overwrites only its own batch partition. ``drop_copies`` collapses repeated deliveries within the
+    overwrites its own batches whole, also after midnight. ``drop_copies`` collapses repeated deliveries within the
     batch; a source that cannot repeat a message (Kafka) can skip that shuffle."""
 
     def write(batch: DataFrame, epoch: int) -> None:
@@ -70,8 +70,9 @@ def backfill_writer(raw_path: str, batch_col: str | None = None, drop_copies: bo
             msgs = msgs.distinct()
         else:
             msgs = spread(msgs)
-        rows = ingest_frame(msgs, extra=("batch",))
-        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch", "ingest_date").parquet(raw_path))
+        numbers = [r["batch"] for r in batch.select("batch").distinct().collect()] if batch_col else [epoch]
+        for number in numbers:
+            rows = ingest_frame(msgs.where(F.col("batch") == number), extra=("batch",)).drop("batch")
+            rows.write.mode("overwrite").partitionBy("ingest_date").parquet(f"{raw_path}/batch={number}")
 
     return write

@@ -105,6 +105,21 @@ def compact_days(zone: Zone, folders: int = 2) -> Version:
     return zone.current()
 
 
+def drop_replays(processed: Zone) -> Version:
+    """Remove the second copies that replayed promotion runs left: of each row id (nulls equal), only the rows of its first batch stay. Only days
+    that hold such copies are written anew."""
+    version = processed.current()
+    rows = processed.read(version, with_folder=True).select(*ROW_ID, "batch_id", "folder")
+    first = F.min("batch_id").over(Window.partitionBy(*ROW_ID))
+    surplus = rows.withColumn("first", first).where("batch_id > first").select(*[F.col(c).alias(f"_{c}") for c in [*ROW_ID, "batch_id"]], "folder")
+    # One row for each live folder at most.
+    old = [r.folder for r in surplus.select("folder").distinct().collect()]
+    if not old:
+        return version
+    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in [*ROW_ID, "batch_id"]]
+    return processed.replace_folders(old, processed.read(version, old).join(surplus.drop("folder").distinct(), same, "left_anti"))
+
+
 # --- The cycle ----------------------------------------------------------------------------------------
 
 def run_cycle(messages: DataFrame, commits: DataFrame, commit_log: str, raw: Zone, processed: Zone, archive: Zone, today: dt.date,

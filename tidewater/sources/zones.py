@@ -219,3 +219,9 @@ def create_zone(spark: SparkSession, path: str, schema: T.StructType, day_column
     if not fs.write_new_text(spark, f"{zone.path}/versions/{0:09d}.json", Version(0, day_column, nullable).to_json()):
         raise FileExistsError(f"there is a zone at {path}")
     return zone
+
+
+def open_zone(spark: SparkSession, path: str) -> Zone | None:
+    """The zone at ``path``, or None if the folder is not one with versions."""
+    zone = Zone(spark, path)
+    return zone if fs.exists(spark, f"{zone.path}/versions") else None

@@ -9,12 +9,13 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.operators.ordered import BLOCK, offset_block
 from tidewater.plans.ingest import ingest_frame
-from tidewater.sources.tables import spread
+from tidewater.session import run_dir
+from tidewater.sources.tables import read_table, spread
 
 
 def rank_in_partition(messages: DataFrame) -> DataFrame:
@@ -76,3 +77,30 @@ def backfill_writer(raw_path: str, batch_col: str | None = None, drop_copies: bo
             rows.write.mode("overwrite").partitionBy("ingest_date").parquet(f"{raw_path}/batch={number}")
 
     return write
+
+
+def in_key_order(messages: DataFrame, partitions: int = 12) -> DataFrame:
+    """The topic's messages with each key in one partition, ordered by time, and without redeliveries: rows equal in key, value and timestamp are
+    one message, known by the smallest ``source_partition`` and ``source_offset`` among them. Offsets run from 0 without gaps.
+
+    A partition is numbered hour by hour, each from the count of those before, so one with a hot key is never in one task."""
+    message = [F.col("topic"), F.col("key"), F.col("timestamp"), F.sha2("value", 256).alias("digest")]
+    source = F.min_by(F.struct("partition", "offset", "value"), F.struct("partition", "offset")).alias("s")
+    once = messages.groupBy(*message).agg(source).select("topic", F.col("s.partition").alias("source_partition"), F.col("s.offset").alias("source_offset"),
+                                                         "key", "s.value", "timestamp")
+    # Messages without a key may go anywhere, so they are spread by their source.
+    place = F.when(F.col("key").isNull(), F.xxhash64("source_partition", "source_offset")).otherwise(F.xxhash64("key"))
+    placed = once.withColumns({"partition": F.pmod(place, F.lit(partitions)).cast("int"), "hour": F.date_trunc("hour", "timestamp")})
+    group = ["topic", "partition", "hour"]
+    sizes = placed.groupBy(*group).agg(F.count("*").alias("size"))
+    earlier = Window.partitionBy("topic", "partition").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    before = sizes.select(*group, F.coalesce(F.sum("size").over(earlier), F.lit(0)).alias("before"))
+    within = F.row_number().over(Window.partitionBy(*group).orderBy("timestamp", "source_partition", "source_offset")) - 1
+    return placed.withColumn("within", within).join(before, group).select(*once.columns, "partition", (F.col("before") + F.col("within")).alias("offset"))
+
+
+def republish_topic_in_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the topic in key order to a new place, whole or not at all, and return it; the topic itself stays as it is."""
+    path = f"{run_dir(spark, 'republish')}/topic"
+    in_key_order(read_table(spark, data_dir, "topic_messages")).write.parquet(path)
+    return spark.read.parquet(path)

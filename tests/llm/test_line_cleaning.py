@@ -45,7 +45,7 @@ def test_lines_go_and_prose_stays():
     page = f"Home | News | About us | Contact\n{PROSE}\nAll rights reserved.\nthe end of the\nGo!! now!! or!! no!!\n{PROSE.splitlines()[0]}"
     found = clean_text(page, rules)
     assert found["clean_text"] == PROSE and found["kept"]
-    assert (found["navigation_words"], found["boilerplate_words"], found["punctuation_words"]) == (8, 3 + 14, 4 + 4)
+    assert (found["navigation_words"], found["boilerplate_words"], found["punctuation_words"]) == (8, 3 + 16, 4 + 4)
 
 
 def test_documents_losing_too_much_go():

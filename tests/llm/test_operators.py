@@ -284,6 +284,15 @@ def test_language_is_learned_from_whole_texts(spark):
     assert {r.lang_pred for r in language.identify_languages(docs, nothing).collect()} == {"und"}
 
 
+def test_spans_cut_by_windows_are_joined():
+    first, middle, last = (3, 10, 96, 0.9, False, True), (3, 48, 144, 0.7, True, True), (3, 96, 150, 0.8, True, False)
+    assert personal_data._joined([last, middle, first]) == [(3, 10, 150, 0.7, False, False)]
+    assert personal_data._joined([first, (0, *last[1:]), (3, 200, 210, 0.9, True, False)]) == []
+    # Spans that overlap a likelier one, or one of the rules, are left out, however many there are.
+    added = [(0.9, (0, 10 * i, 10 * i + 5)) for i in range(50_000)] + [(0.8, (1, 10 * i + 4, 10 * i + 8)) for i in range(50_000)]
+    assert personal_data.all_spans([(2, 0, 12)], added) == [*(s for _, s in added[2:50_000]), (1, 14, 18), (2, 0, 12)]
+
+
 def test_personal_data_equals_plain_expressions(spark):
     rng = random.Random(6)
     # Made-up strings of the characters that addresses and numbers are made of.

@@ -79,12 +79,13 @@ def _other_spelling(kind: int, span: str, rng: np.random.Generator) -> str:
     if kind == 1:
         return span.replace(".", " . ")
     if kind == 2:
-        return ".".join(span[i:i + 4] for i in range(0, len(span), 4)) if span.isdecimal() else span
+        digits = re.sub("[^0-9]", "", span)
+        return ".".join(digits[i:i + 4] for i in range(0, len(digits), 4))
     return span.lstrip("+") if rng.random() < 0.5 else "00" + span.lstrip("+")
 
 
 def training_windows(texts: list[str], seed: int = 0) -> tuple[np.ndarray, np.ndarray]:
-    """Windows around every digit or @ of ``texts`` and their tags; each span comes as it is and in another spelling."""
+    """Windows around every digit or @ of ``texts`` and their tags; each span comes as it is and twice in another spelling."""
     rng, windows, tags = np.random.default_rng(seed), [], []
 
     def add(before: str, kind: int | None, span: str, after: str) -> None:
@@ -101,12 +102,11 @@ def training_windows(texts: list[str], seed: int = 0) -> tuple[np.ndarray, np.nd
         spans = rule_spans(text)
         for kind, start, end in spans:
             others = [s for s in spans if s != (kind, start, end)]
-            left = max([start - int(rng.integers(8, 40)), 0, *(b for _, _, b in others if b <= start)])
             right = min([end + WINDOW, *(a for _, a, _ in others if a >= end)])
-            if end - start <= STRIDE:
+            for other in (False, True, True) if end - start <= STRIDE else ():
+                left = max([start - int(rng.integers(1, 48)), 0, *(b for _, _, b in others if b <= start)])
                 span = text[start:end]
-                add(text[left:start], kind, span, text[end:right])
-                add(text[left:start], kind, _other_spelling(kind, span, rng), text[end:right])
+                add(text[left:start], kind, _other_spelling(kind, span, rng) if other else span, text[end:right])
         free = 0
         for m in _SIGNS.finditer(text):
             start, end = max(m.start() - 40, 0), m.start() + 56
@@ -148,18 +148,19 @@ def _plausible(kind: int, span: str) -> bool:
 
 
 def tagged_spans(texts: list[str], tagger: Tagger) -> list[list[tuple[float, Span]]]:
-    """What the tagger finds in each text, with its chance; the same span may come from two windows."""
+    """What the tagger finds in each text, with its chance; the same span may come from two windows. Pieces of one kind that windows have
+    cut are joined where they meet."""
     found: list[list] = [[] for _ in texts]
+    pieces: list[list] = [[] for _ in texts]
     windows, places = [], []
 
     def decode() -> None:
         for (row, offset), spans in zip(places, tagger.decode(np.array(windows)) if windows else []):
             text = texts[row]
             for kind, start, end, chance in spans:
-                cut = (start == 0 and offset > 0) or (end == WINDOW and offset + end < len(text))
-                span = text[offset + start:offset + end]
-                if not cut and chance >= MIN_CHANCE and _plausible(kind, span):
-                    found[row].append((chance, (kind, offset + start, offset + start + len(span))))
+                before, after = start == 0 and offset > 0, end == WINDOW and offset + end < len(text)
+                piece = (kind, offset + start, min(offset + end, len(text)), chance, before, after)
+                (pieces if before or after else found)[row].append(piece)
         windows.clear()
         places.clear()
 
@@ -177,15 +178,32 @@ def tagged_spans(texts: list[str], tagger: Tagger) -> list[list[tuple[float, Spa
             if len(windows) >= 512:
                 decode()
     decode()
-    return found
+    spans = [[*whole, *_joined(cut)] for whole, cut in zip(found, pieces)]
+    return [[(chance, (kind, start, end)) for kind, start, end, chance, *_ in own if chance >= MIN_CHANCE and _plausible(kind, text[start:end])]
+            for own, text in zip(spans, texts)]
+
+
+def _joined(pieces: list[tuple]) -> list[tuple]:
+    """Whole spans from pieces (kind, start, end, chance, cut before, cut after) that overlap or touch; the least chance counts."""
+    whole, last = [], None
+    for piece in sorted(pieces):
+        if last and piece[4] and last[5] and piece[0] == last[0] and piece[1] <= last[2]:
+            piece = (*last[:2], max(last[2], piece[2]), min(last[3], piece[3]), last[4], piece[5])
+        if not (piece[4] or piece[5]):
+            whole.append(piece)
+        last = piece
+    return whole
 
 
 def all_spans(base: list[Span], added: list[tuple[float, Span]]) -> list[Span]:
     """The rules' spans and, likeliest first, those of the tagger that overlap none taken before."""
-    taken = list(base)
-    for _, span in sorted(added, key=lambda x: (-x[0], x[1])):
-        if all(span[1] >= b or span[2] <= a for _, a, b in taken):
-            taken.append(span)
+    taken, covered = list(base), bytearray(max((s[2] for s in [*base, *(s for _, s in added)]), default=0))
+    for _, start, end in base:
+        covered[start:end] = b"\1" * (end - start)
+    for _, (kind, start, end) in sorted(added, key=lambda x: (-x[0], x[1])):
+        if covered.find(1, start, end) < 0:
+            taken.append((kind, start, end))
+            covered[start:end] = b"\1" * (end - start)
     return sorted(taken)
 
 

@@ -75,7 +75,7 @@ class Tagger:
         pairs = np.einsum("tni,tnj->ij", forward[:-1] / total, after) * move
         return tags, pairs
 
-    def train(self, windows: np.ndarray, tags: np.ndarray, steps: int = 200, batch: int = 48, rate: float = 0.02,
+    def train(self, windows: np.ndarray, tags: np.ndarray, steps: int = 350, batch: int = 48, rate: float = 0.02,
               seed: int = 0) -> None:
         """Fit to ``windows`` and their ``tags`` (both window, time) by Adam on the CRF's log-likelihood."""
         rng = np.random.default_rng(seed)

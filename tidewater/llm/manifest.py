@@ -127,7 +127,8 @@ def check_leaves(spark: SparkSession, folder: str) -> DataFrame:
     folded = F.expr("transform(members, x -> sha2(array_join(transform(members, m -> if(m.pos = x.pos, x.now, m.hash)), ''), 256))")
     runs = spark.read.parquet(f"{folder}/runs")
     runs = runs.withColumn("now", F.when(F.col("hash") == F.col("members.hash")[0], F.col("members.now")).otherwise(folded))
-    with setting(spark, "spark.sql.cteRecursionRowLimit", "-1"):
+    # The recursion's result has as many parts as its start, though it holds the rows of all steps, so the start is cut into small ones.
+    with setting(spark, "spark.sql.cteRecursionRowLimit", "-1"), setting(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", "1m"):
         spark.sql(CLIMB_SQL, runs=runs, nodes=spark.read.parquet(f"{folder}/nodes")).write.parquet(f"{folder}/climbed")
     climbed = spark.read.parquet(f"{folder}/climbed")
     proofs = F.expr(f"transform(members, (x, i) -> named_struct('id', x.id, 'leaf', x.hash, 'proof', concat({others}, path), 'folded', now[i]))")

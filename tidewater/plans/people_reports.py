@@ -87,7 +87,8 @@ def trace_people(people: DataFrame, messages: list[DataFrame], raw: DataFrame, f
 
     def in_text(rows: DataFrame, text: Column) -> DataFrame:
         """One row for each ID element in ``text``; the ID must be written as plain decimal."""
-        found = rows.select(*[c for c in places if c in rows.columns], F.posexplode(F.regexp_extract_all(text, F.lit("<ID> *(-?[0-9]+) *</ID>"), F.lit(1))).alias("at", "n"))
+        numbers = F.regexp_extract_all(text, F.lit("<ID> *(-?[0-9]+) *</ID>"), F.lit(1))
+        found = rows.select(*[c for c in places if c in rows.columns], F.posexplode(numbers).alias("at", "n"))
         return found.withColumn("ID", F.expr("try_cast(n as bigint)")).where("cast(ID as string) = n").drop("n")
 
     def found(store: str, rows: DataFrame) -> DataFrame:

@@ -198,3 +198,10 @@ def test_file_topic_offsets_are_unique_across_large_batches(spark, tmp_path):
         write(rows, batch_id)
     offsets = [[r[0] for r in spark.read.parquet(str(tmp_path / "topic" / f"batch-{b:08d}")).select("offset").collect()] for b in range(2)]
     assert [len(set(o)) for o in offsets] == [150, 150] and max(offsets[0]) < min(offsets[1])
+
+
+def test_landed_files_table_of_several_files(spark, tmp_path):
+    content = b"<Root><Record><ID>1</ID></Record></Root>"
+    rows = [(f"/in/f{i}.xml", dt.datetime(2026, 4, 1), len(content), content) for i in range(5)]
+    spark.createDataFrame(rows, XML_FILES_SCHEMA).repartition(3).write.parquet(f"{tmp_path}/xml_files.parquet")
+    assert sorted(r.path for r in files.ingest_landed_files(spark, str(tmp_path)).collect()) == [r[0] for r in rows]

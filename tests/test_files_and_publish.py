@@ -13,7 +13,7 @@ from tests.brute_ingest import parse_xml, record_row
 from tidewater.functions.xmlwalk import layout_violations, walk
 from tidewater.plans import files, publish
 from tidewater.plans.end_to_end import run_end_to_end
-from tidewater.schemas import XML_FILES_SCHEMA
+from tidewater.schemas import PERSON_FEED_SCHEMA, XML_FILES_SCHEMA
 from tidewater.sources.topics import file_topic_writer
 
 
@@ -205,3 +205,14 @@ def test_landed_files_table_of_several_files(spark, tmp_path):
     rows = [(f"/in/f{i}.xml", dt.datetime(2026, 4, 1), len(content), content) for i in range(5)]
     spark.createDataFrame(rows, XML_FILES_SCHEMA).repartition(3).write.parquet(f"{tmp_path}/xml_files.parquet")
     assert sorted(r.path for r in files.ingest_landed_files(spark, str(tmp_path)).collect()) == [r[0] for r in rows]
+
+
+def _feed_of_several_files(spark, folder) -> str:
+    rows = [(i, f"Name {i}", 30, "City", "State", dt.datetime(2026, 4, 1), "source") for i in range(5)]
+    spark.createDataFrame(rows, PERSON_FEED_SCHEMA).repartition(3).write.parquet(f"{folder}/person_feed.parquet")
+    return str(folder)
+
+
+def test_publish_feed_of_several_files(spark, tmp_path):
+    published = publish.publish_person_feed(spark, _feed_of_several_files(spark, tmp_path))
+    assert sorted(r.ID for r in publish.published_rows(published).collect()) == list(range(5))

@@ -216,3 +216,7 @@ def _feed_of_several_files(spark, folder) -> str:
 def test_publish_feed_of_several_files(spark, tmp_path):
     published = publish.publish_person_feed(spark, _feed_of_several_files(spark, tmp_path))
     assert sorted(r.ID for r in publish.published_rows(published).collect()) == list(range(5))
+
+
+def test_end_to_end_with_feed_of_several_files(spark, tmp_path):
+    assert sorted(r.ID for r in run_end_to_end(spark, _feed_of_several_files(spark, tmp_path)).collect()) == list(range(5))

@@ -1,10 +1,13 @@
-"""The topic rewritten in key order, against plain grouping and sorting."""
+"""The topic rewritten in key order, against plain grouping and sorting, and bounded batches."""
 
 from __future__ import annotations
 
+import datetime as dt
 from itertools import groupby
 
-from tidewater.plans.replay import in_key_order, republish_topic_in_order
+from tidewater.plans.replay import in_key_order, republish_topic_in_order, start_backfill
+from tidewater.schemas import TOPIC_SCHEMA
+from tidewater.streaming.runner import run_all_available
 
 
 def test_each_key_in_one_partition_in_time_order(spark, odd_dir):
@@ -27,3 +30,24 @@ def test_each_key_in_one_partition_in_time_order(spark, odd_dir):
                 assert place == r.partition and (at is None or at < now)
                 last[r.topic, bytes(r.key)] = (r.partition, now)
     assert in_key_order(result).count() == len(got)
+
+
+def test_backfills_side_by_side_go_on_where_they_stopped(spark, tmp_path):
+    def add(reader: int, batch: int) -> None:
+        value = b'{"xml_data": "<Root><Record><ID>%d</ID></Record></Root>"}' % batch
+        row = (b"k", value, "t", reader, batch, dt.datetime(2026, 4, 1), 0, batch)
+        spark.createDataFrame([row], schema).coalesce(1).write.mode("append").parquet(f"{tmp_path}/topic/{reader}")
+
+    def run() -> list[tuple]:
+        streams = [spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(f"{tmp_path}/topic/{r}") for r in range(2)]
+        done = run_all_available([start_backfill(s, f"{tmp_path}/raw/reader={r}", f"{tmp_path}/checkpoints/{r}", "batch", drop_copies=False)
+                                  for r, s in enumerate(streams)], "test-backfill", spark)
+        assert all(p["numInputRows"] <= 1 for query in done for p in query.recentProgress)
+        return sorted((r.partition, r.batch, r.ID) for r in spark.read.parquet(f"{tmp_path}/raw").collect())
+
+    schema = TOPIC_SCHEMA.simpleString()[7:-1].replace(":", " ") + ", batch long"
+    for batch in range(4):
+        add(batch % 2, batch)
+    assert run() == [(0, 0, 0), (0, 2, 2), (1, 1, 1), (1, 3, 3)]
+    add(0, 4)
+    assert run() == [(0, 0, 0), (0, 2, 2), (0, 4, 4), (1, 1, 1), (1, 3, 3)]

@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.operators.ordered import BLOCK, offset_block
-from tidewater.plans.ingest import ingest_frame
+from tidewater.plans.ingest import drop_message_copies, ingest_frame
 from tidewater.session import run_dir
-from tidewater.sources.tables import read_table, spread
+from tidewater.sources.tables import read_table
 
 
 def rank_in_partition(messages: DataFrame) -> DataFrame:
@@ -59,24 +59,21 @@ def bounded_batch_numbers(messages: DataFrame, max_messages: int) -> DataFrame:
     return ranked.withColumn("batch", F.floor(position / F.lit(max_messages)).cast("long")).drop("_rank", "_p")
 
 
-def backfill_writer(raw_path: str, batch_col: str | None = None, drop_copies: bool = True):
-    """``foreachBatch`` body ingesting one bounded batch into RAW (partitioned by ingest_date) with its
-    batch number: the message's ``batch_col`` when given, else the micro-batch id. A replayed micro-batch
-    overwrites its own batches whole, also after midnight. ``drop_copies`` collapses repeated deliveries within the
-    batch; a source that cannot repeat a message (Kafka) can skip that shuffle."""
-
-    def write(batch: DataFrame, epoch: int) -> None:
-        msgs = batch if batch_col else batch.withColumn("batch", F.lit(epoch).cast("long"))
-        if drop_copies:
-            msgs = msgs.distinct()
-        else:
-            msgs = spread(msgs)
-        numbers = [r["batch"] for r in batch.select("batch").distinct().collect()] if batch_col else [epoch]
-        for number in numbers:
-            rows = ingest_frame(msgs.where(F.col("batch") == number), extra=("batch",)).drop("batch")
-            rows.write.mode("overwrite").partitionBy("ingest_date").parquet(f"{raw_path}/batch={number}")
-
-    return write
+def start_backfill(messages: DataFrame, raw_path: str, checkpoint: str, batch_col: str | None = None, drop_copies: bool = True):
+    """Stream bounded batches of messages into RAW (partitioned by ingest_date), each row with its batch number: the message's
+    ``batch_col`` when given, else the micro-batch id. A replayed micro-batch overwrites what it wrote whole, also after
+    midnight. ``drop_copies`` drops repeated deliveries; a source that cannot repeat a message (Kafka) can skip that. Returns
+    the unstarted writer.
+
+    The transform belongs to the stream and no number stands in it, so it is built and compiled once and not for each batch."""
+    messages = drop_message_copies(messages) if drop_copies else messages
+    numbers = [batch_col] if batch_col else []
+    folder = "micro_batch" if batch_col else "batch"
+
+    def write(rows: DataFrame, epoch: int) -> None:
+        rows.write.mode("overwrite").partitionBy(*numbers, "ingest_date").parquet(f"{raw_path}/{folder}={epoch}")
+
+    return ingest_frame(messages, extra=tuple(numbers)).writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
 
 
 def in_key_order(messages: DataFrame, partitions: int = 12) -> DataFrame:

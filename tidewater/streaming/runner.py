@@ -47,6 +47,21 @@ def run_available(writer: DataStreamWriter, name: str | None = None, spark: Spar
     return query
 
 
+def run_all_available(writers: list[DataStreamWriter], name: str, spark: SparkSession) -> list[StreamingQuery]:
+    """Like :func:`run_available` for streams that run side by side, each on its own checkpoint. If one fails, the others stop
+    too and go on from their checkpoints in the next run."""
+    queries: list[StreamingQuery] = []
+    try:
+        for number, writer in enumerate(writers):
+            queries.append(start_stream(writer.queryName(f"{name}-{number}").trigger(availableNow=True), spark))
+        for query in queries:
+            query.awaitTermination()
+    finally:
+        for query in queries:
+            query.stop()
+    return queries
+
+
 def progress_offsets(query: StreamingQuery) -> list[dict]:
     """End offsets each source reached in the query's recent micro-batches, oldest first."""
     return [{"batchId": p["batchId"], "sources": [s.get("endOffset") for s in p["sources"]]}

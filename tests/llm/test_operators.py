@@ -312,3 +312,11 @@ def test_personal_data_equals_plain_expressions(spark):
         found = [f"{kind}:{m.start()}:{m.end()}" for kind, pattern, good in kinds for m in re.finditer(pattern, texts[row.doc_id] or "") if good(m[0])]
         assert row.base_sha256 == hashlib.sha256(",".join(found).encode()).hexdigest()
         assert set(found) <= set(row.spans.split(",") if row.spans else [])
+
+
+def test_mixing_hashes_a_text_once(spark):
+    docs = spark.createDataFrame([(1, "s", "one two")], "doc_id long, source string, text string")
+    weights = spark.range(mixing.BUCKETS).selectExpr("cast(id as int) bucket", "0.0D w0")
+    plan = mixing.domain_posteriors(docs, (["x"], [0.0], weights))._jdf.queryExecution().optimizedPlan().toString()
+    above_words, below = plan.split("Generate posexplode")
+    assert "xxhash64(coalesce(text" not in above_words and "xxhash64(coalesce(text" in below

@@ -64,8 +64,9 @@ def domain_posteriors(docs: DataFrame, model: tuple[list[str], list[float], Data
     same in all of them."""
     domains, shares, weights = model
     numbers = range(len(domains))
-    words = docs.select("doc_id", "source", F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_hash"),
-                        F.posexplode(_words(F.col("text"))).alias("at", "word"))
+    # Hashed before the texts are split: next to the words, the whole text would be hashed again for each of them.
+    hashed = docs.select("doc_id", "source", "text", F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_hash"))
+    words = hashed.select("doc_id", "source", "text_hash", F.posexplode(_words(F.col("text"))).alias("at", "word"))
     # The weights have a row for each of BUCKETS buckets, whatever the corpus.
     scored = (words.select("doc_id", "source", "text_hash", "at", (F.col("word") != "").alias("real"),
                            _bucket(F.col("word")).alias("bucket"))

@@ -194,6 +194,44 @@ def test_ledger_accounts_for_every_row(spark, zones):
     assert not any(files(spark, raw).values())
 
 
+def test_outcomes_take_nulls_as_equal(spark, zones):
+    raw, _, processed = zones
+    schema, no_place, no_id = processed.current().schema, list(raw_row(31, 5, 1)), list(raw_row(32, None, 3))
+    no_place[7] = no_place[9] = None
+    loaded = spark.createDataFrame([tuple(no_place) + (DAY, 0), tuple(no_place) + (DAY, 1)], schema)
+    rows = spark.createDataFrame([tuple(r) for r in (no_place, no_place, no_id, no_id, raw_row(33, None, 3), raw_row(34, 6, 3))], raw.current().schema)
+    found = cycle.with_outcomes(rows, loaded)
+    assert sorted((r.offset, r.outcome) for r in found.collect()) == [(31, "loaded"), (32, "promoted"), (33, "repeated"), (34, "promoted")]
+    assert found.columns == [*rows.columns, "outcome"]
+    assert cycle.with_outcomes(rows.limit(0), loaded).count() == 0
+
+
+def test_outcomes_shuffle_rows_once_a_step(spark, zones):
+    raw, processed = zones[0].read(), zones[2].read()
+    still_open = raw.withColumn("outcome", F.lit(None).cast("string"))
+    # In the second step, the other shuffle is for what Processed holds.
+    for step, key, shuffles in ((cycle.outcomes_by_row_id(raw, processed), "topic", 1), (cycle.outcomes_by_copy(still_open, processed), "ID", 2)):
+        plan = step._jdf.queryExecution().executedPlan().toString()
+        assert plan.count(f"Exchange hashpartitioning({key}#") == shuffles and "SortMergeJoin" not in plan
+
+
+def test_ledger_rewrites_only_days_that_changed(spark, zones):
+    raw, _, processed = zones
+    ledger = cycle.create_ledger(spark, f"{run_dir(spark, 'test-ledger')}/ledger")
+    cycle.promote_with_ledger(raw, processed, ledger)
+    first = ledger.current()
+    cycle.promote_with_ledger(raw, processed, ledger)
+    assert ledger.current().number == first.number
+    # One day gets a row, another is new, and a third leaves RAW.
+    raw.append(spark.createDataFrame([raw_row(40, 7, 2), raw_row(41, 7, 5)], raw.current().schema))
+    gone = [f for f in raw.current().folders if f.endswith("03-02")]
+    raw.replace_folders(gone, raw.read(folders=[]))
+    cycle.promote_with_ledger(raw, processed, ledger)
+    second = ledger.current()
+    assert sorted(f[-5:] for f in first.folders.keys() & second.folders.keys()) == ["03-04"]
+    assert sorted(f[-5:] for f in second.folders) == ["03-03", "03-04", "03-06"] and ids(ledger.read()) == [5, 6, 7, 8, 9, 40, 41]
+
+
 def test_archiving_goes_on_where_it_stopped(spark, zones, monkeypatch):
     raw, archive, processed = zones
     with monkeypatch.context() as patch:

@@ -25,20 +25,40 @@ LEDGER_SCHEMA = T.StructType([*(RAW_SCHEMA[c] for c in [*ROW_ID, "ingest_date",
 def with_outcomes(raw: DataFrame, processed: DataFrame, lateness: str = "1 hour") -> DataFrame:
     """Each row id of ``raw`` once, with the ``outcome`` of promoting it on time, the first that applies: ``error`` (not promotable), ``loaded``
     (in ``processed``), ``late`` (at or before its day's watermark), ``repeated`` (a copy of its ID, record position and event time is loaded or
-    comes first), else ``promoted``."""
-    rows = raw.dropDuplicates(ROW_ID)
-    triple = ["ID", "record_pos", "event_time"]
-    for keys, name in ((ROW_ID, "loaded"), (triple, "copied")):
-        held = processed.select(*[F.col(c).alias(f"_{c}") for c in keys]).distinct().withColumn(name, F.lit(True))
-        rows = rows.join(held, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in keys], "left").drop(*[f"_{c}" for c in keys])
+    comes first), else ``promoted``.
+
+    Both steps are written to a run folder: only the rows that the first leaves open go through the second, and reading the result repeats neither."""
+    spark, path = raw.sparkSession, run_dir(raw.sparkSession, "outcomes")
+    outcomes_by_row_id(raw, processed, lateness).write.parquet(f"{path}/by_row_id")
+    rows = spark.read.parquet(f"{path}/by_row_id")
+    outcomes_by_copy(rows.where("outcome is null"), processed).write.parquet(f"{path}/by_copy")
+    return rows.where("outcome is not null").unionByName(spark.read.parquet(f"{path}/by_copy"))
+
+
+def outcomes_by_row_id(raw: DataFrame, processed: DataFrame, lateness: str = "1 hour") -> DataFrame:
+    """Each row id of ``raw`` once, with the outcome ``error``, ``loaded`` or ``late``, or null if it is still open."""
+    rows = raw.select(*ROW_ID, F.struct(*[c for c in raw.columns if c not in ROW_ID]).alias("_row"))
+    loaded = processed.select(*ROW_ID, F.lit(True).alias("_loaded"))
+    # One grouping removes the copies and finds the loaded rows, so the rows are shuffled once. It takes nulls as equal.
+    found = (rows.unionByName(loaded, allowMissingColumns=True).groupBy(*ROW_ID)
+             .agg(F.first("_row", ignorenulls=True).alias("_row"), F.bool_or("_loaded").alias("_loaded")).where("_row is not null"))
     # One row for each ingest day.
-    rows = rows.join(F.broadcast(late_watermarks(raw, lateness)), "ingest_date")
-    before_copies = (F.when(F.col("_error").isNotNull() & (F.col("_error") != BAD_TYPE), "error").when(F.col("loaded"), "loaded")
-                     .when(F.col("event_time") <= F.col("_watermark"), "late").when(F.col("copied"), "repeated"))
-    rows = rows.withColumn("outcome", before_copies)
-    first = Window.partitionBy(*triple, F.col("outcome").isNull()).orderBy("ingest_date", "partition", "offset", "topic")
-    outcome = F.coalesce("outcome", F.when(F.row_number().over(first) == 1, "promoted").otherwise("repeated"))
-    return rows.withColumn("outcome", outcome).select(*raw.columns, "outcome")
+    rows = found.select(*ROW_ID, "_row.*", "_loaded").join(F.broadcast(late_watermarks(raw, lateness)), "ingest_date")
+    outcome = (F.when(F.col("_error").isNotNull() & (F.col("_error") != BAD_TYPE), "error").when(F.col("_loaded"), "loaded")
+               .when(F.col("event_time") <= F.col("_watermark"), "late"))
+    return rows.select(*raw.columns, outcome.alias("outcome"))
+
+
+def outcomes_by_copy(rows: DataFrame, processed: DataFrame) -> DataFrame:
+    """``rows`` with the outcome ``promoted`` for the first of those equal in ID, record position and event time if ``processed`` has none, else
+    ``repeated``."""
+    triple = ["ID", "record_pos", "event_time"]
+    held = processed.select(*triple).distinct().withColumn("_held", F.lit(True))
+    # What Processed holds comes first.
+    order = [F.col("_held").desc_nulls_last(), "ingest_date", "partition", "offset", "topic"]
+    first = F.row_number().over(Window.partitionBy(*triple).orderBy(*order)) == 1
+    both = rows.unionByName(held, allowMissingColumns=True).withColumn("outcome", F.when(first, "promoted").otherwise("repeated"))
+    return both.where("_held is null").select(*rows.columns)
 
 
 def create_ledger(spark, path: str) -> Zone:
@@ -49,20 +69,23 @@ def promote_with_ledger(raw: Zone, processed: Zone, ledger: Zone, lateness: str
     """Load what :func:`with_outcomes` promotes into Processed, and bring ``ledger`` up to date: one row for each row id of RAW. Days whose outcomes
     are the same as before keep their files. Processed is loaded first, so a run that stops before the ledger is written is made good by
     the next one, which finds those rows loaded."""
-    source, target, found = raw.current(), processed.current(), f"{run_dir(raw.spark, 'ledger')}/outcomes"
-    with_outcomes(raw.read(source), processed.read(target), lateness).write.parquet(found)
-    rows = raw.spark.read.parquet(found)
+    source, target = raw.current(), processed.current()
+    rows = with_outcomes(raw.read(source), processed.read(target), lateness)
     batch = next_batch(processed, target)
     promoted = promotable_rows(rows.where("outcome = 'promoted'")).withColumn("batch_id", F.lit(batch).cast("long"))
     processed.append(promoted, "ledger", source.number, batch_id=batch)
 
-    version, now = ledger.current(), rows.select(*LEDGER_SCHEMA.names)
-    before = ledger.read(version).select(*LEDGER_SCHEMA.names)
+    version, now, day = ledger.current(), rows.select(*LEDGER_SCHEMA.names), F.col("ingest_date").cast("string")
     # One row for each ingest day.
-    changed = now.exceptAll(before).union(before.exceptAll(now)).select(F.col("ingest_date").cast("string").alias("day")).distinct()
-    days = [r.day for r in changed.collect()]
+    found, known = {r.day for r in now.select(day.alias("day")).distinct().collect()}, {folder_day(f) for f in version.folders}
+    days = found ^ known
+    if both := found & known:
+        before = ledger.read(version).select(*LEDGER_SCHEMA.names)
+        counted = now.withColumn("times", F.lit(1)).unionByName(before.withColumn("times", F.lit(-1))).where(day.isin(*both))
+        changed = counted.groupBy(*LEDGER_SCHEMA.names).agg(F.sum("times").alias("times")).where("times != 0")
+        days |= {r.day for r in changed.select(day.alias("day")).distinct().collect()}
     if days:
-        ledger.replace_folders([f for f in version.folders if folder_day(f) in days], now.where(F.col("ingest_date").cast("string").isin(days)))
+        ledger.replace_folders([f for f in version.folders if folder_day(f) in days], now.where(day.isin(*days)))
 
 
 # --- Archiving and compaction -------------------------------------------------------------------------

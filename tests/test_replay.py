@@ -32,6 +32,27 @@ def test_each_key_in_one_partition_in_time_order(spark, odd_dir):
     assert in_key_order(result).count() == len(got)
 
 
+def test_topic_is_read_and_shuffled_once_for_its_new_order(spark, odd_dir):
+    result = in_key_order(spark.read.parquet(f"{odd_dir}/topic_messages.parquet"))
+    result.collect()
+    plan = result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert plan.count("FileScan") == 1 and "ReusedExchange" in plan
+
+
+def test_order_of_messages_with_nulls_and_copies(spark):
+    def at(hour: int) -> dt.datetime:
+        return dt.datetime(2026, 4, 1, hour, tzinfo=dt.timezone.utc)
+
+    # Made-up messages: a copy, a redelivery, a null and an empty value, a null key, and two without a time or topic, which have no place in the order.
+    rows = [(b"k", b"b", "t", 1, 5, at(2), 0), (b"k", b"b", "t", 1, 5, at(2), 0), (b"k", b"b", "t", 0, 9, at(2), 0), (b"k", None, "t", 1, 6, at(1), 0),
+            (b"k", None, "t", 1, 7, at(1), 0), (b"k", b"", "t", 1, 8, at(1), 0), (None, b"b", "t", 2, 1, at(1), 0), (b"k", b"c", "t", 2, 2, None, 0),
+            (b"k", b"d", None, 2, 3, at(1), 0)]
+    found = in_key_order(spark.createDataFrame(rows, TOPIC_SCHEMA), partitions=1).collect()
+    assert [(r.source_partition, r.source_offset, r.value and bytes(r.value)) for r in sorted(found, key=lambda r: r.offset)] == [
+        (1, 6, None), (1, 8, b""), (2, 1, b"b"), (0, 9, b"b")]
+    assert sorted(r.offset for r in found) == [0, 1, 2, 3]
+
+
 def test_backfills_side_by_side_go_on_where_they_stopped(spark, tmp_path):
     def add(reader: int, batch: int) -> None:
         value = b'{"xml_data": "<Root><Record><ID>%d</ID></Record></Root>"}' % batch

republish_topic_in_order: read and shuffle the topic once for order and counts

Symptom: The job read the topic twice to write it once, and wrote 664 MB of shuffle for 0.08 GB of messages.
Evidence: The plan scanned the topic and removed redeliveries once for the messages and once more for their counts by hour. The two branches differed only in a null filter that the join put into one of them, so Spark could not reuse the shuffle. Each row also carried a digest of its value beside the value.
Fix: The filter stands before both branches, which makes them equal up to the first shuffle. Messages are grouped by the value itself, without the digest.
Effect: at 1 GB of input CPU 816 -> 603 s, shuffle 6.79 -> 3.45 GB, spill 0.00 -> 0.00 GB, read 3.08 -> 2.29 GB, longest task 19 -> 14 s, peak JVM execution memory of a task 738 -> 671 MB; at 6 GB of input CPU 3821 -> 2504 s, shuffle 41.02 -> 20.96 GB, spill 28.83 -> 0.00 GB, read 18.64 -> 13.88 GB, longest task 28 -> 26 s, peak JVM execution memory of a task 906 -> 872 MB; with hot keys, at 1 GB of input CPU 699 -> 521 s, shuffle 6.79 -> 3.45 GB, spill 0.00 -> 0.00 GB, read 3.08 -> 2.29 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 738 -> 671 MB.

@@ -81,13 +81,15 @@ def in_key_order(messages: DataFrame, partitions: int = 12) -> DataFrame:
     one message, known by the smallest ``source_partition`` and ``source_offset`` among them. Offsets run from 0 without gaps.
 
     A partition is numbered hour by hour, each from the count of those before, so one with a hot key is never in one task."""
-    message = [F.col("topic"), F.col("key"), F.col("timestamp"), F.sha2("value", 256).alias("digest")]
-    source = F.min_by(F.struct("partition", "offset", "value"), F.struct("partition", "offset")).alias("s")
-    once = messages.groupBy(*message).agg(source).select("topic", F.col("s.partition").alias("source_partition"), F.col("s.offset").alias("source_offset"),
-                                                         "key", "s.value", "timestamp")
+    hour = F.date_trunc("hour", "timestamp")
+    # The join below needs a topic and a time. Asking for them here makes the plans of the messages and of the counts equal up to the first shuffle, so
+    # that Spark reads and shuffles the topic once for both.
+    known = messages.where(F.col("topic").isNotNull() & hour.isNotNull())
+    once = (known.groupBy("topic", "key", "timestamp", "value").agg(F.min(F.struct("partition", "offset")).alias("s"))
+            .select("topic", F.col("s.partition").alias("source_partition"), F.col("s.offset").alias("source_offset"), "key", "value", "timestamp"))
     # Messages without a key may go anywhere, so they are spread by their source.
     place = F.when(F.col("key").isNull(), F.xxhash64("source_partition", "source_offset")).otherwise(F.xxhash64("key"))
-    placed = once.withColumns({"partition": F.pmod(place, F.lit(partitions)).cast("int"), "hour": F.date_trunc("hour", "timestamp")})
+    placed = once.withColumns({"partition": F.pmod(place, F.lit(partitions)).cast("int"), "hour": hour})
     group = ["topic", "partition", "hour"]
     sizes = placed.groupBy(*group).agg(F.count("*").alias("size"))
     earlier = Window.partitionBy("topic", "partition").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)

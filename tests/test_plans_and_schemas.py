@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import contextlib
+import datetime as dt
 import io
 import os
 import re
@@ -13,6 +14,8 @@ from tidewater.functions.records import explode_records, parse_document
 from tidewater.plans import files, ingest, maintenance
 from tidewater.plans import topic_reports as t
 from tidewater.plans import zone_reports as z
+from tidewater.schemas import TOPIC_SCHEMA
+from tidewater.session import setting
 
 
 def _plan(df) -> str:
@@ -38,6 +41,29 @@ def test_reports_read_only_needed_columns(spark, sf001):
     assert inputs and all("value#" not in line for line in inputs)
 
 
+def test_dropping_late_messages_shuffles_payloads_once(spark, sf001):
+    # As with tables that are too large to broadcast.
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        inputs = _exchange_inputs(_plan(t.drop_late_messages(spark, sf001)))
+    assert sum("value#" in line for line in inputs) == 1
+
+
+def test_late_messages_with_nulls_and_copies(spark, tmp_path):
+    def row(offset: int, minute: int, key: bytes | None = b"k", value: bytes | None = b"v") -> tuple:
+        return key, value, "t", 0, offset, dt.datetime(2026, 4, 1, 5, tzinfo=dt.timezone.utc) + dt.timedelta(minutes=minute), 0
+
+    # Made-up messages: the one at offset 3 is an hour behind, the one at 4 a minute less.
+    rows = [row(1, 0, None), row(1, 0, None), row(2, 90, b"k", None), row(2, 90, b"k", None), row(3, 30), row(3, 30), row(4, 31, None, None)]
+    path = f"{tmp_path}/topic_messages.parquet"
+    spark.createDataFrame(rows, TOPIC_SCHEMA).write.parquet(path)
+    found = t.drop_late_messages(spark, str(tmp_path))
+    assert found.columns == TOPIC_SCHEMA.names
+    assert sorted((r.offset, r.key and bytes(r.key), r.value and bytes(r.value)) for r in found.collect()) == [
+        (1, None, b"v"), (2, b"k", None), (4, None, None)]
+    spark.createDataFrame([], TOPIC_SCHEMA).write.mode("overwrite").parquet(path)
+    assert t.drop_late_messages(spark, str(tmp_path)).count() == 0
+
+
 def test_time_filters_reach_the_scan(spark, sf001):
     plan = _plan(z.person_state_as_of(spark, sf001))
     assert "PushedFilters" in plan and "LessThanOrEqual(event_time" in plan

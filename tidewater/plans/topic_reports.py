drop_late_messages: shuffle whole messages once

Symptom: The job wrote 380 MB of shuffle for 0.08 GB of messages.
Evidence: Whole messages were shuffled twice, 173 and 177 MB: by all their columns to remove copies, then by message id for the join with the ids that are not late.
Fix: Copies are now removed by message id, so the join finds the messages already in place and in order. Each task still drops its own copies before the shuffle, so a message with many copies gathers in no task.
Effect: at 1 GB of input CPU 513 -> 445 s, shuffle 3.94 -> 2.13 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 1.02 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 671 -> 671 MB; at 6 GB of input CPU 1899 -> 1481 s, shuffle 23.79 -> 12.80 GB, spill 0.00 -> 0.00 GB, read 6.12 -> 6.12 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 906 -> 872 MB; with hot keys, at 1 GB of input CPU 534 -> 428 s, shuffle 3.94 -> 2.13 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 1.02 GB, longest task 15 -> 9 s, peak JVM execution memory of a task 671 -> 671 MB.

@@ -23,11 +23,14 @@ def _messages(spark: SparkSession, data_dir: str, *columns: Column | str) -> Dat
     """Distinct messages with only ``columns`` (plus the message id). Derived columns such as payload
     sizes are computed before copies are collapsed, so the large ``value`` bytes are shuffled only by
     reports that return them. Rows with one message id are exact copies, so ``distinct`` collapses them
-    with a hash aggregation (no sort)."""
+    with a hash aggregation (no sort). Whole messages are numbered by their id instead and the first kept:
+    each task still drops its copies before the shuffle, and the rest stay partitioned and sorted by id,
+    ready for a join."""
     m = read_table(spark, data_dir, "topic_messages")
     if columns:
-        m = m.select(*MESSAGE_ID, *columns)
-    return m.distinct()
+        return m.select(*MESSAGE_ID, *columns).distinct()
+    number = F.row_number().over(Window.partitionBy(*MESSAGE_ID).orderBy("timestamp"))
+    return m.withColumn("_copy", number).where("_copy = 1").drop("_copy")
 
 
 def value_bytes(value: Column) -> Column:
